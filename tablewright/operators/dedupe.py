@@ -23,6 +23,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from tablewright.functions.names import (
     as_names,
@@ -37,6 +38,26 @@ KEPT = "kept"
 DROPPED = "dropped"
 
 
+def _encode_maps(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Replace top-level map columns by their entries sorted by key.
+
+    Equal maps give equal entry arrays, which Spark can group and compare, so
+    rows with map payloads can be de-duplicated exactly.
+    """
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, MapType)]
+    if not maps:
+        return df, []
+    return df.select(
+        *[F.array_sort(F.map_entries(col(c))).alias(c) if c in maps else col(c) for c in df.columns]
+    ), maps
+
+
+def _decode_maps(df: DataFrame, maps: list[str]) -> DataFrame:
+    if not maps:
+        return df
+    return df.select(*[F.map_from_entries(col(c)).alias(c) if c in maps else col(c) for c in df.columns])
+
+
 def _order_exprs(order_by: str | Column | Iterable[str | Column] | None) -> list[Column]:
     if order_by is None:
         return []
@@ -119,19 +140,21 @@ def dedupe_audit(
     """
     keys_ = _keys(df, keys)
     order = _order_exprs(order_by)
+    df, maps = _encode_maps(df)
     if row_id is not None and keys_:
         kept_ids = _survivors_by_row_id(df, keys_, order, row_id)
         kid = kept_ids.columns[0]
-        return df.join(kept_ids, col(row_id) == col(kid), "left").select(
+        tagged_ids = df.join(kept_ids, col(row_id) == col(kid), "left").select(
             *[col(c) for c in df.columns],
             F.when(col(kid).isNotNull(), F.lit(KEPT)).otherwise(F.lit(DROPPED)).alias(outcome),
         )
+        return _decode_maps(tagged_ids, maps)
     tagged, copies, kept = _tag_weighted(df, keys_, order)
     data = [col(c) for c in df.columns]
     kept_rows = tagged.where(col(kept) == 1).select(*data, F.lit(KEPT).alias(outcome))
     dropped = tagged.select(*data, (col(copies) - col(kept)).alias(copies))
     dropped_rows = replicate_rows(dropped, copies).withColumn(outcome, F.lit(DROPPED))
-    return kept_rows.unionByName(dropped_rows)
+    return _decode_maps(kept_rows.unionByName(dropped_rows), maps)
 
 
 def deduplicate(
@@ -141,10 +164,10 @@ def deduplicate(
 ) -> DataFrame:
     """One row per key, or one copy of each distinct row when `keys` is None."""
     keys_ = _keys(df, keys)
+    df, maps = _encode_maps(df)
     if not keys_:
-        return df.distinct()
+        return _decode_maps(df.distinct(), maps)
     order = _order_exprs(order_by)
-    require_groupable(df, df.columns)
     rest = [c for c in df.columns if c not in keys_]
     ordering = [o.alias(f"o{i}") for i, o in enumerate(order)]
     values = [col(c).alias(f"v{i}") for i, c in enumerate(rest)]
@@ -154,7 +177,7 @@ def deduplicate(
     )
     by_name = {c: col(c) for c in keys_}
     by_name.update({c: col(best).getField(f"v{i}").alias(c) for i, c in enumerate(rest)})
-    return survivors.select(*[by_name[c] for c in df.columns])
+    return _decode_maps(survivors.select(*[by_name[c] for c in df.columns]), maps)
 
 
 def dropped_duplicates(
@@ -164,10 +187,12 @@ def dropped_duplicates(
 ) -> DataFrame:
     """Every copy that `deduplicate` removes: a key with k rows gives k-1 rows."""
     keys_ = _keys(df, keys)
-    tagged, copies, kept = _tag_weighted(df, keys_, _order_exprs(order_by))
+    order = _order_exprs(order_by)
+    df, maps = _encode_maps(df)
+    tagged, copies, kept = _tag_weighted(df, keys_, order)
     data = [col(c) for c in df.columns]
     dropped = tagged.select(*data, (col(copies) - col(kept)).alias(copies))
-    return replicate_rows(dropped, copies)
+    return _decode_maps(replicate_rows(dropped, copies), maps)
 
 
 def dedupe_summary(df: DataFrame, keys: str | Sequence[str] | None = None) -> DataFrame:
@@ -175,11 +200,14 @@ def dedupe_summary(df: DataFrame, keys: str | Sequence[str] | None = None) -> Da
 
     All three are zero on empty input.
     """
-    keys_ = _keys(df, keys) or list(df.columns)
-    require_groupable(df, keys_)
-    per_key = df.groupBy(*[col(k) for k in keys_]).agg(F.count(F.lit(1)).alias("n"))
+    keys_ = _keys(df, keys)
+    if not keys_:
+        df, _ = _encode_maps(df)
+        keys_ = list(df.columns)
+    n = fresh_name(df, "n")
+    per_key = df.groupBy(*[col(k) for k in keys_]).agg(F.count(F.lit(1)).alias(n))
     totals = per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("total_rows"),
         F.count(F.lit(1)).cast("long").alias("deduped_rows"),
     )
     return totals.select(
