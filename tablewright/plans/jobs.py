@@ -42,12 +42,20 @@ def as_table(spark: SparkSession, source: str | DataFrame, **options: str) -> Da
 
 @dataclass
 class DedupeReport:
-    """What a de-duplication job reports: counts and the tagged rows."""
+    """What a de-duplication job reports: counts, kept and dropped rows."""
 
     total_rows: int
     deduped_rows: int
     dropped_rows: int
-    rows: DataFrame
+    kept: DataFrame
+    dropped: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """Kept and dropped rows together, tagged in an `outcome` column."""
+        return self.kept.withColumn("outcome", F.lit(KEPT)).unionByName(
+            self.dropped.withColumn("outcome", F.lit(DROPPED))
+        )
 
 
 def dedupe_job(
@@ -73,18 +81,20 @@ def dedupe_job(
     read_options = FREE_TEXT_READ if read_options is None else read_options
     write_options = FREE_TEXT_WRITE if write_options is None else write_options
     df = as_table(spark, source, **read_options)
+    data = [col(c) for c in df.columns]
     if id_cols is None:
         tagged = dedupe_audit(df, keys, order_by, row_id=row_id)
         tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            data = [col(c) for c in df.columns]
-            write_csv(tagged.where(F.col("outcome") == KEPT).select(*data), kept_path, **write_options)
-            write_csv(tagged.where(F.col("outcome") == DROPPED).select(*data), dropped_path, **write_options)
+            kept = tagged.where(F.col("outcome") == KEPT).select(*data)
+            dropped = tagged.where(F.col("outcome") == DROPPED).select(*data)
+            write_csv(kept, kept_path, **write_options)
+            write_csv(dropped, dropped_path, **write_options)
             counts = {r["outcome"]: r["count"] for r in tagged.groupBy("outcome").count().collect()}
         finally:
             tagged.unpersist()
         kept_n, dropped_n = counts.get(KEPT, 0), counts.get(DROPPED, 0)
-        return DedupeReport(kept_n + dropped_n, kept_n, dropped_n, tagged)
+        return DedupeReport(kept_n + dropped_n, kept_n, dropped_n, kept, dropped)
     kept = deduplicate(df, keys, order_by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reported = missing_by_id(df, kept, id_cols)
@@ -92,13 +102,10 @@ def dedupe_job(
         write_csv(reported, dropped_path, **write_options)
         kept_n = kept.count()
         dropped_n = reported.count()
+        total = df.count()
     finally:
         kept.unpersist()
-    total = df.count()
-    rows = kept.select(*[col(c) for c in df.columns], F.lit(KEPT).alias("outcome")).unionByName(
-        reported.select(*[col(c) for c in df.columns], F.lit(DROPPED).alias("outcome"))
-    )
-    return DedupeReport(total, kept_n, dropped_n, rows)
+    return DedupeReport(total, kept_n, dropped_n, kept, reported)
 
 
 def join_job(
