@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.dedupe import deduplicate
 from tablewright.plans.tables import load, work_folder
+from tablewright.sources.keyed_table import merge_by_key, read_keyed
 from tablewright.sources.uploads import (
     CONTACT_HEADER,
     header_check,
@@ -29,9 +30,6 @@ from tablewright.sources.uploads import (
 VISIT_FIELDS = ["visit_id", "id", "place", "spend", "currency", "visited_at", "channel"]
 QUARANTINE_COLUMNS = ["upload_id", "line_no", "raw"]
 
-# Hash buckets of a keyed table; a merge rewrites only the buckets it touches.
-KEY_BUCKETS = 64
-
 
 def _uploads(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, tables, "uploads"), load(spark, tables, "upload_lines")
@@ -141,44 +139,6 @@ def upload_visits_clean_table(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{base}/clean")
 
 
-def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One row per `key`: the one with the largest `order` values."""
-    rest = [c for c in rows.columns if c != key]
-    best = F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], *[F.col(c) for c in rest]))
-    return rows.groupBy(key).agg(best.alias("__best")).select(key, *[F.col(f"__best.{c}").alias(c) for c in rest])
-
-
-def merge_by_key(
-    spark: SparkSession, updates: DataFrame, table_path: str, key: str, order: list[str]
-) -> None:
-    """Merge `updates` into the parquet table at `table_path`, keyed by `key`.
-
-    The table is partitioned into KEY_BUCKETS hash buckets of the key. A merge
-    reads only the buckets the updates touch, keeps the row with the largest
-    `order` per key among stored and new rows, and replaces just those
-    buckets (dynamic partition overwrite), so new keys are inserted and known
-    ones replaced in place. Merging the same updates again changes nothing,
-    and a merge that stops midway leaves the table as it was.
-    """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(KEY_BUCKETS)).cast("int")
-    new = updates.withColumn("bucket", bucket)
-    try:
-        stored = spark.read.parquet(table_path)
-        touched = new.select("bucket").distinct()
-        merged_input = stored.join(touched, "bucket", "left_semi").unionByName(new)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        merged_input = new
-    merged = latest_per_key(merged_input.drop("bucket"), key, order).withColumn("bucket", bucket)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
-
-
 def visit_uploads_upsert_by_id(spark: SparkSession, tables: str) -> DataFrame:
     """Typed visit uploads merged into a table keyed by visit number.
 
@@ -193,8 +153,8 @@ def visit_uploads_upsert_by_id(spark: SparkSession, tables: str) -> DataFrame:
     stamped = ok.join(uploads.select("upload_id", "uploaded_at"), "upload_id")
     table = work_folder(spark, "visit_upsert")
     order = ["uploaded_at", "upload_id", "line_no"]
-    merge_by_key(spark, stamped, table, "visit_id", order)
-    return spark.read.parquet(table).select(
+    merge_by_key(spark, stamped, table, "visit_id", order, keep="largest")
+    return read_keyed(spark, table).select(
         "visit_id", "upload_id", "line_no", "id", "place", "spend", "currency", "visited_at", "channel"
     )
 

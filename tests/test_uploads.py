@@ -16,6 +16,7 @@ import pytest
 
 from helpers import duck
 from tablewright.plans import uploads as plans
+from tablewright.sources.keyed_table import merge_by_key
 from tablewright.sources.uploads import CONTACT_HEADER, VISIT_HEADER, parse_with_default_reader
 
 
@@ -174,9 +175,9 @@ def test_upsert_keeps_latest_upload_and_is_idempotent(spark, odd_tables, scratch
     for (uid,) in stamped.select("upload_id", "uploaded_at").distinct().orderBy("uploaded_at", "upload_id").select(
         "upload_id"
     ).collect():
-        plans.merge_by_key(spark, stamped.where(F.col("upload_id") == uid), table, "visit_id", order)
+        merge_by_key(spark, stamped.where(F.col("upload_id") == uid), table, "visit_id", order)
     first = collections.Counter(tuple(r) for r in spark.read.parquet(table).drop("bucket").collect())
-    plans.merge_by_key(spark, stamped, table, "visit_id", order)
+    merge_by_key(spark, stamped, table, "visit_id", order)
     again = collections.Counter(tuple(r) for r in spark.read.parquet(table).drop("bucket").collect())
     assert first == again
     latest = {}
