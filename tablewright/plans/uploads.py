@@ -166,13 +166,15 @@ def ingest_visit_uploads(
     table_path: str,
     quarantine_path: str,
     progress_path: str,
-    files_per_batch: int = 50,
+    lines_per_batch: int = 5_000_000,
+    files_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> int:
     """Load visit uploads into a typed table a batch of files at a time.
 
     Pending uploads (visit files not yet recorded in the progress table) are
-    taken in ascending upload_id, `files_per_batch` at a time. Each batch
+    taken in ascending upload_id, about `lines_per_batch` lines at a time
+    (from the average lines per file), or exactly `files_per_batch` files. Each batch
     writes its good rows and quarantined lines into partitions named after
     the batch, replacing them, and only then records its upload ids as done.
     A run stopped at any point therefore resumes with the first unrecorded
@@ -190,6 +192,9 @@ def ingest_visit_uploads(
         pending = visits
     from tablewright.operators.sequence import add_row_number
 
+    if files_per_batch is None:
+        per_file = lines.count() / max(1, uploads.count())
+        files_per_batch = max(1, int(lines_per_batch // max(per_file, 1.0)))
     numbered = add_row_number(pending, ["upload_id"], "n")
     batches = (
         numbered.groupBy(F.floor((F.col("n") - 1) / files_per_batch).alias("batch"))
@@ -225,15 +230,17 @@ def ingest_visit_uploads(
 def incremental_upload_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Visit uploads loaded incrementally, with a stop after the first batch.
 
-    The first run is stopped after one batch of files; the second resumes
-    from the recorded progress and loads the rest. The typed table holds each
-    good line of every visit upload exactly once.
+    Batches hold about a quarter of the lines each. The first run is stopped
+    after one batch; the second resumes from the recorded progress and loads
+    the rest. The typed table holds each good line of every visit upload
+    exactly once.
     """
     uploads, lines = _uploads(spark, tables)
     base = work_folder(spark, "incremental_upload_ingest")
     paths = (f"{base}/typed", f"{base}/quarantine", f"{base}/progress")
-    ingest_visit_uploads(spark, uploads, lines, *paths, files_per_batch=4, max_batches=1)
-    ingest_visit_uploads(spark, uploads, lines, *paths, files_per_batch=4)
+    per_batch = max(1, lines.count() // 4)
+    ingest_visit_uploads(spark, uploads, lines, *paths, lines_per_batch=per_batch, max_batches=1)
+    ingest_visit_uploads(spark, uploads, lines, *paths, lines_per_batch=per_batch)
     try:
         return spark.read.parquet(paths[0]).select("upload_id", "line_no", *VISIT_FIELDS)
     except Exception as err:
