@@ -25,13 +25,18 @@ def count_copies(df: DataFrame, name: str | None = None) -> tuple[DataFrame, str
     return df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(n)), n
 
 
-def replicate_rows(df: DataFrame, count: str, chunk: int = CHUNK_ROWS) -> DataFrame:
+def replicate_rows(
+    df: DataFrame, count: str, chunk: int = CHUNK_ROWS, index: str | None = None
+) -> DataFrame:
     """Emit each row `count` times and drop the count column.
 
-    Rows with at most `chunk` copies are expanded where they are. A row with
-    more is first cut into pieces of `chunk` copies; the pieces are spread
-    over all shuffle partitions by their number and only then expanded, so no
-    task writes more than about `chunk` copies of any one row.
+    With `index`, each copy also carries its number 1..count in that column.
+
+    Rows with a positive count are cut into pieces of at most `chunk` copies
+    and shuffled by piece number and content before the pieces are expanded,
+    so the copies of a row repeated a billion times are written by many
+    tasks, about `chunk` per piece. Only rows that have copies are shuffled,
+    and the input is evaluated once.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -39,23 +44,22 @@ def replicate_rows(df: DataFrame, count: str, chunk: int = CHUNK_ROWS) -> DataFr
     n = col(count)
     piece = fresh_name(df, "piece")
     size = fresh_name(df, "piece_size")
-
-    small = df.where((n > 0) & (n <= chunk)).select(
-        *keep, F.explode(F.sequence(F.lit(1), n.cast("int"))).alias(piece)
-    ).drop(piece)
-
-    big = (
-        df.where(n > chunk)
+    pieces = (
+        df.where(n > 0)
         .select(
             *keep,
             n.alias(size),
             F.explode(F.sequence(F.lit(0), F.ceil(n / F.lit(chunk)).cast("long") - 1)).alias(piece),
         )
         .withColumn(size, F.least(F.lit(chunk).cast("long"), col(size) - col(piece) * F.lit(chunk)))
-        # An explicit partition count keeps adaptive execution from merging the
-        # small piece rows back into one task.
-        .repartition(parts, col(piece))
-        .select(*keep, F.explode(F.sequence(F.lit(1), col(size).cast("int"))).alias(piece))
-        .drop(piece)
     )
-    return small.unionByName(big)
+    # An explicit partition count keeps adaptive execution from merging the
+    # piece rows, which are small, back into one task.
+    spread = pieces.repartition(parts, col(piece), F.xxhash64(*keep) if keep else col(piece))
+    copy = fresh_name(df, "copy")
+    out = spread.select(
+        *keep, col(piece), F.explode(F.sequence(F.lit(1), col(size).cast("int"))).alias(copy)
+    )
+    if index is not None:
+        out = out.withColumn(index, col(piece) * F.lit(chunk) + col(copy))
+    return out.drop(piece, copy)

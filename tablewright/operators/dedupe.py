@@ -150,11 +150,16 @@ def dedupe_audit(
         )
         return _decode_maps(tagged_ids, maps)
     tagged, copies, kept = _tag_weighted(df, keys_, order)
-    data = [col(c) for c in df.columns]
-    kept_rows = tagged.where(col(kept) == 1).select(*data, F.lit(KEPT).alias(outcome))
-    dropped = tagged.select(*data, (col(copies) - col(kept)).alias(copies))
-    dropped_rows = replicate_rows(dropped, copies).withColumn(outcome, F.lit(DROPPED))
-    return _decode_maps(kept_rows.unionByName(dropped_rows), maps)
+    number = fresh_name(tagged, "copy_number")
+    copies_out = replicate_rows(tagged, copies, index=number)
+    first_kept = (col(kept) == 1) & (col(number) == 1)
+    return _decode_maps(
+        copies_out.select(
+            *[col(c) for c in df.columns],
+            F.when(first_kept, F.lit(KEPT)).otherwise(F.lit(DROPPED)).alias(outcome),
+        ),
+        maps,
+    )
 
 
 def deduplicate(

@@ -49,10 +49,13 @@ class DedupeReport:
     dropped_rows: int
     kept: DataFrame
     dropped: DataFrame
+    tagged: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
         """Kept and dropped rows together, tagged in an `outcome` column."""
+        if self.tagged is not None:
+            return self.tagged
         return self.kept.withColumn("outcome", F.lit(KEPT)).unionByName(
             self.dropped.withColumn("outcome", F.lit(DROPPED))
         )
@@ -94,7 +97,7 @@ def dedupe_job(
         finally:
             tagged.unpersist()
         kept_n, dropped_n = counts.get(KEPT, 0), counts.get(DROPPED, 0)
-        return DedupeReport(kept_n + dropped_n, kept_n, dropped_n, kept, dropped)
+        return DedupeReport(kept_n + dropped_n, kept_n, dropped_n, kept, dropped, tagged)
     kept = deduplicate(df, keys, order_by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reported = missing_by_id(df, kept, id_cols)
