@@ -10,9 +10,8 @@ Per line, everything is a Spark expression: quote-aware splitting is a
 regular expression over the reversed text (a comma splits when the number of
 quotes before it is even), so no Python runs per row. Records that continue
 over several lines (an odd number of quotes so far) are stitched together by
-a running count of quotes; the running counts are computed per block of lines
-and then offset per file, so a file holding a third of all lines is still
-spread over many tasks.
+running quote counts computed per block of lines and offset per file, so a
+file holding a third of all lines is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -145,25 +144,52 @@ def parse_visit_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _running_sum(df: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
-    """Add `name`: the sum of `value` over rows before this one in its group.
+def _record_numbers(data: DataFrame) -> DataFrame:
+    """Number the records of each file: add `__record` to every line.
 
-    Computed per block of BLOCK_LINES rows and offset by the totals of earlier
-    blocks, so no task holds more than one block of a group.
+    A record starts at a line with an even number of double quotes in all
+    earlier lines of the file. Lines are numbered in blocks of BLOCK_LINES:
+    inside a block, one ordered pass gives each line the parity of quotes
+    before it in the block and the running counts of lines with even and odd
+    parity. Per block, the total parity and the count of even-parity lines
+    then give, by a small pass over blocks, the file's quote parity and the
+    number of records before each block, which fix which parity starts a
+    record there. No task holds more than one block of a file.
     """
-    block = F.floor(F.col(order) / BLOCK_LINES)
-    with_block = df.withColumn("__block", block)
-    totals = with_block.groupBy(group, "__block").agg(F.sum(value).alias("__block_total"))
-    earlier = Window.partitionBy(group).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        group, "__block", F.coalesce(F.sum("__block_total").over(earlier), F.lit(0)).alias("__offset")
+    block = F.floor(F.col("line_no") / BLOCK_LINES)
+    in_block = Window.partitionBy("upload_id", "__block").orderBy("line_no")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("upload_id", "__block")
+    lines = (
+        data.withColumn("__block", block)
+        .withColumn("__local", F.coalesce(F.sum("__odd").over(before), F.lit(0)) % 2)
+        .withColumn("__even", (F.col("__local") == 0).cast("long"))
+        .withColumn("__seen", F.count(F.lit(1)).over(upto))
+        .withColumn("__even_seen", F.sum("__even").over(upto))
+        .withColumn("__block_parity", F.sum("__odd").over(whole) % 2)
+        .withColumn("__block_even", F.sum("__even").over(whole))
+        .withColumn("__block_lines", F.count(F.lit(1)).over(whole))
     )
-    inside = Window.partitionBy(group, "__block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        with_block.withColumn("__inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-        .join(offsets, [group, "__block"])
-        .withColumn(name, F.col("__offset") + F.col("__inside"))
-        .drop("__block", "__inside", "__offset")
+    earlier = Window.partitionBy("upload_id").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.select("upload_id", "__block", "__block_parity", "__block_even", "__block_lines")
+        .distinct()
+        .withColumn("__parity_before", F.coalesce(F.sum("__block_parity").over(earlier), F.lit(0)) % 2)
+        .withColumn(
+            "__block_starts",
+            F.when(F.col("__parity_before") == 0, F.col("__block_even")).otherwise(
+                F.col("__block_lines") - F.col("__block_even")
+            ),
+        )
+        .withColumn("__records_before", F.coalesce(F.sum("__block_starts").over(earlier), F.lit(0)))
+        .select("upload_id", "__block", "__parity_before", "__records_before")
+    )
+    starts_so_far = F.when(F.col("__parity_before") == 0, F.col("__even_seen")).otherwise(
+        F.col("__seen") - F.col("__even_seen")
+    )
+    return lines.join(blocks, ["upload_id", "__block"]).select(
+        *data.columns, (F.col("__records_before") + starts_so_far).alias("__record")
     )
 
 
@@ -179,11 +205,7 @@ def contact_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         "upload_id", "line_no", strip_one_cr(F.col("line")).alias("text")
     )
     quotes = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
-    data = data.withColumn("__odd", (quotes % 2).cast("long"))
-    data = _running_sum(data, "upload_id", "line_no", "__odd", "__before")
-    data = data.withColumn("__starts", ((F.col("__before") % 2) == 0).cast("long"))
-    data = _running_sum(data, "upload_id", "line_no", "__starts", "__record")
-    data = data.withColumn("__record", F.col("__record") + F.col("__starts"))
+    data = _record_numbers(data.withColumn("__odd", (quotes % 2).cast("long")))
     records = data.groupBy("upload_id", "__record").agg(
         F.min("line_no").alias("line_no"),
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("__parts"),

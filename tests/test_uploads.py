@@ -232,3 +232,12 @@ def test_default_reader_parse_matches_spark_csv_reader(spark, small_tables, scra
             for i, name in enumerate(names):
                 want[(uid, no, i + 1, name, row[i])] += 1
     assert got == want
+
+
+def test_contact_records_with_tiny_blocks(spark, odd_tables, monkeypatch):
+    import tablewright.sources.uploads as uploads_module
+
+    # Three lines per block, so records cross block edges and offsets matter.
+    monkeypatch.setattr(uploads_module, "BLOCK_LINES", 3)
+    got = collections.Counter(tuple(r) for r in plans.read_contact_uploads_quarantine(spark, odd_tables).collect())
+    assert got == expected_contacts(odd_tables)
