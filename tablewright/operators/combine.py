@@ -71,11 +71,39 @@ def join_tables(
     condition = predicate(on)
     l = left.alias(LEFT_NAME)
     r = right.alias(RIGHT_NAME)
+    left_select = _prefixed(LEFT_NAME, "t1_", left, left_columns)
+    right_select = _prefixed(RIGHT_NAME, "t2_", right, right_columns)
+    if join_type == "full_outer":
+        return _full_outer(l, r, condition, left, left_columns, left_select, right_select)
     joined = l.join(r, condition, join_type)
-    select = _prefixed(LEFT_NAME, "t1_", left, left_columns)
-    if join_type not in ("left_semi", "left_anti"):
-        select += _prefixed(RIGHT_NAME, "t2_", right, right_columns)
-    return joined.select(*select)
+    if join_type in ("left_semi", "left_anti"):
+        return joined.select(*left_select)
+    return joined.select(*left_select, *right_select)
+
+
+def _full_outer(
+    l: DataFrame,
+    r: DataFrame,
+    condition: Column,
+    left: DataFrame,
+    left_columns: Sequence[str],
+    left_select: list[Column],
+    right_select: list[Column],
+) -> DataFrame:
+    """A full outer join as a left outer join plus the unmatched right rows.
+
+    Adaptive execution can split a skewed key of a left outer join (on the
+    left side) and of an anti join, but not of a full outer join, where one
+    hot key would be joined in a single task. The two parts together give
+    exactly the full outer join, for any condition.
+    """
+    matched = l.join(r, condition, "left_outer").select(*left_select, *right_select)
+    unmatched = r.join(l, condition, "left_anti")
+    types = {f.name.lower(): f.dataType for f in left.schema.fields}
+    nulls = [
+        F.lit(None).cast(types[c.lower()]).alias("t1_" + c) for c in expand_star(left, as_names(left_columns))
+    ]
+    return matched.unionByName(unmatched.select(*nulls, *right_select))
 
 
 def union_tables(
