@@ -215,6 +215,14 @@ def dedupe_then_join_visits(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+DEDUPE_THEN_JOIN_VISITS_SQL = (
+    "SELECT v.visit_id AS t1_visit_id, v.id AS t1_id, v.place AS t1_place, c.full_name AS t2_full_name "
+    "FROM visits v JOIN (SELECT * FROM contacts QUALIFY row_number() OVER (PARTITION BY id ORDER BY "
+    "full_name NULLS FIRST, city NULLS FIRST, age NULLS FIRST, email NULLS FIRST, phone NULLS FIRST, "
+    "country NULLS FIRST, signup_date NULLS FIRST, notes NULLS FIRST) = 1) c ON v.id = c.id"
+)
+
+
 def union_contacts_leads_single_file(spark: SparkSession, tables: str) -> DataFrame:
     """Contacts and leads stacked by position, written as one CSV part file."""
     contacts, leads = load(spark, tables, "contacts"), load(spark, tables, "leads")

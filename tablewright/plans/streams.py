@@ -163,6 +163,12 @@ def stream_sequence_labels_visits(spark: SparkSession, tables: str) -> DataFrame
                          visits.withColumn("label", F.lit("")))
 
 
+STREAM_SEQUENCE_LABELS_VISITS_SQL = (
+    "SELECT visit_id, received_at, printf('VS%010d', row_number() OVER (ORDER BY received_at, visit_id)) "
+    "AS label FROM visits"
+)
+
+
 def stream_upload_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Visit files typed as their uploads arrive; good rows and quarantine together."""
     base = work_folder(spark, "stream_upload_quarantine")

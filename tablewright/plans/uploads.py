@@ -74,6 +74,16 @@ def upload_header_check(spark: SparkSession, tables: str) -> DataFrame:
     return header_check(*_uploads(spark, tables))
 
 
+UPLOAD_HEADER_CHECK_SQL = (
+    "SELECT u.upload_id, u.kind, coalesce(list_transform(string_split(regexp_replace(l.line, '\\r$', ''), ','), "
+    "lambda x: translate(x, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) = "
+    "CASE u.kind WHEN 'contacts' THEN ['id', 'full_name', 'city', 'age', 'email', 'phone', 'country', "
+    "'signup_date', 'notes'] WHEN 'visits' THEN ['visit_id', 'id', 'place', 'spend', 'currency', "
+    "'visited_at', 'channel'] END, false) AS header_ok "
+    "FROM uploads u LEFT JOIN upload_lines l ON l.upload_id = u.upload_id AND l.line_no = 1"
+)
+
+
 def csv_parse_upload_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every uploaded file read as CSV with its own header, by default reader rules.
 
