@@ -17,6 +17,7 @@ from tablewright.operators.dedupe import (
     missing_by_id,
 )
 from tablewright.operators.filtering import filter_table, preview, project
+from tablewright.operators.profile import profile_columns
 from tablewright.operators.sequence import add_row_number, add_sequence
 from tablewright.sources.csv import read_csv, write_csv
 
@@ -33,6 +34,7 @@ __all__ = [
     "join_tables",
     "missing_by_id",
     "preview",
+    "profile_columns",
     "project",
     "read_csv",
     "union_tables",

@@ -130,3 +130,4 @@ def approx_distinct_contact_ids(spark: SparkSession, tables: str) -> DataFrame:
 def approx_dedupe_summary_visits(spark: SparkSession, tables: str) -> DataFrame:
     """Exact visit rows and an estimate of distinct visit numbers, in one pass."""
     return approx_dedupe_summary(load(spark, tables, "visits"), "visit_id")
+

@@ -25,6 +25,7 @@ from tablewright import (
     join_tables,
     missing_by_id,
     preview,
+    profile_columns,
     project,
     read_csv,
     union_tables,
@@ -405,3 +406,12 @@ def test_lossless_options_keep_text_exactly(spark, scratch):
 def test_unknown_path_raises(spark, scratch):
     with pytest.raises(AnalysisException):
         read_csv(spark, os.path.join(scratch, "missing.csv")).collect()
+
+
+def test_profile_counts_nulls_empties_and_distinct_values(people, spark):
+    got = {r["column_name"]: tuple(r)[1:] for r in profile_columns(people, ["ID", "city", "age"]).collect()}
+    assert got["ID"] == (8, 1, 0, 5, 1, 2)
+    assert got["city"] == (8, 2, 0, 2, 4, 4)
+    assert got["age"] == (8, 1, 0, 5, 1, 3)
+    empty = profile_columns(people.limit(0), ["ID"]).collect()
+    assert empty == []
