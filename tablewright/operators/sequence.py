@@ -44,8 +44,12 @@ from tablewright.functions.names import col, fresh_name, orderable_columns, to_c
 from tablewright.functions.text import label
 
 # Target rows per bucket, and the sample drawn per bucket to place splits.
+# Buckets are capped: their split points travel with every task as literals,
+# so beyond MAX_BUCKETS the buckets grow instead (each is sorted by one task,
+# which spills to disk as needed).
 ROWS_PER_BUCKET = 1_000_000
 MIN_ROWS_PER_BUCKET = 10_000
+MAX_BUCKETS = 16_384
 SAMPLES_PER_BUCKET = 64
 MAX_SAMPLES = 2_000_000
 
@@ -88,7 +92,7 @@ def _search_tree(key: Column, splits: list[Column], lo: int, hi: int) -> Column:
 def _bucket_count(total: int, shuffle_partitions: int) -> int:
     by_size = math.ceil(total / ROWS_PER_BUCKET)
     by_parallelism = min(shuffle_partitions, math.ceil(total / MIN_ROWS_PER_BUCKET))
-    return max(1, by_size, by_parallelism)
+    return min(MAX_BUCKETS, max(1, by_size, by_parallelism))
 
 
 def add_row_number(

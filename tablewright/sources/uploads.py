@@ -37,9 +37,6 @@ VISIT_ID_TEXT = r"\A[0-9]{1,18}\z"
 AMOUNT_TEXT = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
 TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# The widest record the default-reader parse keeps, in fields.
-MAX_FIELDS = 128
-
 
 def split_outside_quotes(text: Column) -> Column:
     """Split at every comma that has an even number of double quotes before it."""
@@ -247,20 +244,23 @@ def parse_with_default_reader(uploads: DataFrame, lines: DataFrame) -> DataFrame
     rows are NULL-padded and long rows are cut to the header's width, exactly
     as `spark.read.csv(path, header=True)` reads one file. Since the files'
     columns differ, the result is long: upload_id, line_no, column_no (from
-    1), column (the header name) and value.
+    1), column (the header name) and value. The parse is as wide as the widest
+    header line, found first by a small aggregate over the first lines.
     """
-    wide = ", ".join(f"_c{i} STRING" for i in range(MAX_FIELDS))
     text = strip_one_cr(F.col("line"))
+    header_width = F.size(split_outside_quotes(text))
+    widest = lines.where(F.col("line_no") == 1).agg(F.max(header_width)).first()[0] or 1
+    wide = ", ".join(f"_c{i} STRING" for i in range(widest))
     parsed = lines.select(
         "upload_id",
         "line_no",
         F.from_csv(text, wide).alias("r"),
         (text == "").alias("blank"),
-        F.least(F.size(split_outside_quotes(text)), F.lit(MAX_FIELDS)).alias("width"),
+        header_width.alias("width"),
     ).select(
         "upload_id",
         "line_no",
-        F.array(*[F.col(f"r._c{i}") for i in range(MAX_FIELDS)]).alias("v"),
+        F.array(*[F.col(f"r._c{i}") for i in range(widest)]).alias("v"),
         "blank",
         "width",
     )
