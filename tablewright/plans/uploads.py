@@ -43,6 +43,18 @@ class UploadRead:
     quarantine_path: str
     skipped_path: str
 
+    def judged(self, spark: SparkSession, fields: list[str], types: dict[str, str]) -> DataFrame:
+        """Every judged line read back from the written tables: upload_id,
+        line_no, status, then `fields` (NULL on bad lines)."""
+        good = spark.read.parquet(self.good_path).select(
+            "upload_id", "line_no", F.lit("ok").alias("status"), *fields
+        )
+        bad = spark.read.parquet(self.quarantine_path).select(
+            "upload_id", "line_no", F.lit("bad").alias("status"),
+            *[F.lit(None).cast(types[f]).alias(f) for f in fields],
+        )
+        return good.unionByName(bad)
+
 
 def typed_upload_job(
     parsed: DataFrame,
@@ -101,29 +113,31 @@ def typed_read_visit_uploads_quarantine(spark: SparkSession, tables: str) -> Dat
     uploads, lines = _uploads(spark, tables)
     parsed = parse_visit_lines(uploads, lines)
     base = work_folder(spark, "typed_read_visit_uploads")
-    typed_upload_job(
+    written = typed_upload_job(
         parsed, skipped_files(uploads, lines, "visits"),
         f"{base}/typed", f"{base}/quarantine", f"{base}/skipped",
         ["upload_id", "line_no", *VISIT_FIELDS],
     )
-    return parsed.drop("raw")
+    types = {f.name: f.dataType.simpleString() for f in parsed.schema.fields}
+    return written.judged(spark, VISIT_FIELDS, types)
 
 
 def read_contact_uploads_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Contact files with an ok header, records stitched over lines, as text.
 
     Runs the read job (text table, quarantine, skipped files in new folders)
-    and returns every record with its status and nine text fields.
+    and returns every record with its status and nine text fields, read
+    back from the written tables.
     """
     uploads, lines = _uploads(spark, tables)
     parsed = parse_contact_records(uploads, lines)
     base = work_folder(spark, "read_contact_uploads")
-    typed_upload_job(
+    written = typed_upload_job(
         parsed, skipped_files(uploads, lines, "contacts"),
         f"{base}/records", f"{base}/quarantine", f"{base}/skipped",
         ["upload_id", "line_no", *CONTACT_HEADER],
     )
-    return parsed.drop("raw")
+    return written.judged(spark, CONTACT_HEADER, {f: "string" for f in CONTACT_HEADER})
 
 
 def clean_visits(parsed: DataFrame) -> DataFrame:

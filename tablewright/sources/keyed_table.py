@@ -6,6 +6,9 @@ new rows, and replaces just those buckets with Spark's dynamic partition
 overwrite. New keys are inserted, known keys replaced; merging the same rows
 again changes nothing, and a merge that stops midway leaves the table as it
 was, because Spark swaps the buckets in only when the write commits.
+
+Choose `buckets` so that one bucket holds about a gigabyte: each bucket is
+written by one task, as one file per merge.
 """
 
 from __future__ import annotations
@@ -66,8 +69,11 @@ def merge_by_key(
         old = spark.read.parquet(path).join(touched, BUCKET, "left_semi").drop(BUCKET)
         rows = old.unionByName(rows)
     merged = pick_per_key(rows, key, order, keep).withColumn(BUCKET, bucket)
+    # One writer per bucket: without this shuffle every task would write a
+    # small file into every bucket it holds rows of.
     (
-        merged.write.mode("overwrite")
+        merged.repartition(buckets, col(BUCKET))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
