@@ -16,7 +16,9 @@ task. `add_row_number` computes the same numbers in parallel:
 
 The numbers are those of `row_number().over(Window.orderBy(order_by))`, with
 ties between rows equal on `order_by` broken by the remaining columns. The
-input must be deterministic as a bag, since it is read more than once.
+input must be deterministic as a bag, since it is read four times (count,
+sample, bucket counts, numbering): checkpoint an input that is expensive to
+compute, such as a join or an aggregate, before numbering it.
 """
 
 from __future__ import annotations

@@ -71,7 +71,8 @@ def dedupe_then_sequence_labels(spark: SparkSession, tables: str) -> DataFrame:
     ids = deduplicate(
         filter_table(load(spark, tables, "contacts"), ["id"], basic=F.col("id").isNotNull())
     )
-    return add_sequence(ids, 9, "C", ["id"], name="label")
+    # The distinct numbers are computed once and read by each numbering pass.
+    return add_sequence(ids.checkpoint(), 9, "C", ["id"], name="label")
 
 
 DEDUPE_THEN_SEQUENCE_LABELS_SQL = (
@@ -99,15 +100,15 @@ def first_phone_visits(spark: SparkSession, tables: str) -> DataFrame:
         visits, known, "table1.id = table2.id", ["visit_id", "visited_at", "received_at"], ["id"]
     )
     first = deduplicate(joined, ["t2_id"], ["t1_visited_at", "t1_received_at", "t1_visit_id"])
-    first = project(first, ["t1_visit_id", "t1_visited_at", "t2_id"])
+    # The join and de-duplication run once; numbering reads the saved rows.
+    first = project(first, ["t1_visit_id", "t1_visited_at", "t2_id"]).checkpoint()
     return add_sequence(first, 8, "PH", ["t1_visit_id"], name="seq")
 
 
 def first_phone_visit_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """`first_phone_visits` as a job: the labels are computed once and saved to
-    the checkpoint folder, written as CSV to a new folder and previewed (20
-    rows); the labelled rows are returned."""
-    labelled = first_phone_visits(spark, tables).checkpoint()
+    """`first_phone_visits` as a job: the labelled rows are written as CSV to a
+    new folder and previewed (20 rows); the labelled rows are returned."""
+    labelled = first_phone_visits(spark, tables)
     write_csv(labelled, work_folder(spark, "first_phone_visit_labels"))
     preview(labelled, 20).collect()
     return labelled
