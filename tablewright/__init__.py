@@ -12,6 +12,7 @@ from tablewright.operators.dedupe import (
     approx_distinct,
     dedupe_audit,
     dedupe_summary,
+    dedupe_with_audit,
     deduplicate,
     dropped_duplicates,
     missing_by_id,
@@ -28,6 +29,7 @@ __all__ = [
     "approx_distinct",
     "dedupe_audit",
     "dedupe_summary",
+    "dedupe_with_audit",
     "deduplicate",
     "dropped_duplicates",
     "filter_table",

@@ -200,12 +200,34 @@ def dropped_duplicates(
     return _decode_maps(replicate_rows(dropped, copies), maps)
 
 
-def dedupe_summary(df: DataFrame, keys: str | Sequence[str] | None = None) -> DataFrame:
+def dedupe_summary(
+    df: DataFrame,
+    keys: str | Sequence[str] | None = None,
+    order_by: str | Column | Iterable[str | Column] | None = None,
+    id_cols: str | Sequence[str] | None = None,
+) -> DataFrame:
     """One row: total_rows, deduped_rows (keys or distinct rows), dropped_rows.
 
-    All three are zero on empty input.
+    By default dropped_rows = total_rows - deduped_rows. With `id_cols`, it
+    counts the rows `missing_by_id` reports instead (rows whose identity is
+    absent from the kept rows), so the three need not add up. All are zero on
+    empty input.
     """
     keys_ = _keys(df, keys)
+    if id_cols is not None:
+        kept = deduplicate(df, keys, order_by)
+        reported = missing_by_id(df, kept, id_cols)
+        tags = (
+            df.select(F.lit(0).alias("part"))
+            .unionByName(kept.select(F.lit(1).alias("part")))
+            .unionByName(reported.select(F.lit(2).alias("part")))
+        )
+        return tags.agg(
+            *[
+                F.count(F.when(F.col("part") == i, F.lit(1))).cast("long").alias(name)
+                for i, name in enumerate(["total_rows", "deduped_rows", "dropped_rows"])
+            ]
+        )
     if not keys_:
         df, _ = _encode_maps(df)
         keys_ = list(df.columns)
@@ -220,6 +242,26 @@ def dedupe_summary(df: DataFrame, keys: str | Sequence[str] | None = None) -> Da
     )
 
 
+def dedupe_with_audit(
+    df: DataFrame,
+    keys: str | Sequence[str] | None = None,
+    order_by: str | Column | Iterable[str | Column] | None = None,
+    id_cols: str | Sequence[str] | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """De-duplicate with an account of what was dropped: (kept, dropped, summary).
+
+    `dropped` holds exactly the removed copies, or with `id_cols` the rows
+    whose identity is absent from the kept rows. All three are lazy; persist
+    `df` first when all three will be evaluated.
+    """
+    kept = deduplicate(df, keys, order_by)
+    if id_cols is None:
+        dropped = dropped_duplicates(df, keys, order_by)
+    else:
+        dropped = missing_by_id(df, kept, id_cols)
+    return kept, dropped, dedupe_summary(df, keys, order_by, id_cols)
+
+
 def missing_by_id(
     source: DataFrame, kept: DataFrame, id_cols: str | Sequence[str] = ("ID",)
 ) -> DataFrame:

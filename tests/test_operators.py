@@ -19,6 +19,7 @@ from tablewright import (
     add_sequence,
     dedupe_audit,
     dedupe_summary,
+    dedupe_with_audit,
     deduplicate,
     dropped_duplicates,
     filter_table,
@@ -415,3 +416,12 @@ def test_profile_counts_nulls_empties_and_distinct_values(people, spark):
     assert got["age"] == (8, 1, 0, 5, 1, 3)
     empty = profile_columns(people.limit(0), ["ID"]).collect()
     assert empty == []
+
+
+def test_dedupe_with_audit_returns_kept_dropped_and_counts(people):
+    kept, dropped, summary = dedupe_with_audit(people)
+    assert (kept.count(), dropped.count()) == (6, 2)
+    assert [tuple(r) for r in summary.collect()] == [(8, 6, 2)]
+    kept, dropped, summary = dedupe_with_audit(people, id_cols=["ID"])
+    assert [r["name"] for r in dropped.collect()] == ["Di"]
+    assert [tuple(r) for r in summary.collect()] == [(8, 6, 1)]
