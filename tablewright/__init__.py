@@ -18,6 +18,7 @@ from tablewright.operators.dedupe import (
     missing_by_id,
 )
 from tablewright.operators.filtering import filter_table, preview, project
+from tablewright.operators.matching import shared_identity
 from tablewright.operators.profile import profile_columns
 from tablewright.operators.sequence import add_row_number, add_sequence
 from tablewright.sources.csv import read_csv, write_csv
@@ -39,6 +40,7 @@ __all__ = [
     "profile_columns",
     "project",
     "read_csv",
+    "shared_identity",
     "union_tables",
     "write_csv",
 ]

@@ -59,3 +59,14 @@ def label(n: Column, prefix: str, digits: int, overflow: str = "widen") -> Colum
     if prefix is None:
         raise ValueError("prefix must be text; use '' for no prefix")
     return F.concat(F.lit(prefix), pad_number(n, digits, overflow))
+
+
+def loose_text(text: Column) -> Column:
+    """Text for matching names as people retype them.
+
+    Surrounding spaces are removed and inner runs of spaces collapse to one;
+    the result compares under the UNICODE_CI collation, so case and Unicode
+    form (composed or decomposed accents) do not count, while accents do.
+    Grouping and joining on it stay inside Spark's JVM.
+    """
+    return F.collate(F.regexp_replace(F.trim(text), " +", " "), "UNICODE_CI")

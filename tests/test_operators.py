@@ -425,3 +425,23 @@ def test_dedupe_with_audit_returns_kept_dropped_and_counts(people):
     kept, dropped, summary = dedupe_with_audit(people, id_cols=["ID"])
     assert [r["name"] for r in dropped.collect()] == ["Di"]
     assert [tuple(r) for r in summary.collect()] == [(8, 6, 1)]
+
+
+def test_shared_identity_matches_retyped_names(spark):
+    from tablewright.functions.text import loose_text
+    from tablewright.operators.matching import shared_identity
+
+    # Invented people: one signs up three times with the name retyped
+    # (case, spaces, decomposed accent), one twice under the same id.
+    rows_in = [
+        ("1", "Jos\u00e9 Ada", "jose@x.test"),
+        ("2", " JOS\u00c9  ADA", "JOSE@x.test"),
+        ("3", "Jose\u0301 Ada", "jose@x.test"),
+        ("4", "Jose Ada", "jose@x.test"),
+        ("5", "Bo", "bo@x.test"),
+        ("5", "Bo", "bo@x.test"),
+        ("6", None, "bo@x.test"),
+    ]
+    df = spark.createDataFrame(rows_in, "id string, name string, email string")
+    out = shared_identity(df, "id", [loose_text(F.col("name")), loose_text(F.col("email"))])
+    assert sorted((r["id"], r["ids_in_group"]) for r in out.collect()) == [("1", 3), ("2", 3), ("3", 3)]
