@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import to_number
+from tablewright.functions.text import loose_text, to_number
 from tablewright.operators.combine import join_tables, union_tables
 from tablewright.operators.dedupe import deduplicate, missing_by_id
 from tablewright.operators.filtering import filter_table
@@ -251,3 +251,25 @@ UNION_THEN_DISTINCT_PEOPLE_SQL = (
     "SELECT DISTINCT * FROM (SELECT id AS t1_id, full_name AS t1_full_name, city AS t1_city, "
     "email AS t1_email FROM contacts UNION ALL SELECT lead_ref, name, town, email_address FROM leads)"
 )
+
+
+def leads_matching_contacts_loosely(spark: SparkSession, tables: str) -> DataFrame:
+    """Leads known as contacts by e-mail address compared ignoring case.
+
+    Addresses are trimmed and compared under the UNICODE_CI collation, so an
+    address typed in upper case still matches; NULL matches nothing. The
+    join stays an equi-join on the collated text.
+    """
+    leads = load(spark, tables, "leads").withColumn("email_key", loose_text(F.col("email_address")))
+    contacts = load(spark, tables, "contacts").withColumn("email_key", loose_text(F.col("email")))
+    return join_tables(
+        leads, contacts, "table1.email_key = table2.email_key", ["lead_ref", "email_address"], ["id"]
+    )
+
+
+LEADS_MATCHING_CONTACTS_LOOSELY_SQL = (
+    "SELECT l.lead_ref AS t1_lead_ref, l.email_address AS t1_email_address, c.id AS t2_id "
+    "FROM leads l JOIN contacts c ON "
+    "lower(nfc_normalize(regexp_replace(trim(l.email_address), ' +', ' ', 'g'))) = "
+    "lower(nfc_normalize(regexp_replace(trim(c.email), ' +', ' ', 'g')))"
+)
