@@ -271,3 +271,40 @@ def incremental_upload_ingest(spark: SparkSession, tables: str) -> DataFrame:
             raise
         schema = parse_visit_lines(uploads, lines).select("upload_id", "line_no", *VISIT_FIELDS).schema
         return spark.createDataFrame([], schema)
+
+
+def upload_quality(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per upload: upload_id, kind, header_ok, total_lines,
+    ok_records and bad_records.
+
+    Records are judged by the typed visit rules or the contact text rules,
+    according to the file's kind; a file skipped for its header has 0 of
+    both. Per-file counts come from aggregates, partially on the map side.
+    """
+    judged = (
+        parse_visit_lines(uploads, lines)
+        .select("upload_id", "status")
+        .unionByName(parse_contact_records(uploads, lines).select("upload_id", "status"))
+        .groupBy("upload_id")
+        .agg(
+            F.count(F.when(F.col("status") == "ok", F.lit(1))).alias("ok_records"),
+            F.count(F.when(F.col("status") == "bad", F.lit(1))).alias("bad_records"),
+        )
+    )
+    sizes = lines.groupBy("upload_id").agg(F.count(F.lit(1)).alias("total_lines"))
+    return (
+        header_check(uploads, lines)
+        .join(sizes, "upload_id", "left")
+        .join(judged, "upload_id", "left")
+        .select(
+            "upload_id",
+            "kind",
+            "header_ok",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("total_lines", "ok_records", "bad_records")],
+        )
+    )
+
+
+def upload_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per uploaded file: header check, physical lines, good and bad records."""
+    return upload_quality(*_uploads(spark, tables))

@@ -241,3 +241,18 @@ def test_contact_records_with_tiny_blocks(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(uploads_module, "BLOCK_LINES", 3)
     got = collections.Counter(tuple(r) for r in plans.read_contact_uploads_quarantine(spark, odd_tables).collect())
     assert got == expected_contacts(odd_tables)
+
+
+@pytest.mark.parametrize("which", ["small_tables", "odd_tables"])
+def test_upload_quality_report(spark, request, which):
+    tables = request.getfixturevalue(which)
+    ups, lines = files(tables)
+    judged = collections.Counter()
+    for row, n in (expected_visits(tables) + expected_contacts(tables)).items():
+        judged[(row[0], row[2])] += n
+    want = {
+        (uid, kind, header_ok(kind, lines[uid]), len(lines[uid]), judged[(uid, "ok")], judged[(uid, "bad")])
+        for uid, kind in ups
+    }
+    got = {tuple(r) for r in plans.upload_quality_report(spark, tables).collect()}
+    assert got == want
