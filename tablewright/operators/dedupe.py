@@ -124,6 +124,40 @@ def _survivors_by_row_id(
     ).select(col(best).getField("rid").alias(fresh_name(df, "kept_id")))
 
 
+def _tag_by_row_id(
+    df: DataFrame, keys: list[str], order: list[Column], row_id: str, outcome: str
+) -> DataFrame:
+    """Tag rows kept or dropped when `row_id` is unique per row.
+
+    Rows with equal keys have equal 64-bit key hashes, so a row whose hash no
+    other row shares has no copy and is kept. Only the 8-byte hashes are
+    aggregated over the whole table; the exact grouping on the (possibly
+    long) keys runs only over rows whose hash is shared, and the final tags
+    come from joins with those two results, which adaptive execution
+    broadcasts when they are small. Hash collisions between different keys
+    are resolved by the exact grouping, so the result is exact.
+    """
+    h = fresh_name(df, "key_hash")
+    n = fresh_name(df, "hash_rows")
+    shared_flag = fresh_name(df, "hash_shared")
+    hashed = df.withColumn(h, F.xxhash64(*[col(k) for k in keys]))
+    shared = (
+        hashed.groupBy(h)
+        .agg(F.count(F.lit(1)).alias(n))
+        .where(col(n) > 1)
+        .select(col(h), F.lit(True).alias(shared_flag))
+    )
+    suspects = hashed.join(shared, h, "left_semi")
+    kept_ids = _survivors_by_row_id(suspects, keys, order, row_id)
+    kid = kept_ids.columns[0]
+    tagged = hashed.join(shared, h, "left").join(kept_ids, col(row_id) == col(kid), "left")
+    kept = col(shared_flag).isNull() | col(kid).isNotNull()
+    return tagged.select(
+        *[col(c) for c in df.columns],
+        F.when(kept, F.lit(KEPT)).otherwise(F.lit(DROPPED)).alias(outcome),
+    )
+
+
 def dedupe_audit(
     df: DataFrame,
     keys: str | Sequence[str] | None = None,
@@ -136,19 +170,14 @@ def dedupe_audit(
     Exactly one row of each key (of each distinct row in whole-row mode) is
     'kept'. Without the outcome column the result equals the input as a bag.
     `row_id` names a column unique per row; when given, survivors are found by
-    id, which avoids grouping on whole rows.
+    id, and only rows whose key hash is shared are grouped on the keys
+    themselves, which keeps long keys such as document texts off the network.
     """
     keys_ = _keys(df, keys)
     order = _order_exprs(order_by)
     df, maps = _encode_maps(df)
     if row_id is not None and keys_:
-        kept_ids = _survivors_by_row_id(df, keys_, order, row_id)
-        kid = kept_ids.columns[0]
-        tagged_ids = df.join(kept_ids, col(row_id) == col(kid), "left").select(
-            *[col(c) for c in df.columns],
-            F.when(col(kid).isNotNull(), F.lit(KEPT)).otherwise(F.lit(DROPPED)).alias(outcome),
-        )
-        return _decode_maps(tagged_ids, maps)
+        return _decode_maps(_tag_by_row_id(df, keys_, order, row_id, outcome), maps)
     tagged, copies, kept = _tag_weighted(df, keys_, order)
     number = fresh_name(tagged, "copy_number")
     copies_out = replicate_rows(tagged, copies, index=number)

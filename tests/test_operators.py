@@ -445,3 +445,15 @@ def test_shared_identity_matches_retyped_names(spark):
     df = spark.createDataFrame(rows_in, "id string, name string, email string")
     out = shared_identity(df, "id", [loose_text(F.col("name")), loose_text(F.col("email"))])
     assert sorted((r["id"], r["ids_in_group"]) for r in out.collect()) == [("1", 3), ("2", 3), ("3", 3)]
+
+
+def test_audit_by_row_id_matches_the_general_audit(spark):
+    docs = spark.createDataFrame(
+        [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None), (6, "a\n"), (7, "c"), (8, "a")],
+        "doc_id long, text string",
+    )
+    by_id = dedupe_audit(docs, ["text"], ["doc_id"], row_id="doc_id")
+    general = dedupe_audit(docs, ["text"], ["doc_id"])
+    assert rows(by_id) == rows(general)
+    kept = sorted(r["doc_id"] for r in by_id.where("outcome = 'kept'").collect())
+    assert kept == [1, 3, 4, 6, 7]
