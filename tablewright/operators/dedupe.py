@@ -124,6 +124,26 @@ def _survivors_by_row_id(
     ).select(col(best).getField("rid").alias(fresh_name(df, "kept_id")))
 
 
+def _split_by_shared_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key is surely unique and all the others.
+
+    Rows with equal keys have equal 64-bit key hashes, so a row whose hash no
+    other row shares is alone with its key. Only the hashes are aggregated
+    over the whole table; the two halves come from joins with the (usually
+    small) set of shared hashes, which adaptive execution broadcasts, so the
+    unique rows are never shuffled. The second half holds every row whose
+    hash is shared, including different keys that merely collide.
+    """
+    names = keys or list(df.columns)
+    h = fresh_name(df, "key_hash")
+    n = fresh_name(df, "hash_rows")
+    hashed = df.withColumn(h, F.xxhash64(*[col(k) for k in names]))
+    shared = hashed.groupBy(h).agg(F.count(F.lit(1)).alias(n)).where(col(n) > 1).select(h)
+    alone = hashed.join(shared, h, "left_anti").drop(h)
+    others = hashed.join(shared, h, "left_semi").drop(h)
+    return alone, others
+
+
 def _tag_by_row_id(
     df: DataFrame, keys: list[str], order: list[Column], row_id: str, outcome: str
 ) -> DataFrame:
@@ -164,6 +184,7 @@ def dedupe_audit(
     order_by: str | Column | Iterable[str | Column] | None = None,
     outcome: str = "outcome",
     row_id: str | None = None,
+    screen: bool = True,
 ) -> DataFrame:
     """Every input row once, with `outcome` 'kept' or 'dropped'.
 
@@ -172,35 +193,56 @@ def dedupe_audit(
     `row_id` names a column unique per row; when given, survivors are found by
     id, and only rows whose key hash is shared are grouped on the keys
     themselves, which keeps long keys such as document texts off the network.
+    With `screen`, rows whose key hash is not shared are tagged kept without
+    a shuffle and only the others go through the exact pipeline; turn it off
+    when most rows are repeated.
     """
     keys_ = _keys(df, keys)
     order = _order_exprs(order_by)
     df, maps = _encode_maps(df)
     if row_id is not None and keys_:
         return _decode_maps(_tag_by_row_id(df, keys_, order, row_id, outcome), maps)
+    alone = None
+    if screen:
+        alone, df = _split_by_shared_keys(df, keys_)
     tagged, copies, kept = _tag_weighted(df, keys_, order)
     number = fresh_name(tagged, "copy_number")
     copies_out = replicate_rows(tagged, copies, index=number)
     first_kept = (col(kept) == 1) & (col(number) == 1)
-    return _decode_maps(
-        copies_out.select(
-            *[col(c) for c in df.columns],
-            F.when(first_kept, F.lit(KEPT)).otherwise(F.lit(DROPPED)).alias(outcome),
-        ),
-        maps,
+    out = copies_out.select(
+        *[col(c) for c in df.columns],
+        F.when(first_kept, F.lit(KEPT)).otherwise(F.lit(DROPPED)).alias(outcome),
     )
+    if alone is not None:
+        out = alone.withColumn(outcome, F.lit(KEPT)).unionByName(out)
+    return _decode_maps(out, maps)
 
 
 def deduplicate(
     df: DataFrame,
     keys: str | Sequence[str] | None = None,
     order_by: str | Column | Iterable[str | Column] | None = None,
+    screen: bool = False,
 ) -> DataFrame:
-    """One row per key, or one copy of each distinct row when `keys` is None."""
+    """One row per key, or one copy of each distinct row when `keys` is None.
+
+    With `screen`, rows whose key hash is not shared pass through without a
+    shuffle and only the others are grouped; worth it for wide rows with few
+    repeats.
+    """
     keys_ = _keys(df, keys)
     df, maps = _encode_maps(df)
+    if screen:
+        alone, others = _split_by_shared_keys(df, keys_)
+        return _decode_maps(alone.unionByName(_deduplicate_exact(others, keys_, order_by)), maps)
+    return _decode_maps(_deduplicate_exact(df, keys_, order_by), maps)
+
+
+def _deduplicate_exact(
+    df: DataFrame, keys_: list[str], order_by: str | Column | Iterable[str | Column] | None
+) -> DataFrame:
     if not keys_:
-        return _decode_maps(df.distinct(), maps)
+        return df.distinct()
     order = _order_exprs(order_by)
     rest = [c for c in df.columns if c not in keys_]
     ordering = [o.alias(f"o{i}") for i, o in enumerate(order)]
@@ -211,18 +253,25 @@ def deduplicate(
     )
     by_name = {c: col(c) for c in keys_}
     by_name.update({c: col(best).getField(f"v{i}").alias(c) for i, c in enumerate(rest)})
-    return _decode_maps(survivors.select(*[by_name[c] for c in df.columns]), maps)
+    return survivors.select(*[by_name[c] for c in df.columns])
 
 
 def dropped_duplicates(
     df: DataFrame,
     keys: str | Sequence[str] | None = None,
     order_by: str | Column | Iterable[str | Column] | None = None,
+    screen: bool = True,
 ) -> DataFrame:
-    """Every copy that `deduplicate` removes: a key with k rows gives k-1 rows."""
+    """Every copy that `deduplicate` removes: a key with k rows gives k-1 rows.
+
+    With `screen`, only rows whose key hash is shared with another row are
+    shuffled and grouped; rows alone with their key can drop nothing.
+    """
     keys_ = _keys(df, keys)
     order = _order_exprs(order_by)
     df, maps = _encode_maps(df)
+    if screen:
+        _, df = _split_by_shared_keys(df, keys_)
     tagged, copies, kept = _tag_weighted(df, keys_, order)
     data = [col(c) for c in df.columns]
     dropped = tagged.select(*data, (col(copies) - col(kept)).alias(copies))

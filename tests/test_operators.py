@@ -457,3 +457,18 @@ def test_audit_by_row_id_matches_the_general_audit(spark):
     assert rows(by_id) == rows(general)
     kept = sorted(r["doc_id"] for r in by_id.where("outcome = 'kept'").collect())
     assert kept == [1, 3, 4, 6, 7]
+
+
+@pytest.mark.parametrize("keys,order", [(None, None), (["name", "city"], ["ID"]), (["ID"], None)])
+def test_screening_does_not_change_results(people, keys, order):
+    for fn in (dedupe_audit, dropped_duplicates, deduplicate):
+        assert rows(fn(people, keys, order, screen=True)) == rows(fn(people, keys, order, screen=False))
+
+
+def test_screening_shuffles_only_hashes_when_rows_are_unique(spark, small_tables):
+    visits = spark.read.parquet(f"{small_tables}/visits.parquet").dropDuplicates()
+    out = dropped_duplicates(visits)
+    assert out.count() == 0
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(__key_hash" in plan
