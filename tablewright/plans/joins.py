@@ -207,8 +207,12 @@ JOIN_PLACES_FILTER_SORT_SQL = (
 
 
 def dedupe_then_join_visits(spark: SparkSession, tables: str) -> DataFrame:
-    """Visits joined to one contact row per number, so each visit matches once."""
-    one_per_id = deduplicate(load(spark, tables, "contacts"), ["id"])
+    """Visits joined to one contact row per number, so each visit matches once.
+
+    Contact rows are wide (free-text notes) and most numbers occur once, so
+    the de-duplication screens by key hash and groups only repeated numbers.
+    """
+    one_per_id = deduplicate(load(spark, tables, "contacts"), ["id"], screen=True)
     return join_tables(
         load(spark, tables, "visits"), one_per_id,
         "table1.id = table2.id", ["visit_id", "id", "place"], ["full_name"],
