@@ -26,7 +26,7 @@ def count_copies(df: DataFrame, name: str | None = None) -> tuple[DataFrame, str
 
 
 def replicate_rows(
-    df: DataFrame, count: str, chunk: int = CHUNK_ROWS, index: str | None = None
+    df: DataFrame, count: str, chunk: int | None = None, index: str | None = None
 ) -> DataFrame:
     """Emit each row `count` times and drop the count column.
 
@@ -38,6 +38,7 @@ def replicate_rows(
     tasks, about `chunk` per piece. Only rows that have copies are shuffled,
     and the input is evaluated once.
     """
+    chunk = chunk or CHUNK_ROWS
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keep = [col(c) for c in df.columns if c != count]

@@ -7,7 +7,9 @@ task. `add_row_number` computes the same numbers in parallel:
    points as literals. A key that fills more than one bucket in the sample
    is "hot": its rows are spread over several sub-buckets by a hash of the
    whole row, which is allowed because rows tied on the key may take their
-   numbers in any order.
+   numbers in any order. Identical copies of one row share a hash, so hot
+   rows are first collapsed with their counts, numbered as ranges and
+   expanded again in bounded pieces.
 2. Each row's bucket follows from its own values alone, so the counting pass
    and the numbering pass agree even though they read the input separately.
 3. Rows are counted per bucket; the counts, one per bucket, become offsets.
@@ -44,6 +46,7 @@ from pyspark.sql.types import (
 
 from tablewright.functions.names import col, fresh_name, orderable_columns, to_column
 from tablewright.functions.text import label
+from tablewright.operators.bags import replicate_rows
 
 # Target rows per bucket, and the sample drawn per bucket to place splits.
 # Buckets are capped: their split points travel with every task as literals,
@@ -121,6 +124,7 @@ def add_row_number(
     buckets = _bucket_count(total, parts)
     bucket = fresh_name(keyed, "bucket")
     sub = fresh_name(keyed, "sub_bucket")
+    is_hot = None
 
     if buckets == 1:
         with_bucket = keyed.withColumn(bucket, F.lit(0)).withColumn(sub, F.lit(0))
@@ -156,6 +160,7 @@ def add_row_number(
             cases = None
             for v, ways, j in hot:
                 value = _key_struct_literal(v, fields)
+                is_hot = key == value if is_hot is None else is_hot | (key == value)
                 for cond, branch in (
                     (key == value, F.pmod(row_hash, F.lit(ways))),
                     ((col(bucket) == j + 1) & (key > value), F.lit(ways)),
@@ -178,8 +183,36 @@ def add_row_number(
         )
         offset = F.coalesce(F.try_element_at(offset_map, slot), offset)
     window = Window.partitionBy(bucket, sub).orderBy(key, *tie_break)
-    numbered = with_bucket.withColumn(name, (F.row_number().over(window) + offset).cast("long"))
-    return numbered.drop(key_name, bucket, sub)
+    groupable = len(tie_break) == len(df.columns)
+    if is_hot is None or not groupable:
+        numbered = with_bucket.withColumn(name, (F.row_number().over(window) + offset).cast("long"))
+        return numbered.drop(key_name, bucket, sub)
+    plain = with_bucket.where(~is_hot).withColumn(name, (F.row_number().over(window) + offset).cast("long"))
+    hot_rows = _number_hot_rows(with_bucket.where(is_hot), bucket, sub, key, tie_break, offset, name)
+    return plain.drop(key_name, bucket, sub).unionByName(hot_rows.select(*plain.drop(key_name, bucket, sub).columns))
+
+
+def _number_hot_rows(
+    rows: DataFrame, bucket: str, sub: str, key: Column, tie_break: list[Column], offset: Column, name: str
+) -> DataFrame:
+    """Number the rows of hot keys, even when one row is copied many times.
+
+    Identical rows are first collapsed into one row with a count (map-side,
+    so a group of copies holding a third of the table is one row per task).
+    Inside each sub-bucket the distinct rows take consecutive ranges by a
+    running sum of their counts, and the copies are then expanded in
+    bounded pieces spread over all tasks.
+    """
+    copies = fresh_name(rows, "copies")
+    start = fresh_name(rows, "start")
+    index = fresh_name(rows, "index")
+    weighted = rows.groupBy(*[col(c) for c in rows.columns]).agg(F.count(F.lit(1)).alias(copies))
+    before = Window.partitionBy(bucket, sub).orderBy(key, *tie_break).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = weighted.withColumn(
+        start, (F.coalesce(F.sum(copies).over(before), F.lit(0)) + offset).cast("long")
+    )
+    expanded = replicate_rows(ranged, copies, index=index)
+    return expanded.withColumn(name, (col(start) + col(index)).cast("long")).drop(start, index)
 
 
 def add_sequence(

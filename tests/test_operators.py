@@ -472,3 +472,23 @@ def test_screening_shuffles_only_hashes_when_rows_are_unique(spark, small_tables
     out.collect()
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(__key_hash" in plan
+
+
+def test_numbering_spreads_a_hot_group_of_identical_copies(spark, monkeypatch):
+    import tablewright.operators.sequence as seq
+    from tablewright.operators import bags
+
+    monkeypatch.setattr(seq, "MIN_ROWS_PER_BUCKET", 50)
+    monkeypatch.setattr(bags, "CHUNK_ROWS", 100)
+    # A third of the rows are one identical row; the rest are distinct.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id")).alias("k"),
+        F.when(F.col("id") % 3 == 0, F.lit("same")).otherwise(F.col("id").cast("string")).alias("v"),
+    )
+    out = add_row_number(df, ["k"], "n")
+    got = out.collect()
+    assert sorted(r["n"] for r in got) == list(range(1, 3001))
+    hot = sorted(r["n"] for r in got if r["k"] == -1)
+    assert hot == list(range(1, 1001))
+    rest = sorted((r["k"], r["n"]) for r in got if r["k"] != -1)
+    assert [n for _, n in rest] == list(range(1001, 3001))
