@@ -50,12 +50,17 @@ def sort_columns(order_by: str | Column | Iterable[str | Column]) -> list[Column
     return [to_column(c) for c in order_by]
 
 
+# Seed of the random last sort key that spreads tied rows over tasks.
+TIE_SEED = 17
+
+
 def filter_table(
     df: DataFrame,
     columns: str | Sequence[str] | None = None,
     basic: str | Column | None = None,
     advanced: str | Column | None = None,
     order_by: str | Column | Iterable[str | Column] | None = None,
+    spread_ties: bool = True,
 ) -> DataFrame:
     """Select, filter and sort one table.
 
@@ -63,6 +68,11 @@ def filter_table(
     When both predicates are given, `advanced` replaces `basic`, which then has
     no effect. With neither, every row is kept. The predicate and the sort may
     use columns that are not selected. `columns=None` keeps all columns.
+
+    Rows equal on all sort keys come in no fixed order. With `spread_ties`, a
+    seeded random value is the last sort key, so Spark's range partitioning
+    can split a heavily repeated sort key over many tasks instead of sorting
+    and writing it in one.
     """
     if basic is not None and advanced is not None:
         warnings.warn(
@@ -76,7 +86,7 @@ def filter_table(
     if order_by is not None:
         keys = sort_columns(order_by)
         if keys:
-            out = out.orderBy(*keys)
+            out = out.orderBy(*keys, *([F.rand(TIE_SEED)] if spread_ties else []))
     if columns is not None:
         out = project(out, columns)
     return out

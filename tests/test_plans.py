@@ -102,3 +102,20 @@ def test_filter_on_text_pushes_to_scan(spark, small_tables):
     visits = spark.read.parquet(f"{small_tables}/visits.parquet")
     plan = executed(filter_table(visits, ["visit_id"], basic="place LIKE 'WEB%'"))
     assert "StringStartsWith(place,WEB)" in plan
+
+
+def test_sort_spreads_a_repeated_key_over_partitions(spark):
+    # Half of the rows are one identical row.
+    df = spark.range(0, 4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("same")).otherwise(F.col("id").cast("string")).alias("k")
+    )
+    sizes = (
+        filter_table(df, order_by=["k"])
+        .select(F.spark_partition_id().alias("p"))
+        .groupBy("p")
+        .count()
+        .collect()
+    )
+    assert max(r["count"] for r in sizes) < 2000
+    ordered = [r["k"] for r in filter_table(df, order_by=["k"]).collect()]
+    assert ordered == sorted(ordered)
