@@ -105,17 +105,31 @@ def test_filter_on_text_pushes_to_scan(spark, small_tables):
 
 
 def test_sort_spreads_a_repeated_key_over_partitions(spark):
-    # Half of the rows are one identical row.
-    df = spark.range(0, 4000).select(
-        F.when(F.col("id") % 2 == 0, F.lit("same")).otherwise(F.col("id").cast("string")).alias("k")
-    )
-    sizes = (
-        filter_table(df, order_by=["k"])
-        .select(F.spark_partition_id().alias("p"))
-        .groupBy("p")
-        .count()
-        .collect()
-    )
+    # Half of the rows are one identical row. Small partitions are not merged
+    # here, so the test sees how the sort itself places the rows.
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(0, 4000).select(
+            F.when(F.col("id") % 2 == 0, F.lit("same")).otherwise(F.col("id").cast("string")).alias("k")
+        )
+        sizes = (
+            filter_table(df, order_by=["k"])
+            .select(F.spark_partition_id().alias("p"))
+            .groupBy("p")
+            .count()
+            .collect()
+        )
+        unspread = (
+            filter_table(df, order_by=["k"], spread_ties=False)
+            .select(F.spark_partition_id().alias("p"))
+            .groupBy("p")
+            .count()
+            .collect()
+        )
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert max(r["count"] for r in unspread) >= 2000
     assert max(r["count"] for r in sizes) < 2000
     ordered = [r["k"] for r in filter_table(df, order_by=["k"]).collect()]
     assert ordered == sorted(ordered)
