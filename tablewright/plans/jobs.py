@@ -3,6 +3,9 @@
 Each job takes its inputs (a path to CSV with a header, or a DataFrame), its
 parameters and its output folders, writes its results as CSV, replacing the
 folders, and returns what a caller shows: a 20-row preview or row counts.
+CSV options default to Spark's; note that under them a one-column row
+holding NULL is written as an empty line, which readers skip, so pass the
+lossless options from `tablewright.sources.csv` where that matters.
 Results are computed once per job: where a job writes more than one output
 from the same rows, those rows are persisted for the duration of the job, and
 lost blocks are recomputed from their deterministic lineage.
@@ -121,9 +124,13 @@ def join_job(
     how: str,
     output_path: str,
     write_options: dict | None = None,
+    read_options: dict | None = None,
 ) -> DataFrame:
     """Join two tables, write the result, and return a 20-row preview of it."""
-    result = join_tables(as_table(spark, left), as_table(spark, right), on, left_columns, right_columns, how)
+    read = read_options or {}
+    result = join_tables(
+        as_table(spark, left, **read), as_table(spark, right, **read), on, left_columns, right_columns, how
+    )
     write_csv(result, output_path, **(write_options or {}))
     return preview(result, PREVIEW_ROWS)
 
@@ -137,9 +144,10 @@ def filter_job(
     advanced: str | Column | None = None,
     order_by: str | Column | Iterable[str | Column] | None = None,
     write_options: dict | None = None,
+    read_options: dict | None = None,
 ) -> DataFrame:
     """Select, filter and sort a table, write it, and return its first 20 rows."""
-    result = filter_table(as_table(spark, source), columns, basic, advanced, order_by)
+    result = filter_table(as_table(spark, source, **(read_options or {})), columns, basic, advanced, order_by)
     write_csv(result, output_path, **(write_options or {}))
     return preview(result, PREVIEW_ROWS)
 
@@ -153,9 +161,11 @@ def union_job(
     output_path: str,
     single_file: bool = True,
     write_options: dict | None = None,
+    read_options: dict | None = None,
 ) -> DataFrame:
     """Stack two tables by position, write one part file, return a preview."""
-    result = union_tables(as_table(spark, left), as_table(spark, right), left_columns, right_columns)
+    read = read_options or {}
+    result = union_tables(as_table(spark, left, **read), as_table(spark, right, **read), left_columns, right_columns)
     write_csv(result, output_path, single_file=single_file, **(write_options or {}))
     return preview(result, PREVIEW_ROWS)
 
@@ -170,8 +180,9 @@ def sequence_job(
     name: str = "sequence generator",
     overflow: str = "widen",
     write_options: dict | None = None,
+    read_options: dict | None = None,
 ) -> DataFrame:
     """Append sequence labels, write the table, and return a 20-row preview."""
-    result = add_sequence(as_table(spark, source), digits, prefix, order_by, name, overflow)
+    result = add_sequence(as_table(spark, source, **(read_options or {})), digits, prefix, order_by, name, overflow)
     write_csv(result, output_path, **(write_options or {}))
     return preview(result, PREVIEW_ROWS)

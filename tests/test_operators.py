@@ -492,3 +492,15 @@ def test_numbering_spreads_a_hot_group_of_identical_copies(spark, monkeypatch):
     assert hot == list(range(1, 1001))
     rest = sorted((r["k"], r["n"]) for r in got if r["k"] != -1)
     assert [n for _, n in rest] == list(range(1001, 3001))
+
+
+def test_one_column_null_rows_need_the_lossless_options(spark, scratch):
+    from tablewright.sources.csv import LOSSLESS_READ, LOSSLESS_WRITE
+
+    df = spark.createDataFrame([("a",), (None,), ("",), (" b ",)], "v string")
+    plain, lossless = os.path.join(scratch, "plain"), os.path.join(scratch, "lossless")
+    write_csv(df, plain, single_file=True)
+    write_csv(df, lossless, single_file=True, **LOSSLESS_WRITE)
+    # Under default options the NULL row is an empty line, which is skipped.
+    assert read_csv(spark, plain).count() == 3
+    assert rows(read_csv(spark, lossless, **LOSSLESS_READ)) == rows(df)
