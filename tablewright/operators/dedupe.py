@@ -346,8 +346,9 @@ def missing_by_id(
     """Rows of `source` whose identity is absent from `kept`, identity first.
 
     Identity compares with `=`, so a NULL identity never matches and such rows
-    are always returned. This is the "dropped" report of a service that
-    audits de-duplication by identity alone.
+    are always returned. This is the "dropped" report of an audit of
+    de-duplication by identity alone; unlike `dropped_duplicates`, it misses
+    removed copies that share a kept identity.
     """
     ids = as_names(id_cols)
     require_groupable(source, ids)

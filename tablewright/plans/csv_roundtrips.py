@@ -64,8 +64,9 @@ CSV_SINGLE_FILE_WRITE_SQL = (
 def csv_overwrite_headerless(spark: SparkSession, tables: str) -> DataFrame:
     """Two headerless writes to one folder, the second replacing the first.
 
-    All visits are written first, then only phone visits, as the service
-    writes each result to a fixed folder; reading back shows only the second.
+    All visits are written first, then only phone visits, to the same fixed
+    folder, as a job that writes each result there does; reading back shows
+    only the second.
     """
     folder = work_folder(spark, "csv_overwrite_headerless")
     visits = load(spark, tables, "visits")

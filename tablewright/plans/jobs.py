@@ -80,8 +80,8 @@ def dedupe_job(
 
     By default the dropped rows are exactly the removed copies, so total =
     kept + dropped. With `id_cols`, the dropped report is instead every input
-    row whose identity is absent from the kept rows, the way a service that
-    audits by identity reports it; total then need not equal kept + dropped.
+    row whose identity is absent from the kept rows (an audit by identity
+    alone); total then need not equal kept + dropped.
     The returned `rows` hold every reported row with an `outcome` column.
     """
     read_options = FREE_TEXT_READ if read_options is None else read_options
