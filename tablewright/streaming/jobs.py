@@ -8,13 +8,16 @@ at any point neither loses nor repeats a row.
 * Stateless jobs (filter, enrichment by a fixed table, union of streams)
   append to a folder through Spark's file sink, which commits each
   micro-batch exactly once.
-* Whole-row de-duplication keeps the rows seen so far in Spark's state
-  store (`dropDuplicates`); no watermark is used, so late copies are still
-  caught. For large state, run with the RocksDB state store provider.
+* Whole-row de-duplication and the distinct-key counts keep what they have
+  seen in Spark's state store (`dropDuplicates`); no watermark is used, so
+  late copies are still caught. For large state, run with the RocksDB state
+  store provider.
 * Keyed first-of, running counts and sequence labels write through
   `foreachBatch` into tables partitioned by the micro-batch id or by key
   bucket. A micro-batch that is replayed after a failure overwrites exactly
-  what its first attempt wrote, so replays are idempotent.
+  what its first attempt wrote, so replays are idempotent. Keep-first merges
+  rewrite the key buckets a micro-batch touches, so its cost follows the
+  batch's spread over buckets; larger, rarer batches or more buckets help.
 """
 
 from __future__ import annotations
@@ -138,37 +141,42 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def running_key_counts(stream: DataFrame, key: str, state: str, checkpoint: str) -> None:
     """Maintain running counts of rows and of distinct keys over a stream.
 
-    Per micro-batch N, the keys not seen in batches before N are stored under
-    `state/seen/batch_id=N`, and the batch's row count and new-key count under
-    `state/counts/batch_id=N`; both are replaced if the batch is replayed.
+    Two streaming queries share the source: one counts the rows of each
+    micro-batch, the other keeps the keys seen so far in Spark's state store
+    (`dropDuplicates` on the key, no watermark) and counts the keys each
+    micro-batch sees for the first time. Each writes one row per micro-batch
+    under `state/rows/batch_id=N` or `state/keys/batch_id=N`, replaced if the
+    batch is replayed, so the totals survive stops and restarts; per batch
+    the work is proportional to the batch, not to the keys seen before.
     """
     spark = stream.sparkSession
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(key).persist()
-        try:
-            keys = batch.distinct()
-            seen = _read_or_none(spark, f"{state}/seen")
-            if seen is not None:
-                keys = keys.join(seen.where(F.col(BATCH) < batch_id).select(key), key, "left_anti")
-            keys.write.mode("overwrite").parquet(f"{state}/seen/{BATCH}={batch_id}")
-            fresh = spark.read.parquet(f"{state}/seen/{BATCH}={batch_id}").count()
-            counts = spark.createDataFrame([(batch.count(), fresh)], "rows long, new_keys long")
-            counts.write.mode("overwrite").parquet(f"{state}/counts/{BATCH}={batch_id}")
-        finally:
-            batch.unpersist()
+    def write_count(part: str):
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            counted = spark.createDataFrame([(batch.count(),)], "n long")
+            counted.write.mode("overwrite").parquet(f"{state}/{part}/{BATCH}={batch_id}")
 
-    for_each_batch(stream, handle, checkpoint)
+        return handle
+
+    keys = stream.select(key).dropDuplicates([key])
+    for_each_batch(stream.select(key), write_count("rows"), f"{checkpoint}/rows")
+    for_each_batch(keys, write_count("keys"), f"{checkpoint}/keys")
 
 
 def read_key_counts(spark: SparkSession, state: str) -> DataFrame:
     """One row: total_rows, deduped_rows, dropped_rows, from the running counts."""
-    counts = _read_or_none(spark, f"{state}/counts")
-    if counts is None:
-        return spark.createDataFrame([(0, 0, 0)], "total_rows long, deduped_rows long, dropped_rows long")
-    totals = counts.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_rows"),
-        F.coalesce(F.sum("new_keys"), F.lit(0)).cast("long").alias("deduped_rows"),
+
+    parts = [spark.createDataFrame([("rows", 0), ("keys", 0)], "part string, n long")]
+    for part in ("rows", "keys"):
+        counts = _read_or_none(spark, f"{state}/{part}")
+        if counts is not None:
+            parts.append(counts.select(F.lit(part).alias("part"), "n"))
+    every = parts[0]
+    for more in parts[1:]:
+        every = every.unionByName(more)
+    totals = every.agg(
+        F.sum(F.when(F.col("part") == "rows", F.col("n"))).cast("long").alias("total_rows"),
+        F.sum(F.when(F.col("part") == "keys", F.col("n"))).cast("long").alias("deduped_rows"),
     )
     return totals.withColumn("dropped_rows", F.col("total_rows") - F.col("deduped_rows"))
 
