@@ -256,3 +256,10 @@ def test_upload_quality_report(spark, request, which):
     }
     got = {tuple(r) for r in plans.upload_quality_report(spark, tables).collect()}
     assert got == want
+
+
+def test_stream_upload_typing_equals_the_batch_read(spark, odd_tables):
+    from tablewright.plans import streams
+
+    got = collections.Counter(_norm(r) for r in streams.stream_upload_quarantine(spark, odd_tables).collect())
+    assert got == expected_visits(odd_tables)
