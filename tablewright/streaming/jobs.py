@@ -8,16 +8,16 @@ at any point neither loses nor repeats a row.
 * Stateless jobs (filter, enrichment by a fixed table, union of streams)
   append to a folder through Spark's file sink, which commits each
   micro-batch exactly once.
-* Whole-row de-duplication and the distinct-key counts keep what they have
-  seen in Spark's state store (`dropDuplicates`); no watermark is used, so
-  late copies are still caught. For large state, run with the RocksDB state
-  store provider.
+* Whole-row de-duplication, the distinct-key counts and keep-first per key
+  keep what they have seen in Spark's state store (`dropDuplicates`, a
+  streaming `min` aggregation); no watermark is used, so late rows are still
+  caught. For large state, run with the RocksDB state store provider.
 * Keyed first-of, running counts and sequence labels write through
   `foreachBatch` into tables partitioned by the micro-batch id or by key
   bucket. A micro-batch that is replayed after a failure overwrites exactly
   what its first attempt wrote, so replays are idempotent. Keep-first merges
-  rewrite the key buckets a micro-batch touches, so its cost follows the
-  batch's spread over buckets; larger, rarer batches or more buckets help.
+  only the keys whose first row changed, rewriting the key buckets they fall
+  in; larger, rarer batches or more buckets help.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import label
 from tablewright.operators.combine import union_tables
 from tablewright.operators.sequence import add_row_number
-from tablewright.sources.keyed_table import merge_by_key
+from tablewright.sources.keyed_table import merge_by_key, pick_per_key
 from tablewright.sources.uploads import parse_visit_lines
 
 BATCH = "batch_id"
@@ -119,14 +119,23 @@ def keep_first_per_key(
     """Keep, per key, the row that is smallest by `order` (then by the other
     columns), in a keyed table updated in place after every micro-batch.
 
-    A late row still wins when it is smaller than the stored one.
+    A streaming aggregation holds each key's current first row in the state
+    store (a `min` over a struct, output mode "update"), so a micro-batch
+    emits only the keys whose first row changed, and only those are merged
+    into the table. A late row still wins when it is smaller than the
+    stored one.
     """
     spark = stream.sparkSession
+    firsts = pick_per_key(stream, key, order, keep="smallest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_by_key(spark, batch, table, key, order, keep="smallest")
 
-    for_each_batch(stream, handle, checkpoint)
+    _run(
+        firsts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(handle)
+    )
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
