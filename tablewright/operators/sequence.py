@@ -16,6 +16,10 @@ task. `add_row_number` computes the same numbers in parallel:
 4. Rows are numbered with `row_number()` inside their bucket plus the
    bucket's offset.
 
+The driver receives at most MAX_SAMPLES sampled sort keys and one count per
+bucket; sort keys that are long texts make that sample large, so number by
+short keys where possible.
+
 The numbers are those of `row_number().over(Window.orderBy(order_by))`, with
 ties between rows equal on `order_by` broken by the remaining columns. The
 input must be deterministic as a bag, since it is read four times (count,
@@ -56,7 +60,7 @@ ROWS_PER_BUCKET = 1_000_000
 MIN_ROWS_PER_BUCKET = 10_000
 MAX_BUCKETS = 16_384
 SAMPLES_PER_BUCKET = 64
-MAX_SAMPLES = 2_000_000
+MAX_SAMPLES = 1_048_576
 
 
 def _literal(value, dtype: DataType) -> Column:
