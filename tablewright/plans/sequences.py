@@ -14,7 +14,7 @@ from tablewright.operators.dedupe import deduplicate
 from tablewright.operators.filtering import filter_table, preview, project
 from tablewright.operators.sequence import add_row_number, add_sequence
 from tablewright.sources.csv import write_csv
-from tablewright.plans.tables import load, work_folder
+from tablewright.plans.tables import cut_lineage, load, work_folder
 
 
 def global_row_number_visits(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,7 +72,7 @@ def dedupe_then_sequence_labels(spark: SparkSession, tables: str) -> DataFrame:
         filter_table(load(spark, tables, "contacts"), ["id"], basic=F.col("id").isNotNull())
     )
     # The distinct numbers are computed once and read by each numbering pass.
-    return add_sequence(ids.checkpoint(), 9, "C", ["id"], name="label")
+    return add_sequence(cut_lineage(ids), 9, "C", ["id"], name="label")
 
 
 DEDUPE_THEN_SEQUENCE_LABELS_SQL = (
@@ -101,7 +101,7 @@ def first_phone_visits(spark: SparkSession, tables: str) -> DataFrame:
     )
     first = deduplicate(joined, ["t2_id"], ["t1_visited_at", "t1_received_at", "t1_visit_id"])
     # The join and de-duplication run once; numbering reads the saved rows.
-    first = project(first, ["t1_visit_id", "t1_visited_at", "t2_id"]).checkpoint()
+    first = cut_lineage(project(first, ["t1_visit_id", "t1_visited_at", "t2_id"]))
     return add_sequence(first, 8, "PH", ["t1_visit_id"], name="seq")
 
 

@@ -12,6 +12,32 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (`spark.checkpoint.dir`).
+
+    When the setting is in the session's configuration but the SparkContext
+    has no checkpoint folder yet, the SparkContext is pointed at it, so that
+    `DataFrame.checkpoint` writes there too.
+    """
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
+    if base:
+        return base
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf:
+        raise ValueError(
+            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
+        )
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir() or conf
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Save `df` to the shared checkpoint folder and continue from the saved rows."""
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of `job`, under the session's checkpoint folder.
 
@@ -19,9 +45,5 @@ def work_folder(spark: SparkSession, job: str) -> str:
     cluster gives every executor, so results written here survive the loss of
     any executor. Each call returns a folder no earlier run has used.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+    base = checkpoint_base(spark)
     return f"{base.rstrip('/')}/tablewright/{job}-{uuid.uuid4().hex}"
