@@ -29,6 +29,11 @@ HEADERS = {"contacts": CONTACT_HEADER, "visits": VISIT_HEADER}
 # Lines per block when stitching multi-line records.
 BLOCK_LINES = 1 << 16
 
+# Per-file rows (ids, header names) are broadcast to the line scans when the
+# files number at most this many, which keeps the large line table from being
+# shuffled by file; beyond it Spark chooses the join.
+BROADCAST_FILES = 2_000_000
+
 # A comma followed by an even number of double quotes up to the end of the text.
 _COMMA_BEFORE_EVEN_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
@@ -78,10 +83,16 @@ def header_check(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def per_file(df: DataFrame) -> DataFrame:
+    """`df` (one row per file) marked for broadcast when its rows are counted
+    to be at most BROADCAST_FILES."""
+    return F.broadcast(df) if df.count() <= BROADCAST_FILES else df
+
+
 def _readable_lines(uploads: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
     """Lines after the header of files of `kind` whose header is ok."""
     ok = header_check(uploads.where(F.col("kind") == kind), lines).where("header_ok").select("upload_id")
-    return lines.where(F.col("line_no") > 1).join(ok, "upload_id", "left_semi")
+    return lines.where(F.col("line_no") > 1).join(per_file(ok), "upload_id", "left_semi")
 
 
 def skipped_files(uploads: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
@@ -270,7 +281,7 @@ def parse_with_default_reader(uploads: DataFrame, lines: DataFrame) -> DataFrame
     header = header.join(uploads.select("upload_id"), "upload_id", "left_semi")
     body = parsed.where((F.col("line_no") > 1) & ~F.col("blank")).select("upload_id", "line_no", "v")
     return (
-        body.join(header, "upload_id")
+        body.join(per_file(header), "upload_id")
         .select("upload_id", "line_no", "names", F.posexplode(F.slice("v", 1, F.col("width"))).alias("pos", "value"))
         .select(
             "upload_id",
