@@ -37,6 +37,11 @@ from tablewright.operators.bags import count_copies, replicate_rows
 KEPT = "kept"
 DROPPED = "dropped"
 
+# Screening by key hash is used when at most this many hashes are shared
+# (about 16 MB of hashes, broadcast to the scans); with more, many rows
+# repeat, screening would not pay, and the exact pipeline runs on all rows.
+SCREEN_LIMIT = 2_000_000
+
 
 def _encode_maps(df: DataFrame) -> tuple[DataFrame, list[str]]:
     """Replace top-level map columns by their entries sorted by key.
@@ -124,21 +129,33 @@ def _survivors_by_row_id(
     ).select(col(best).getField("rid").alias(fresh_name(df, "kept_id")))
 
 
-def _split_by_shared_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose key is surely unique and all the others.
-
-    Rows with equal keys have equal 64-bit key hashes, so a row whose hash no
-    other row shares is alone with its key. Only the hashes are aggregated
-    over the whole table; the two halves come from joins with the (usually
-    small) set of shared hashes, which adaptive execution broadcasts, so the
-    unique rows are never shuffled. The second half holds every row whose
-    hash is shared, including different keys that merely collide.
-    """
+def _shared_hashes(df: DataFrame, keys: list[str]) -> tuple[DataFrame, str, DataFrame | None]:
+    """The rows with a key-hash column, and the broadcast set of hashes that
+    more than one row carries, or None when that set exceeds SCREEN_LIMIT."""
     names = keys or list(df.columns)
     h = fresh_name(df, "key_hash")
     n = fresh_name(df, "hash_rows")
     hashed = df.withColumn(h, F.xxhash64(*[col(k) for k in names]))
     shared = hashed.groupBy(h).agg(F.count(F.lit(1)).alias(n)).where(col(n) > 1).select(h)
+    if shared.count() > SCREEN_LIMIT:
+        return hashed, h, None
+    return hashed, h, F.broadcast(shared)
+
+
+def _split_by_shared_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame] | None:
+    """Split rows into those whose key is surely unique and all the others.
+
+    Rows with equal keys have equal 64-bit key hashes, so a row whose hash no
+    other row shares is alone with its key. Only the hashes are aggregated
+    over the whole table; their shared set is counted and, when small enough,
+    broadcast to two scans that split the rows, so the unique rows are never
+    shuffled. The second half holds every row whose hash is shared, including
+    different keys that merely collide. Returns None when too many hashes are
+    shared for this to pay.
+    """
+    hashed, h, shared = _shared_hashes(df, keys)
+    if shared is None:
+        return None
     alone = hashed.join(shared, h, "left_anti").drop(h)
     others = hashed.join(shared, h, "left_semi").drop(h)
     return alone, others
@@ -153,29 +170,27 @@ def _tag_by_row_id(
     other row shares has no copy and is kept. Only the 8-byte hashes are
     aggregated over the whole table; the exact grouping on the (possibly
     long) keys runs only over rows whose hash is shared, and the final tags
-    come from joins with those two results, which adaptive execution
-    broadcasts when they are small. Hash collisions between different keys
-    are resolved by the exact grouping, so the result is exact.
+    come from joins with the shared hashes and the survivors' ids, both
+    broadcast after the shared hashes are counted to be few. Hash collisions
+    between different keys are resolved by the exact grouping, so the result
+    is exact. With too many shared hashes, survivors are found over all rows.
     """
-    h = fresh_name(df, "key_hash")
-    n = fresh_name(df, "hash_rows")
+    hashed, h, shared = _shared_hashes(df, keys)
+    data = [col(c) for c in df.columns]
+    if shared is None:
+        kept_ids = _survivors_by_row_id(df, keys, order, row_id)
+        kid = kept_ids.columns[0]
+        return df.join(kept_ids, col(row_id) == col(kid), "left").select(
+            *data, F.when(col(kid).isNotNull(), F.lit(KEPT)).otherwise(F.lit(DROPPED)).alias(outcome)
+        )
     shared_flag = fresh_name(df, "hash_shared")
-    hashed = df.withColumn(h, F.xxhash64(*[col(k) for k in keys]))
-    shared = (
-        hashed.groupBy(h)
-        .agg(F.count(F.lit(1)).alias(n))
-        .where(col(n) > 1)
-        .select(col(h), F.lit(True).alias(shared_flag))
-    )
     suspects = hashed.join(shared, h, "left_semi")
-    kept_ids = _survivors_by_row_id(suspects, keys, order, row_id)
+    kept_ids = F.broadcast(_survivors_by_row_id(suspects, keys, order, row_id))
     kid = kept_ids.columns[0]
-    tagged = hashed.join(shared, h, "left").join(kept_ids, col(row_id) == col(kid), "left")
+    flagged = shared.withColumn(shared_flag, F.lit(True))
+    tagged = hashed.join(flagged, h, "left").join(kept_ids, col(row_id) == col(kid), "left")
     kept = col(shared_flag).isNull() | col(kid).isNotNull()
-    return tagged.select(
-        *[col(c) for c in df.columns],
-        F.when(kept, F.lit(KEPT)).otherwise(F.lit(DROPPED)).alias(outcome),
-    )
+    return tagged.select(*data, F.when(kept, F.lit(KEPT)).otherwise(F.lit(DROPPED)).alias(outcome))
 
 
 def dedupe_audit(
@@ -203,8 +218,9 @@ def dedupe_audit(
     if row_id is not None and keys_:
         return _decode_maps(_tag_by_row_id(df, keys_, order, row_id, outcome), maps)
     alone = None
-    if screen:
-        alone, df = _split_by_shared_keys(df, keys_)
+    split = _split_by_shared_keys(df, keys_) if screen else None
+    if split is not None:
+        alone, df = split
     tagged, copies, kept = _tag_weighted(df, keys_, order)
     number = fresh_name(tagged, "copy_number")
     copies_out = replicate_rows(tagged, copies, index=number)
@@ -232,8 +248,9 @@ def deduplicate(
     """
     keys_ = _keys(df, keys)
     df, maps = _encode_maps(df)
-    if screen:
-        alone, others = _split_by_shared_keys(df, keys_)
+    split = _split_by_shared_keys(df, keys_) if screen else None
+    if split is not None:
+        alone, others = split
         return _decode_maps(alone.unionByName(_deduplicate_exact(others, keys_, order_by)), maps)
     return _decode_maps(_deduplicate_exact(df, keys_, order_by), maps)
 
@@ -270,8 +287,9 @@ def dropped_duplicates(
     keys_ = _keys(df, keys)
     order = _order_exprs(order_by)
     df, maps = _encode_maps(df)
-    if screen:
-        _, df = _split_by_shared_keys(df, keys_)
+    split = _split_by_shared_keys(df, keys_) if screen else None
+    if split is not None:
+        df = split[1]
     tagged, copies, kept = _tag_weighted(df, keys_, order)
     data = [col(c) for c in df.columns]
     dropped = tagged.select(*data, (col(copies) - col(kept)).alias(copies))

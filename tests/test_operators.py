@@ -504,3 +504,18 @@ def test_one_column_null_rows_need_the_lossless_options(spark, scratch):
     # Under default options the NULL row is an empty line, which is skipped.
     assert read_csv(spark, plain).count() == 3
     assert rows(read_csv(spark, lossless, **LOSSLESS_READ)) == rows(df)
+
+
+def test_screening_falls_back_when_many_hashes_are_shared(people, monkeypatch):
+    import tablewright.operators.dedupe as dedupe_module
+
+    docs = people.select(F.col("ID").alias("doc_id"), F.col("name").alias("text"))
+    expected = {
+        fn: rows(fn(people, ["name"], ["ID"], screen=True))
+        for fn in (dedupe_audit, dropped_duplicates, deduplicate)
+    }
+    by_id = rows(dedupe_audit(docs.where("doc_id IS NOT NULL"), ["text"], ["doc_id"], row_id="doc_id"))
+    monkeypatch.setattr(dedupe_module, "SCREEN_LIMIT", 0)
+    for fn, want in expected.items():
+        assert rows(fn(people, ["name"], ["ID"], screen=True)) == want
+    assert rows(dedupe_audit(docs.where("doc_id IS NOT NULL"), ["text"], ["doc_id"], row_id="doc_id")) == by_id
