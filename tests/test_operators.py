@@ -519,3 +519,12 @@ def test_screening_falls_back_when_many_hashes_are_shared(people, monkeypatch):
     for fn, want in expected.items():
         assert rows(fn(people, ["name"], ["ID"], screen=True)) == want
     assert rows(dedupe_audit(docs.where("doc_id IS NOT NULL"), ["text"], ["doc_id"], row_id="doc_id")) == by_id
+
+
+def test_approximate_profile_is_close_to_the_exact_one(spark, small_tables):
+    contacts = spark.read.parquet(f"{small_tables}/contacts.parquet")
+    exact = {r["column_name"]: r["distinct_values"] for r in profile_columns(contacts).collect()}
+    approx = {r["column_name"]: r["distinct_values"] for r in profile_columns(contacts, approx=True).collect()}
+    assert exact.keys() == approx.keys()
+    for name, n in exact.items():
+        assert abs(approx[name] - n) <= max(1, 0.03 * n)
