@@ -31,7 +31,7 @@ from tablewright.functions.text import label
 from tablewright.operators.combine import union_tables
 from tablewright.operators.sequence import add_row_number
 from tablewright.sources.keyed_table import merge_by_key, pick_per_key
-from tablewright.sources.uploads import parse_visit_lines
+from tablewright.sources.uploads import parse_visit_lines, per_file
 
 BATCH = "batch_id"
 
@@ -235,7 +235,14 @@ def typed_upload_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            batch_lines = lines.join(batch.select("upload_id"), "upload_id", "left_semi")
+            ids = batch.select("upload_id")
+            low, high = ids.agg(F.min("upload_id"), F.max("upload_id")).first()
+            if low is None:
+                return
+            # The id range reaches the parquet scan, so row groups of other
+            # files are skipped; the ids themselves are broadcast when few.
+            in_range = lines.where(F.col("upload_id").between(low, high))
+            batch_lines = in_range.join(per_file(ids), "upload_id", "left_semi")
             parsed = parse_visit_lines(batch, batch_lines).persist()
             try:
                 parsed.where(F.col("status") == "ok").drop("raw").write.mode("overwrite").parquet(
