@@ -1,0 +1,16 @@
+"""Tables that the text operators write between their steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tablewright.plans.tables import work_folder
+
+
+def saved(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
+    """Write `df` to a new folder of the session's shared checkpoint folder and
+    continue from the written rows, so that a lost executor costs no recomputation
+    and later steps read only the columns they need."""
+    folder = work_folder(df.sparkSession, job)
+    df.write.option("compression", compression).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
