@@ -22,18 +22,19 @@ def components(links: DataFrame) -> DataFrame:
     `links` has columns `a` and `b` of one integral type; links to itself and
     repeated links do no harm. A component is named by its smallest node.
     Alternating large-star and small-star steps (Kiveris et al., 2014) hang
-    every node under its smallest known neighbour until nothing changes; each
-    step is a partial aggregate and a join, so a node with very many links is
-    never gathered in one task.
+    every node under its smallest known neighbour until nothing changes, which
+    one round finds out if the links have that form already. Each step is a
+    partial aggregate and a join, so a node with very many links is never
+    gathered in one task.
     """
-    links = saved(links.select("a", "b").where("a <> b").distinct(), "links")
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = saved(down.where("a <> b").distinct(), "links")
     state = _state(links)
     while state[0]:
         near = _both_ways(links)
         least = near.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
         large = near.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.where("a <> b").distinct()
-        down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        down = large.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         least = down.groupBy("a").agg(F.min("b").alias("least"))
         small = down.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         small = small.unionByName(least.select("a", F.col("least").alias("b")))
