@@ -43,6 +43,12 @@ def expand_star(df: DataFrame, columns: Sequence[str]) -> list[str]:
     return out
 
 
+def own_names(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """Each name as `df` spells it; Spark finds columns whatever their case."""
+    spelled = {c.lower(): c for c in df.columns}
+    return [c if c in df.columns else spelled.get(c.lower(), c) for c in names]
+
+
 def to_column(value: str | Column) -> Column:
     """A name becomes an exact column reference; a Column passes through."""
     return col(value) if isinstance(value, str) else value

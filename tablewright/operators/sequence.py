@@ -1,107 +1,26 @@
 """Gap-free global row numbers and prefixed sequence labels, in parallel.
 
 `row_number()` over a window without `partitionBy` sends every row to one
-task. `add_row_number` computes the same numbers in parallel:
-
-1. It samples the sort key once, a bounded number of rows, and fixes split
-   points as literals. A key that fills more than one bucket in the sample
-   is "hot": its rows are spread over several sub-buckets by a hash of the
-   whole row, which is allowed because rows tied on the key may take their
-   numbers in any order. Identical copies of one row share a hash, so hot
-   rows are first collapsed with their counts, numbered as ranges and
-   expanded again in bounded pieces.
-2. Each row's bucket follows from its own values alone, so the counting pass
-   and the numbering pass agree even though they read the input separately.
-3. Rows are counted per bucket; the counts, one per bucket, become offsets.
-4. Rows are numbered with `row_number()` inside their bucket plus the
-   bucket's offset.
-
-The driver receives at most MAX_SAMPLES sampled sort keys and one count per
-bucket; sort keys that are long texts make that sample large, so number by
-short keys where possible.
-
-The numbers are those of `row_number().over(Window.orderBy(order_by))`, with
-ties between rows equal on `order_by` broken by the remaining columns. The
-input must be deterministic as a bag, since it is read four times (count,
-sample, bucket counts, numbering): checkpoint an input that is expensive to
-compute, such as a join or an aggregate, before numbering it.
+task. `add_row_number` gives the same numbers in parallel: Spark sorts the rows
+once, each row notes its partition and its place there, and the sorted rows are
+saved. A row's number is its place plus the rows of all earlier partitions, one
+count per partition. A seeded random value after all other sort keys lets the
+sort split identical rows, so a row repeated a billion times fills many tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BinaryType,
-    BooleanType,
-    DataType,
-    DateType,
-    DecimalType,
-    DoubleType,
-    FloatType,
-    IntegralType,
-    StringType,
-    TimestampNTZType,
-    TimestampType,
-)
 
 from tablewright.functions.names import col, fresh_name, orderable_columns, to_column
 from tablewright.functions.text import label
-from tablewright.operators.bags import replicate_rows
-
-# Target rows per bucket, and the sample drawn per bucket to place splits.
-# Buckets are capped: their split points travel with every task as literals,
-# so beyond MAX_BUCKETS the buckets grow instead (each is sorted by one task,
-# which spills to disk as needed).
-ROWS_PER_BUCKET = 1_000_000
-MIN_ROWS_PER_BUCKET = 10_000
-MAX_BUCKETS = 16_384
-SAMPLES_PER_BUCKET = 64
-MAX_SAMPLES = 1_048_576
-
-
-def _literal(value, dtype: DataType) -> Column:
-    """A typed literal equal to a collected value, built without time zones."""
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(dtype, (TimestampNTZType, TimestampType)):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    if isinstance(dtype, DateType):
-        return F.lit(value.isoformat()).cast(dtype)
-    if isinstance(dtype, DecimalType):
-        return F.lit(str(value)).cast(dtype)
-    if isinstance(dtype, (DoubleType, FloatType)):
-        if math.isnan(value):
-            return F.lit("NaN").cast(dtype)
-        if math.isinf(value):
-            return F.lit("Infinity" if value > 0 else "-Infinity").cast(dtype)
-        return F.lit(repr(float(value))).cast(dtype)
-    if isinstance(dtype, (IntegralType, StringType, BooleanType, BinaryType)):
-        return F.lit(value).cast(dtype)
-    raise TypeError(f"cannot number rows by a key of type {dtype.simpleString()}")
-
-
-def _key_struct_literal(row, fields) -> Column:
-    return F.struct(*[_literal(row[i], f.dataType).alias(f.name) for i, f in enumerate(fields)])
-
-
-def _search_tree(key: Column, splits: list[Column], lo: int, hi: int) -> Column:
-    """Bucket index for `key`: the number of split points <= key, by bisection."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < splits[mid], _search_tree(key, splits, lo, mid)).otherwise(
-        _search_tree(key, splits, mid + 1, hi)
-    )
-
+from tablewright.plans.tables import cut_lineage
 
-def _bucket_count(total: int, shuffle_partitions: int) -> int:
-    by_size = math.ceil(total / ROWS_PER_BUCKET)
-    by_parallelism = min(shuffle_partitions, math.ceil(total / MIN_ROWS_PER_BUCKET))
-    return min(MAX_BUCKETS, max(1, by_size, by_parallelism))
+# monotonically_increasing_id() holds the partition above this many bits.
+PLACE_BITS = 33
 
 
 def add_row_number(
@@ -109,7 +28,11 @@ def add_row_number(
     order_by: str | Column | Iterable[str | Column] = ("id",),
     name: str = "row_num",
 ) -> DataFrame:
-    """Append `name`: 1..N without gaps in ascending `order_by`, NULLs first."""
+    """Append `name`: 1..N without gaps in ascending `order_by`, NULLs first.
+
+    Rows equal on `order_by` are ordered by the remaining columns. The sorted
+    rows are saved in the session's checkpoint folder when this is called.
+    """
     if isinstance(order_by, (str, Column)):
         order_by = [order_by]
     order = [to_column(c) for c in order_by]
@@ -117,106 +40,20 @@ def add_row_number(
         raise ValueError("numbering needs at least one order_by column")
     if name in df.columns:
         df = df.drop(name)
-    spark = df.sparkSession
-    key_name = fresh_name(df, "order_key")
-    keyed = df.withColumn(key_name, F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)]))
-    key = col(key_name)
-    tie_break = [col(c) for c in orderable_columns(df)]
-
-    total = keyed.count()
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = _bucket_count(total, parts)
-    bucket = fresh_name(keyed, "bucket")
-    sub = fresh_name(keyed, "sub_bucket")
-    is_hot = None
-
-    if buckets == 1:
-        with_bucket = keyed.withColumn(bucket, F.lit(0)).withColumn(sub, F.lit(0))
-    else:
-        samples = min(MAX_SAMPLES, buckets * SAMPLES_PER_BUCKET)
-        fraction = min(1.0, samples / max(total, 1))
-        sample = keyed.select(key).sample(False, fraction, seed=20240101).orderBy(key).collect()
-        fields = keyed.schema[key_name].dataType.fields
-        values = [r[0] for r in sample]
-        per_bucket = max(1, len(values) // buckets)
-        split_rows = []
-        for i in range(per_bucket, len(values), per_bucket):
-            if not split_rows or values[i] != split_rows[-1]:
-                split_rows.append(values[i])
-        splits = [_key_struct_literal(v, fields) for v in split_rows]
-        with_bucket = keyed.withColumn(bucket, _search_tree(key, splits, 0, len(splits)))
-        # A key seen in more than one bucket's worth of the sample is hot. It is
-        # always a split point, so its rows open bucket j + 1 (j its split
-        # index); they are spread over sub-buckets 0..ways-1 there, and the
-        # larger keys sharing that bucket follow in sub-bucket `ways`.
-        freq: dict = {}
-        for v in values:
-            freq[v] = freq.get(v, 0) + 1
-        split_index = {v: j for j, v in enumerate(split_rows)}
-        hot = [
-            (v, 4 * math.ceil(c / per_bucket), split_index[v])
-            for v, c in freq.items()
-            if c > per_bucket and v in split_index
-        ]
-        spread = F.lit(0)
-        if hot:
-            row_hash = F.xxhash64(*[col(c) for c in orderable_columns(df)])
-            cases = None
-            for v, ways, j in hot:
-                value = _key_struct_literal(v, fields)
-                is_hot = key == value if is_hot is None else is_hot | (key == value)
-                for cond, branch in (
-                    (key == value, F.pmod(row_hash, F.lit(ways))),
-                    ((col(bucket) == j + 1) & (key > value), F.lit(ways)),
-                ):
-                    cases = F.when(cond, branch) if cases is None else cases.when(cond, branch)
-            spread = cases.otherwise(F.lit(0))
-        with_bucket = with_bucket.withColumn(sub, spread.cast("long"))
-
-    counts = with_bucket.groupBy(bucket, sub).count().collect()
-    offsets: dict[tuple[int, int], int] = {}
-    running = 0
-    for r in sorted(counts, key=lambda r: (r[0], r[1])):
-        offsets[(r[0], r[1])] = running
-        running += r[2]
-    offset = F.lit(0).cast("long")
-    if len(offsets) > 1:
-        slot = F.col(bucket).cast("long") * F.lit(1 << 20) + F.col(sub)
-        offset_map = F.create_map(
-            *[x for (b, s), o in offsets.items() for x in (F.lit(b * (1 << 20) + s).cast("long"), F.lit(o).cast("long"))]
-        )
-        offset = F.coalesce(F.try_element_at(offset_map, slot), offset)
-    window = Window.partitionBy(bucket, sub).orderBy(key, *tie_break)
-    groupable = len(tie_break) == len(df.columns)
-    if is_hot is None or not groupable:
-        numbered = with_bucket.withColumn(name, (F.row_number().over(window) + offset).cast("long"))
-        return numbered.drop(key_name, bucket, sub)
-    plain = with_bucket.where(~is_hot).withColumn(name, (F.row_number().over(window) + offset).cast("long"))
-    hot_rows = _number_hot_rows(with_bucket.where(is_hot), bucket, sub, key, tie_break, offset, name)
-    return plain.drop(key_name, bucket, sub).unionByName(hot_rows.select(*plain.drop(key_name, bucket, sub).columns))
-
-
-def _number_hot_rows(
-    rows: DataFrame, bucket: str, sub: str, key: Column, tie_break: list[Column], offset: Column, name: str
-) -> DataFrame:
-    """Number the rows of hot keys, even when one row is copied many times.
-
-    Identical rows are first collapsed into one row with a count (map-side,
-    so a group of copies holding a third of the table is one row per task).
-    Inside each sub-bucket the distinct rows take consecutive ranges by a
-    running sum of their counts, and the copies are then expanded in
-    bounded pieces spread over all tasks.
-    """
-    copies = fresh_name(rows, "copies")
-    start = fresh_name(rows, "start")
-    index = fresh_name(rows, "index")
-    weighted = rows.groupBy(*[col(c) for c in rows.columns]).agg(F.count(F.lit(1)).alias(copies))
-    before = Window.partitionBy(bucket, sub).orderBy(key, *tie_break).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = weighted.withColumn(
-        start, (F.coalesce(F.sum(copies).over(before), F.lit(0)) + offset).cast("long")
-    )
-    expanded = replicate_rows(ranged, copies, index=index)
-    return expanded.withColumn(name, (col(start) + col(index)).cast("long")).drop(start, index)
+    place, partition, offset = (fresh_name(df, stem) for stem in ("place", "partition", "offset"))
+    ties = [col(c) for c in orderable_columns(df)]
+    ranked = df.orderBy(*order, *ties, F.rand(seed=20240101))
+    ranked = cut_lineage(ranked.withColumn(place, F.monotonically_increasing_id()))
+    ranked = ranked.withColumn(partition, F.shiftright(place, PLACE_BITS))
+
+    offsets, running = [], 0
+    for row in sorted(ranked.groupBy(partition).count().collect()):
+        offsets.append((row[0], running))
+        running += row[1]
+    starts = df.sparkSession.createDataFrame(offsets, f"`{partition}` long, `{offset}` long")
+    position = col(place).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    numbered = ranked.join(F.broadcast(starts), partition)
+    return numbered.select(*[col(c) for c in df.columns], (position + col(offset) + 1).alias(name))
 
 
 def add_sequence(
