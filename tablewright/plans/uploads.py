@@ -197,57 +197,61 @@ def ingest_visit_uploads(
 ) -> int:
     """Load visit uploads into a typed table a batch of files at a time.
 
-    Pending uploads (visit files not yet recorded in the progress table) are
-    taken in ascending upload_id, about `lines_per_batch` lines at a time
-    (from the average lines per file), or exactly `files_per_batch` files. Each batch
-    writes its good rows and quarantined lines into partitions named after
-    the batch, replacing them, and only then records its upload ids as done.
-    A run stopped at any point therefore resumes with the first unrecorded
-    batch: a batch that wrote data but was not recorded is rewritten, never
-    appended twice. Uploads registered later, even with smaller ids, are
-    picked up by the next run. Returns the number of batches loaded.
+    Visit uploads that no earlier run planned are taken in ascending upload_id
+    into batches of about `lines_per_batch` lines (from their average), or of
+    exactly `files_per_batch` files. Which uploads form a batch is recorded
+    under `progress_path` before any of its data is written. Each batch
+    writes its good rows and quarantined lines into partitions named after its
+    number, replacing them, and is then recorded as done. A run stopped at any
+    point resumes with exactly the batches that were planned and not done, so no
+    upload is lost or loaded twice. Uploads registered later, even with smaller
+    ids, form new batches. Returns the number of batches loaded.
     """
     visits = uploads.where(F.col("kind") == "visits").select("upload_id")
-    try:
-        done = spark.read.parquet(progress_path).select("upload_id")
-        pending = visits.join(done, "upload_id", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        pending = visits
-    if files_per_batch is None:
-        per_file = lines.count() / max(1, uploads.count())
-        files_per_batch = max(1, int(lines_per_batch // max(per_file, 1.0)))
-    numbered = add_row_number(pending, ["upload_id"], "n")
-    batches = (
-        numbered.groupBy(F.floor((F.col("n") - 1) / files_per_batch).alias("batch"))
-        .agg(F.min("upload_id").alias("first"), F.max("upload_id").alias("last"))
-        .orderBy("batch")
-        .collect()
-    )
-    loaded = 0
-    for b in batches:
-        if max_batches is not None and loaded >= max_batches:
-            break
-        ids = pending.where(F.col("upload_id").between(b["first"], b["last"]))
-        batch_lines = lines.where(F.col("upload_id").between(b["first"], b["last"])).join(
-            ids, "upload_id", "left_semi"
-        )
-        batch_uploads = uploads.join(ids, "upload_id", "left_semi")
-        parsed = parse_visit_lines(batch_uploads, batch_lines).persist(StorageLevel.MEMORY_AND_DISK)
-        tag = f"batch={b['last']}"
+    planned = _recorded(spark, f"{progress_path}/planned", "upload_id long, batch long")
+    new = visits.join(planned, "upload_id", "left_anti").distinct()
+    count = new.count()
+    if count:
+        if files_per_batch is None:
+            per_file = lines.join(new, "upload_id", "left_semi").count() / count
+            files_per_batch = max(1, int(lines_per_batch // max(per_file, 1.0)))
+        first = (planned.agg(F.max("batch")).first()[0] or 0) + 1
+        batch = (F.floor((F.col("n") - 1) / files_per_batch) + first).cast("long").alias("batch")
+        plan = add_row_number(new, ["upload_id"], "n").select("upload_id", batch)
+        plan.write.mode("overwrite").parquet(f"{progress_path}/planned/first={first}")
+        planned = _recorded(spark, f"{progress_path}/planned", "upload_id long, batch long")
+    done = _recorded(spark, f"{progress_path}/done", "batch long")
+    waiting = planned.join(done, "batch", "left_anti").select("batch").distinct().orderBy("batch").collect()
+    for (number,) in waiting[:max_batches]:
+        ids = planned.where(F.col("batch") == number).select("upload_id")
+        parsed = parse_visit_lines(
+            uploads.join(ids, "upload_id", "left_semi"), lines.join(ids, "upload_id", "left_semi")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             parsed.where(F.col("status") == "ok").select("upload_id", "line_no", *VISIT_FIELDS).write.mode(
                 "overwrite"
-            ).parquet(f"{table_path}/{tag}")
+            ).parquet(f"{table_path}/batch={number}")
             parsed.where(F.col("status") == "bad").select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-                f"{quarantine_path}/{tag}"
+                f"{quarantine_path}/batch={number}"
             )
         finally:
             parsed.unpersist()
-        ids.write.mode("overwrite").parquet(f"{progress_path}/{tag}")
-        loaded += 1
-    return loaded
+        _record_done(spark, progress_path, number)
+    return len(waiting[:max_batches])
+
+
+def _recorded(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The progress rows under `path`; none if nothing was recorded yet."""
+    try:
+        return spark.read.parquet(path).select(*[c.split()[0] for c in schema.split(", ")])
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _record_done(spark: SparkSession, progress_path: str, number: int) -> None:
+    spark.createDataFrame([(number,)], "batch long").write.mode("overwrite").parquet(f"{progress_path}/done/number={number}")
 
 
 def incremental_upload_ingest(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,9 +6,9 @@ physical line without its final line feed. Reading them here, instead of one
 `spark.read.csv` per file, lets every file keep its own header and judge its
 own lines while Spark processes all files at once.
 
-Per line, everything is a Spark expression: quote-aware splitting is a
-regular expression over the reversed text (a comma splits when the number of
-quotes before it is even), so no Python runs per row. Records that continue
+Per line, everything is a Spark expression: quote-aware splitting takes one
+field after the other with a regular expression that steps over quoted
+stretches, so time grows with the length of a line alone. Records that continue
 over several lines (an odd number of quotes so far) are stitched together by
 running quote counts computed per block of lines and offset per file, so a
 file holding a third of all lines is still spread over many tasks.
@@ -29,13 +29,8 @@ HEADERS = {"contacts": CONTACT_HEADER, "visits": VISIT_HEADER}
 # Lines per block when stitching multi-line records.
 BLOCK_LINES = 1 << 16
 
-# Per-file rows (ids, header names) are broadcast to the line scans when the
-# files number at most this many, which keeps the large line table from being
-# shuffled by file; beyond it Spark chooses the join.
-BROADCAST_FILES = 2_000_000
-
-# A comma followed by an even number of double quotes up to the end of the text.
-_COMMA_BEFORE_EVEN_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# A comma and the field after it: plain text and quoted stretches in turn, the last of which may be left open.
+_COMMA_AND_FIELD = r',([^",]*+(?:"[^"]*+"?+[^",]*+)*+)'
 
 # Typed-field rules of a visit line.
 VISIT_ID_TEXT = r"\A[0-9]{1,18}\z"
@@ -45,8 +40,7 @@ TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 def split_outside_quotes(text: Column) -> Column:
     """Split at every comma that has an even number of double quotes before it."""
-    reversed_parts = F.split(F.reverse(text), _COMMA_BEFORE_EVEN_QUOTES, -1)
-    return F.transform(F.reverse(reversed_parts), lambda part: F.reverse(part))
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_COMMA_AND_FIELD), F.lit(1))
 
 
 def unquote(field: Column, doubled_quotes: bool = True) -> Column:
@@ -83,16 +77,10 @@ def header_check(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def per_file(df: DataFrame) -> DataFrame:
-    """`df` (one row per file) marked for broadcast when its rows are counted
-    to be at most BROADCAST_FILES."""
-    return F.broadcast(df) if df.count() <= BROADCAST_FILES else df
-
-
 def _readable_lines(uploads: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
     """Lines after the header of files of `kind` whose header is ok."""
     ok = header_check(uploads.where(F.col("kind") == kind), lines).where("header_ok").select("upload_id")
-    return lines.where(F.col("line_no") > 1).join(per_file(ok), "upload_id", "left_semi")
+    return lines.where(F.col("line_no") > 1).join(ok, "upload_id", "left_semi")
 
 
 def skipped_files(uploads: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
@@ -153,7 +141,8 @@ def parse_visit_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _record_numbers(data: DataFrame) -> DataFrame:
-    """Number the records of each file: add `__record` to every line.
+    """Number the records of each file: add `__record` to every line, and
+    `__open`, whether the line begins inside quotes.
 
     A record starts at a line with an even number of double quotes in all
     earlier lines of the file. Lines are numbered in blocks of BLOCK_LINES:
@@ -197,7 +186,9 @@ def _record_numbers(data: DataFrame) -> DataFrame:
         F.col("__seen") - F.col("__even_seen")
     )
     return lines.join(blocks, ["upload_id", "__block"]).select(
-        *data.columns, (F.col("__records_before") + starts_so_far).alias("__record")
+        *data.columns,
+        (F.col("__records_before") + starts_so_far).alias("__record"),
+        (F.col("__local") != F.col("__parity_before")).alias("__open"),
     )
 
 
@@ -207,28 +198,41 @@ def contact_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     A record starts at a line and, while it holds an odd number of double
     quotes, continues with the next line after a line feed; each line first
     loses one trailing carriage return. Returns upload_id, line_no (of the
-    record's first line) and text; empty records are skipped.
+    record's first line), n_fields and text; empty records are skipped. Fields
+    are counted line by line, and only records with as many as the header are
+    put together: where a stray quote swallows the lines after it, text is the
+    record's first line.
     """
     data = _readable_lines(uploads, lines, "contacts").select(
         "upload_id", "line_no", strip_one_cr(F.col("line")).alias("text")
     )
     quotes = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
     data = _record_numbers(data.withColumn("__odd", (quotes % 2).cast("long")))
-    records = data.groupBy("upload_id", "__record").agg(
-        F.min("line_no").alias("line_no"),
-        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("__parts"),
+    begun = F.when(F.col("__open"), F.concat(F.lit('"'), F.col("text"))).otherwise(F.col("text"))
+    data = data.withColumn("__commas", F.size(split_outside_quotes(begun)) - 1)
+    sizes = data.groupBy("upload_id", "__record").agg(
+        F.min(F.struct("line_no", "text")).alias("first"), (F.sum("__commas") + 1).alias("n_fields"), F.count("*").alias("n_lines")
+    )
+    whole = (F.col("n_fields") == len(CONTACT_HEADER)) & (F.col("n_lines") > 1)
+    parts = data.join(sizes.where(whole).select("upload_id", "__record"), ["upload_id", "__record"], "left_semi")
+    joined = parts.groupBy("upload_id", "__record").agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda p: p["text"]), "\n"
+        ).alias("joined")
+    )
+    return (
+        sizes.join(joined, ["upload_id", "__record"], "left")
+        .select("upload_id", "first.line_no", "n_fields", "n_lines", F.coalesce("joined", "first.text").alias("text"))
+        .where((F.col("text") != "") | (F.col("n_lines") > 1))
+        .drop("n_lines")
     )
-    return records.select(
-        "upload_id",
-        "line_no",
-        F.array_join(F.transform("__parts", lambda p: p["text"]), "\n").alias("text"),
-    ).where(F.col("text") != "")
 
 
 def parse_contact_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Split contact records into the nine header fields, as text.
 
-    Returns upload_id, line_no, status, the nine fields and the raw record.
+    Returns upload_id, line_no, status, the nine fields and the raw record, of
+    a bad one its first line.
     A record is split at commas outside quotes; a quoted field loses its
     outer quotes and each doubled quote inside becomes one. It is 'ok' with
     exactly nine fields. Empty text is NULL, nothing is trimmed, and a bad
@@ -236,8 +240,8 @@ def parse_contact_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """
     records = contact_records(uploads, lines)
     fields = F.transform(split_outside_quotes(F.col("text")), lambda f: unquote(f, doubled_quotes=True))
-    parsed = records.select("upload_id", "line_no", F.col("text").alias("raw"), fields.alias("f"))
-    good = F.size("f") == len(CONTACT_HEADER)
+    parsed = records.select("upload_id", "line_no", "n_fields", F.col("text").alias("raw"), fields.alias("f"))
+    good = F.col("n_fields") == len(CONTACT_HEADER)
     return parsed.select(
         "upload_id",
         "line_no",
@@ -281,7 +285,7 @@ def parse_with_default_reader(uploads: DataFrame, lines: DataFrame) -> DataFrame
     header = header.join(uploads.select("upload_id"), "upload_id", "left_semi")
     body = parsed.where((F.col("line_no") > 1) & ~F.col("blank")).select("upload_id", "line_no", "v")
     return (
-        body.join(per_file(header), "upload_id")
+        body.join(header, "upload_id")
         .select("upload_id", "line_no", "names", F.posexplode(F.slice("v", 1, F.col("width"))).alias("pos", "value"))
         .select(
             "upload_id",

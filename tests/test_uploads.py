@@ -11,12 +11,14 @@ import datetime as dt
 import decimal
 import os
 import re
+import time
 
 import pytest
 
 from helpers import duck
 from tablewright.plans import uploads as plans
-from tablewright.sources.keyed_table import merge_by_key
+from tablewright.sources import keyed_table
+from tablewright.sources.keyed_table import merge_by_key, read_keyed
 from tablewright.sources.uploads import CONTACT_HEADER, VISIT_HEADER, parse_with_default_reader
 
 
@@ -176,9 +178,9 @@ def test_upsert_keeps_latest_upload_and_is_idempotent(spark, odd_tables, scratch
         "upload_id"
     ).collect():
         merge_by_key(spark, stamped.where(F.col("upload_id") == uid), table, "visit_id", order)
-    first = collections.Counter(tuple(r) for r in spark.read.parquet(table).drop("bucket").collect())
+    first = collections.Counter(tuple(r) for r in read_keyed(spark, table).collect())
     merge_by_key(spark, stamped, table, "visit_id", order)
-    again = collections.Counter(tuple(r) for r in spark.read.parquet(table).drop("bucket").collect())
+    again = collections.Counter(tuple(r) for r in read_keyed(spark, table).collect())
     assert first == again
     latest = {}
     for r in stamped.collect():
@@ -186,7 +188,7 @@ def test_upsert_keeps_latest_upload_and_is_idempotent(spark, odd_tables, scratch
         if r["visit_id"] not in latest or k > latest[r["visit_id"]][0]:
             latest[r["visit_id"]] = (k, r)
     assert {r[0] for r in first} == set(latest)
-    assert {(r["visit_id"], r["upload_id"], r["line_no"]) for r in spark.read.parquet(table).collect()} == {
+    assert {(r["visit_id"], r["upload_id"], r["line_no"]) for r in read_keyed(spark, table).collect()} == {
         (v, k[1], k[2]) for v, (k, _) in latest.items()
     }
 
@@ -210,6 +212,65 @@ def test_incremental_ingest_resumes_without_loss_or_repeats(spark, odd_tables, s
     assert plans.ingest_visit_uploads(spark, ups, lines, *paths) == 0
 
 
+def test_ingest_stopped_between_data_and_progress_loads_nothing_twice(spark, odd_tables, scratch, monkeypatch):
+    ups = spark.read.parquet(f"{odd_tables}/uploads.parquet")
+    lines = spark.read.parquet(f"{odd_tables}/upload_lines.parquet")
+    paths = [os.path.join(scratch, p) for p in ("typed", "quarantine", "progress")]
+    first = ups.where("kind = 'visits'").agg({"upload_id": "min"}).first()[0]
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(plans, "_record_done", stop)
+        with pytest.raises(KeyboardInterrupt):
+            plans.ingest_visit_uploads(spark, ups.where(ups.upload_id > first), lines, *paths, files_per_batch=2)
+    # The upload with the smallest number is registered only now, and batches have another size.
+    plans.ingest_visit_uploads(spark, ups, lines, *paths, files_per_batch=3)
+    got = collections.Counter(_norm(r) for r in spark.read.parquet(paths[0]).drop("batch").collect())
+    want = collections.Counter((r[0], r[1]) + r[3:] for r in expected_visits(odd_tables).elements() if r[2] == "ok")
+    assert got == want
+
+
+def test_keyed_table_grows_and_survives_a_stopped_merge(spark, scratch, monkeypatch):
+    table = os.path.join(scratch, "grown")
+
+    def rows(first, last, version):
+        return spark.range(first, last).selectExpr("id AS k", f"{version} AS v")
+
+    merge_by_key(spark, rows(0, 100, 1), table, "k", ["v"], rows_per_bucket=30)
+    merge_by_key(spark, rows(50, 400, 2), table, "k", ["v"], rows_per_bucket=30)
+    want = {**{k: 1 for k in range(50)}, **{k: 2 for k in range(50, 400)}}
+    assert sorted(map(tuple, read_keyed(spark, table).collect())) == sorted(want.items())
+
+    read = keyed_table._parquet_or_none
+
+    def stop_after_data(spark, path):
+        if "/data/" in path:
+            raise KeyboardInterrupt
+        return read(spark, path)
+
+    with monkeypatch.context() as m:
+        m.setattr(keyed_table, "_parquet_or_none", stop_after_data)
+        with pytest.raises(KeyboardInterrupt):
+            merge_by_key(spark, rows(0, 10, 3), table, "k", ["v"])
+    assert sorted(map(tuple, read_keyed(spark, table).collect())) == sorted(want.items())
+    merge_by_key(spark, rows(0, 10, 3), table, "k", ["v"])
+    assert dict(map(tuple, read_keyed(spark, table).collect())) == want | {k: 3 for k in range(10)}
+
+
+def test_long_line_with_many_commas_splits_in_linear_time(spark):
+    from pyspark.sql import functions as F
+
+    from tablewright.sources.uploads import split_outside_quotes
+
+    # Made-up text: a million characters, half of its fields quoted.
+    text = ",".join(["a b c d", '"x,""y"""'] * 60_000)
+    began = time.monotonic()
+    got = spark.createDataFrame([(text,)], "t string").select(F.size(split_outside_quotes(F.col("t")))).first()[0]
+    assert got == 120_000 and time.monotonic() - began < 20
+
+
 def test_default_reader_parse_matches_spark_csv_reader(spark, small_tables, scratch):
     ups, lines = files(small_tables)
     parsed = parse_with_default_reader(
