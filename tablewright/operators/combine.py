@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import as_names, col, expand_star
+from tablewright.functions.names import as_names, col, contains_map, expand_star, fresh_name
 from tablewright.operators.filtering import predicate
 
 JOIN_TYPES = {
@@ -73,37 +74,48 @@ def join_tables(
     r = right.alias(RIGHT_NAME)
     left_select = _prefixed(LEFT_NAME, "t1_", left, left_columns)
     right_select = _prefixed(RIGHT_NAME, "t2_", right, right_columns)
-    if join_type == "full_outer":
-        return _full_outer(l, r, condition, left, left_columns, left_select, right_select)
+    if join_type in ("right_outer", "full_outer"):
+        matched = l.join(r, condition, "inner" if join_type == "right_outer" else "left_outer")
+        return matched.select(*left_select, *right_select).unionByName(
+            _unmatched_right(left, r, condition, left_columns, right_select)
+        )
     joined = l.join(r, condition, join_type)
     if join_type in ("left_semi", "left_anti"):
         return joined.select(*left_select)
     return joined.select(*left_select, *right_select)
 
 
-def _full_outer(
-    l: DataFrame,
-    r: DataFrame,
-    condition: Column,
-    left: DataFrame,
-    left_columns: Sequence[str],
-    left_select: list[Column],
-    right_select: list[Column],
+def _used_columns(left: DataFrame, r: DataFrame, condition: Column) -> list[str]:
+    """The columns of `left` without which the condition cannot be resolved."""
+    used = []
+    for name in left.columns:
+        try:
+            left.drop(name).alias(LEFT_NAME).join(r, condition).schema
+        except AnalysisException:
+            used.append(name)
+    return used
+
+
+def _unmatched_right(
+    left: DataFrame, r: DataFrame, condition: Column, left_columns: Sequence[str], right_select: list[Column]
 ) -> DataFrame:
-    """A full outer join as a left outer join plus the unmatched right rows.
+    """Right rows without a match, with NULL for the chosen left columns.
 
-    Adaptive execution can split a skewed key of a left outer join (on the
-    left side) and of an anti join, but not of a full outer join, where one
-    hot key would be joined in a single task. The two parts together give
-    exactly the full outer join, for any condition.
+    Adaptive execution can split a skewed key on the left side of an inner or
+    left outer join, but of a right or full outer join it can't. Those are run as
+    one of the former plus these rows. Whether a row matches depends only on the
+    left columns in the condition, so their distinct values are enough: a hot key
+    is one row there.
     """
-    matched = l.join(r, condition, "left_outer").select(*left_select, *right_select)
-    unmatched = r.join(l, condition, "left_anti")
     types = {f.name.lower(): f.dataType for f in left.schema.fields}
+    used = _used_columns(left, r, condition)
+    known = left.select(*[col(c) for c in used], F.lit(1).alias(fresh_name(left, "any")))
+    if not any(contains_map(types[c.lower()]) for c in used):
+        known = known.distinct()
     nulls = [
         F.lit(None).cast(types[c.lower()]).alias("t1_" + c) for c in expand_star(left, as_names(left_columns))
     ]
-    return matched.unionByName(unmatched.select(*nulls, *right_select))
+    return r.join(known.alias(LEFT_NAME), condition, "left_anti").select(*nulls, *right_select)
 
 
 def union_tables(
@@ -126,12 +138,12 @@ def union_tables(
         raise ValueError(
             f"a union needs equally many columns on both sides, got {len(lnames)} and {len(rnames)}"
         )
-    ltypes = {f.name: f.dataType for f in left.schema.fields}
-    rtypes = {f.name: f.dataType for f in right.schema.fields}
+    ltypes = {f.name.lower(): f.dataType for f in left.schema.fields}
+    rtypes = {f.name.lower(): f.dataType for f in right.schema.fields}
     lcols, rcols = [], []
     for a, b in zip(lnames, rnames):
         ca, cb = col(a), col(b)
-        ta, tb = ltypes.get(a), rtypes.get(b)
+        ta, tb = ltypes.get(a.lower()), rtypes.get(b.lower())
         if ta is not None and tb is not None and ta != tb:
             if ta.typeName() == "string" or tb.typeName() == "string":
                 ca, cb = ca.cast("string"), cb.cast("string")

@@ -29,6 +29,7 @@ from tablewright.functions.names import (
     as_names,
     col,
     fresh_name,
+    own_names,
     require_groupable,
     to_column,
 )
@@ -37,12 +38,6 @@ from tablewright.operators.bags import count_copies, replicate_rows
 KEPT = "kept"
 DROPPED = "dropped"
 
-# Screening by key hash is used when at most this many hashes are shared
-# (about 16 MB of hashes, broadcast to the scans); with more, many rows
-# repeat, screening would not pay, and the exact pipeline runs on all rows.
-SCREEN_LIMIT = 2_000_000
-
-
 def _encode_maps(df: DataFrame) -> tuple[DataFrame, list[str]]:
     """Replace top-level map columns by their entries sorted by key.
 
@@ -129,68 +124,28 @@ def _survivors_by_row_id(
     ).select(col(best).getField("rid").alias(fresh_name(df, "kept_id")))
 
 
-def _shared_hashes(df: DataFrame, keys: list[str]) -> tuple[DataFrame, str, DataFrame | None]:
-    """The rows with a key-hash column, and the broadcast set of hashes that
-    more than one row carries, or None when that set exceeds SCREEN_LIMIT."""
-    names = keys or list(df.columns)
-    h = fresh_name(df, "key_hash")
-    n = fresh_name(df, "hash_rows")
-    hashed = df.withColumn(h, F.xxhash64(*[col(k) for k in names]))
-    shared = hashed.groupBy(h).agg(F.count(F.lit(1)).alias(n)).where(col(n) > 1).select(h)
-    if shared.count() > SCREEN_LIMIT:
-        return hashed, h, None
-    return hashed, h, F.broadcast(shared)
-
-
-def _split_by_shared_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame] | None:
-    """Split rows into those whose key is surely unique and all the others.
-
-    Rows with equal keys have equal 64-bit key hashes, so a row whose hash no
-    other row shares is alone with its key. Only the hashes are aggregated
-    over the whole table; their shared set is counted and, when small enough,
-    broadcast to two scans that split the rows, so the unique rows are never
-    shuffled. The second half holds every row whose hash is shared, including
-    different keys that merely collide. Returns None when too many hashes are
-    shared for this to pay.
-    """
-    hashed, h, shared = _shared_hashes(df, keys)
-    if shared is None:
-        return None
-    alone = hashed.join(shared, h, "left_anti").drop(h)
-    others = hashed.join(shared, h, "left_semi").drop(h)
-    return alone, others
-
-
 def _tag_by_row_id(
     df: DataFrame, keys: list[str], order: list[Column], row_id: str, outcome: str
 ) -> DataFrame:
     """Tag rows kept or dropped when `row_id` is unique per row.
 
     Rows with equal keys have equal 64-bit key hashes, so a row whose hash no
-    other row shares has no copy and is kept. Only the 8-byte hashes are
-    aggregated over the whole table; the exact grouping on the (possibly
-    long) keys runs only over rows whose hash is shared, and the final tags
-    come from joins with the shared hashes and the survivors' ids, both
-    broadcast after the shared hashes are counted to be few. Hash collisions
-    between different keys are resolved by the exact grouping, so the result
-    is exact. With too many shared hashes, survivors are found over all rows.
+    other row shares is kept. Only hashes are counted over the whole table; the
+    (possibly long) keys are fetched and grouped for shared hashes alone, which
+    also tells apart different keys that merely collide.
     """
-    hashed, h, shared = _shared_hashes(df, keys)
-    data = [col(c) for c in df.columns]
-    if shared is None:
-        kept_ids = _survivors_by_row_id(df, keys, order, row_id)
-        kid = kept_ids.columns[0]
-        return df.join(kept_ids, col(row_id) == col(kid), "left").select(
-            *data, F.when(col(kid).isNotNull(), F.lit(KEPT)).otherwise(F.lit(DROPPED)).alias(outcome)
-        )
-    shared_flag = fresh_name(df, "hash_shared")
-    suspects = hashed.join(shared, h, "left_semi")
-    kept_ids = F.broadcast(_survivors_by_row_id(suspects, keys, order, row_id))
-    kid = kept_ids.columns[0]
-    flagged = shared.withColumn(shared_flag, F.lit(True))
-    tagged = hashed.join(flagged, h, "left").join(kept_ids, col(row_id) == col(kid), "left")
-    kept = col(shared_flag).isNull() | col(kid).isNotNull()
-    return tagged.select(*data, F.when(kept, F.lit(KEPT)).otherwise(F.lit(DROPPED)).alias(outcome))
+    key_hash, shared_hash = fresh_name(df, "key_hash"), fresh_name(df, "shared_hash")
+    hashed = df.withColumn(key_hash, F.xxhash64(*[col(k) for k in keys]))
+    shared = hashed.groupBy(col(key_hash).alias(shared_hash)).count().where("count > 1").drop("count")
+    suspects = hashed.join(shared, col(key_hash) == col(shared_hash), "left_semi")
+    kept_ids = _survivors_by_row_id(suspects, keys, order, row_id)
+    survivor = kept_ids.columns[0]
+    lost_id = fresh_name(df, "lost_id")
+    lost = suspects.join(kept_ids, col(row_id) == col(survivor), "left_anti").select(col(row_id).alias(lost_id))
+    return df.join(lost, col(row_id) == col(lost_id), "left").select(
+        *[col(c) for c in df.columns],
+        F.when(col(lost_id).isNull(), F.lit(KEPT)).otherwise(F.lit(DROPPED)).alias(outcome),
+    )
 
 
 def dedupe_audit(
@@ -199,7 +154,6 @@ def dedupe_audit(
     order_by: str | Column | Iterable[str | Column] | None = None,
     outcome: str = "outcome",
     row_id: str | None = None,
-    screen: bool = True,
 ) -> DataFrame:
     """Every input row once, with `outcome` 'kept' or 'dropped'.
 
@@ -208,19 +162,12 @@ def dedupe_audit(
     `row_id` names a column unique per row; when given, survivors are found by
     id, and only rows whose key hash is shared are grouped on the keys
     themselves, which keeps long keys such as document texts off the network.
-    With `screen`, rows whose key hash is not shared are tagged kept without
-    a shuffle and only the others go through the exact pipeline; turn it off
-    when most rows are repeated.
     """
     keys_ = _keys(df, keys)
     order = _order_exprs(order_by)
     df, maps = _encode_maps(df)
     if row_id is not None and keys_:
         return _decode_maps(_tag_by_row_id(df, keys_, order, row_id, outcome), maps)
-    alone = None
-    split = _split_by_shared_keys(df, keys_) if screen else None
-    if split is not None:
-        alone, df = split
     tagged, copies, kept = _tag_weighted(df, keys_, order)
     number = fresh_name(tagged, "copy_number")
     copies_out = replicate_rows(tagged, copies, index=number)
@@ -229,8 +176,6 @@ def dedupe_audit(
         *[col(c) for c in df.columns],
         F.when(first_kept, F.lit(KEPT)).otherwise(F.lit(DROPPED)).alias(outcome),
     )
-    if alone is not None:
-        out = alone.withColumn(outcome, F.lit(KEPT)).unionByName(out)
     return _decode_maps(out, maps)
 
 
@@ -238,20 +183,10 @@ def deduplicate(
     df: DataFrame,
     keys: str | Sequence[str] | None = None,
     order_by: str | Column | Iterable[str | Column] | None = None,
-    screen: bool = False,
 ) -> DataFrame:
-    """One row per key, or one copy of each distinct row when `keys` is None.
-
-    With `screen`, rows whose key hash is not shared pass through without a
-    shuffle and only the others are grouped; worth it for wide rows with few
-    repeats.
-    """
+    """One row per key, or one copy of each distinct row when `keys` is None."""
     keys_ = _keys(df, keys)
     df, maps = _encode_maps(df)
-    split = _split_by_shared_keys(df, keys_) if screen else None
-    if split is not None:
-        alone, others = split
-        return _decode_maps(alone.unionByName(_deduplicate_exact(others, keys_, order_by)), maps)
     return _decode_maps(_deduplicate_exact(df, keys_, order_by), maps)
 
 
@@ -277,19 +212,11 @@ def dropped_duplicates(
     df: DataFrame,
     keys: str | Sequence[str] | None = None,
     order_by: str | Column | Iterable[str | Column] | None = None,
-    screen: bool = True,
 ) -> DataFrame:
-    """Every copy that `deduplicate` removes: a key with k rows gives k-1 rows.
-
-    With `screen`, only rows whose key hash is shared with another row are
-    shuffled and grouped; rows alone with their key can drop nothing.
-    """
+    """Every copy that `deduplicate` removes: a key with k rows gives k-1 rows."""
     keys_ = _keys(df, keys)
     order = _order_exprs(order_by)
     df, maps = _encode_maps(df)
-    split = _split_by_shared_keys(df, keys_) if screen else None
-    if split is not None:
-        df = split[1]
     tagged, copies, kept = _tag_weighted(df, keys_, order)
     data = [col(c) for c in df.columns]
     dropped = tagged.select(*data, (col(copies) - col(kept)).alias(copies))
@@ -368,8 +295,8 @@ def missing_by_id(
     de-duplication by identity alone; unlike `dropped_duplicates`, it misses
     removed copies that share a kept identity.
     """
-    ids = as_names(id_cols)
-    require_groupable(source, ids)
+    require_groupable(source, as_names(id_cols))
+    ids = own_names(source, as_names(id_cols))
     known = kept.select(*[col(c) for c in ids]).distinct()
     id_names = [fresh_name(source, f"id{i}") for i in range(len(ids))]
     renamed = known.select(*[col(c).alias(n) for c, n in zip(ids, id_names)])

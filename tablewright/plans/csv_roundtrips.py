@@ -73,7 +73,7 @@ def csv_overwrite_headerless(spark: SparkSession, tables: str) -> DataFrame:
     write_csv(project(visits, ["visit_id", "place"]), folder, header=False)
     phone = filter_table(visits, ["visit_id", "place"], basic="channel = 'phone'")
     write_csv(phone, folder, header=False)
-    return read_csv(spark, folder, header=False)
+    return read_csv(spark, folder, schema="_c0 string, _c1 string", header=False)
 
 
 CSV_OVERWRITE_HEADERLESS_SQL = (

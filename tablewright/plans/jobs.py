@@ -6,9 +6,8 @@ folders, and returns what a caller shows: a 20-row preview or row counts.
 CSV options default to Spark's; note that under them a one-column row
 holding NULL is written as an empty line, which readers skip, so pass the
 lossless options from `tablewright.sources.csv` where that matters.
-Results are computed once per job: where a job writes more than one output
-from the same rows, those rows are persisted for the duration of the job, and
-lost blocks are recomputed from their deterministic lineage.
+Results are computed once per job: they are saved in the session's checkpoint
+folder, then written, previewed, counted and returned from there.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +29,19 @@ from tablewright.operators.dedupe import (
 )
 from tablewright.operators.filtering import filter_table, preview
 from tablewright.operators.sequence import add_sequence
+from tablewright.plans.tables import cut_lineage
 from tablewright.sources.csv import FREE_TEXT_READ, FREE_TEXT_WRITE, read_csv, write_csv
 
 PREVIEW_ROWS = 20
 
 
+def save_as_csv(result: DataFrame, path: str, single_file: bool = False, **options: str) -> DataFrame:
+    """Compute `result` once, write it as CSV and return the computed rows."""
+    saved = cut_lineage(result)
+    write_csv(saved, path, single_file=single_file, **options)
+    return saved
+
+
 def as_table(spark: SparkSession, source: str | DataFrame, **options: str) -> DataFrame:
     """A DataFrame as given, or the CSV-with-header folder or file at a path."""
     if isinstance(source, DataFrame):
@@ -90,28 +96,17 @@ def dedupe_job(
     data = [col(c) for c in df.columns]
     if id_cols is None:
         tagged = dedupe_audit(df, keys, order_by, row_id=row_id)
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            kept = tagged.where(F.col("outcome") == KEPT).select(*data)
-            dropped = tagged.where(F.col("outcome") == DROPPED).select(*data)
-            write_csv(kept, kept_path, **write_options)
-            write_csv(dropped, dropped_path, **write_options)
-            counts = {r["outcome"]: r["count"] for r in tagged.groupBy("outcome").count().collect()}
-        finally:
-            tagged.unpersist()
+        tagged = cut_lineage(tagged)
+        kept = tagged.where(F.col("outcome") == KEPT).select(*data)
+        dropped = tagged.where(F.col("outcome") == DROPPED).select(*data)
+        write_csv(kept, kept_path, **write_options)
+        write_csv(dropped, dropped_path, **write_options)
+        counts = {r["outcome"]: r["count"] for r in tagged.groupBy("outcome").count().collect()}
         kept_n, dropped_n = counts.get(KEPT, 0), counts.get(DROPPED, 0)
         return DedupeReport(kept_n + dropped_n, kept_n, dropped_n, kept, dropped, tagged)
-    kept = deduplicate(df, keys, order_by).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        reported = missing_by_id(df, kept, id_cols)
-        write_csv(kept, kept_path, **write_options)
-        write_csv(reported, dropped_path, **write_options)
-        kept_n = kept.count()
-        dropped_n = reported.count()
-        total = df.count()
-    finally:
-        kept.unpersist()
-    return DedupeReport(total, kept_n, dropped_n, kept, reported)
+    kept = save_as_csv(deduplicate(df, keys, order_by), kept_path, **write_options)
+    reported = save_as_csv(missing_by_id(df, kept, id_cols), dropped_path, **write_options)
+    return DedupeReport(df.count(), kept.count(), reported.count(), kept, reported)
 
 
 def join_job(
@@ -131,8 +126,7 @@ def join_job(
     result = join_tables(
         as_table(spark, left, **read), as_table(spark, right, **read), on, left_columns, right_columns, how
     )
-    write_csv(result, output_path, **(write_options or {}))
-    return preview(result, PREVIEW_ROWS)
+    return preview(save_as_csv(result, output_path, **(write_options or {})), PREVIEW_ROWS)
 
 
 def filter_job(
@@ -148,8 +142,7 @@ def filter_job(
 ) -> DataFrame:
     """Select, filter and sort a table, write it, and return its first 20 rows."""
     result = filter_table(as_table(spark, source, **(read_options or {})), columns, basic, advanced, order_by)
-    write_csv(result, output_path, **(write_options or {}))
-    return preview(result, PREVIEW_ROWS)
+    return preview(save_as_csv(result, output_path, **(write_options or {})), PREVIEW_ROWS)
 
 
 def union_job(
@@ -166,8 +159,7 @@ def union_job(
     """Stack two tables by position, write one part file, return a preview."""
     read = read_options or {}
     result = union_tables(as_table(spark, left, **read), as_table(spark, right, **read), left_columns, right_columns)
-    write_csv(result, output_path, single_file=single_file, **(write_options or {}))
-    return preview(result, PREVIEW_ROWS)
+    return preview(save_as_csv(result, output_path, single_file, **(write_options or {})), PREVIEW_ROWS)
 
 
 def sequence_job(
@@ -184,5 +176,4 @@ def sequence_job(
 ) -> DataFrame:
     """Append sequence labels, write the table, and return a 20-row preview."""
     result = add_sequence(as_table(spark, source, **(read_options or {})), digits, prefix, order_by, name, overflow)
-    write_csv(result, output_path, **(write_options or {}))
-    return preview(result, PREVIEW_ROWS)
+    return preview(save_as_csv(result, output_path, **(write_options or {})), PREVIEW_ROWS)

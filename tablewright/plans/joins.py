@@ -3,7 +3,8 @@
 Contact numbers match only by exact text. About a tenth of all visits carry
 the house account '1000', a heavily skewed key: the equi-joins below shuffle
 on the key and rely on adaptive execution to split that key's partition (or
-to broadcast a side it measures small), so no task receives all of it.
+to broadcast a side it measures small), so no task receives all of it. Right
+and full joins, which it can't split, are put together from parts that it can.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import loose_text, to_number
 from tablewright.operators.combine import join_tables, union_tables
 from tablewright.operators.dedupe import deduplicate, missing_by_id
-from tablewright.operators.filtering import filter_table
-from tablewright.plans.jobs import join_job, union_job
+from tablewright.operators.filtering import filter_table, preview
+from tablewright.plans.jobs import PREVIEW_ROWS, save_as_csv
 from tablewright.plans.selection import SPEND_NUMBER_SQL
 from tablewright.plans.tables import load, work_folder
 
@@ -23,8 +24,8 @@ from tablewright.plans.tables import load, work_folder
 def join_visits_contacts(spark: SparkSession, tables: str) -> DataFrame:
     """Each visit with every contact record of the same number (inner join).
 
-    Runs the join job, which writes the result to a new folder and previews 20
-    rows; the full join is returned.
+    The join is computed once, written to a new folder and previewed, as the
+    join job does; all its rows are returned.
     """
     visits, contacts = load(spark, tables, "visits"), load(spark, tables, "contacts")
     args = dict(
@@ -33,8 +34,9 @@ def join_visits_contacts(spark: SparkSession, tables: str) -> DataFrame:
         right_columns=["full_name", "city"],
         how="inner",
     )
-    join_job(spark, visits, contacts, output_path=work_folder(spark, "join_visits_contacts"), **args).collect()
-    return join_tables(visits, contacts, **args)
+    joined = save_as_csv(join_tables(visits, contacts, **args), work_folder(spark, "join_visits_contacts"))
+    preview(joined, PREVIEW_ROWS).collect()
+    return joined
 
 
 JOIN_VISITS_CONTACTS_SQL = (
@@ -172,8 +174,10 @@ def theta_join_age_bands(spark: SparkSession, tables: str) -> DataFrame:
     """
     contacts = load(spark, tables, "contacts")
     bands = load(spark, tables, "age_bands")
-    age = to_number(F.col("table1.age"))
-    on = age.between(to_number(F.col("table2.min_age")), to_number(F.col("table2.max_age")))
+    age = F.col("table1.age_number")
+    contacts = contacts.withColumn("age_number", to_number(F.col("age")))
+    bands = bands.select("band", to_number(F.col("min_age")).alias("low"), to_number(F.col("max_age")).alias("high"))
+    on = age.between(F.col("table2.low"), F.col("table2.high"))
     return join_tables(contacts, bands, on, ["id", "age"], ["band"])
 
 
@@ -209,10 +213,9 @@ JOIN_PLACES_FILTER_SORT_SQL = (
 def dedupe_then_join_visits(spark: SparkSession, tables: str) -> DataFrame:
     """Visits joined to one contact row per number, so each visit matches once.
 
-    Contact rows are wide (free-text notes) and most numbers occur once, so
-    the de-duplication screens by key hash and groups only repeated numbers.
+    Of several records of one number the smallest, column by column, is joined.
     """
-    one_per_id = deduplicate(load(spark, tables, "contacts"), ["id"], screen=True)
+    one_per_id = deduplicate(load(spark, tables, "contacts"), ["id"])
     return join_tables(
         load(spark, tables, "visits"), one_per_id,
         "table1.id = table2.id", ["visit_id", "id", "place"], ["full_name"],
@@ -232,8 +235,10 @@ def union_contacts_leads_single_file(spark: SparkSession, tables: str) -> DataFr
     contacts, leads = load(spark, tables, "contacts"), load(spark, tables, "leads")
     lcols = ["id", "full_name", "city", "age"]
     rcols = ["lead_ref", "name", "town", "age_years"]
-    union_job(spark, contacts, leads, lcols, rcols, work_folder(spark, "union_contacts_leads")).collect()
-    return union_tables(contacts, leads, lcols, rcols)
+    stacked = union_tables(contacts, leads, lcols, rcols)
+    stacked = save_as_csv(stacked, work_folder(spark, "union_contacts_leads"), single_file=True)
+    preview(stacked, PREVIEW_ROWS).collect()
+    return stacked
 
 
 UNION_CONTACTS_LEADS_SINGLE_FILE_SQL = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import to_number
 from tablewright.operators.filtering import filter_table, preview, project
-from tablewright.plans.jobs import filter_job
+from tablewright.plans.jobs import PREVIEW_ROWS, save_as_csv
 from tablewright.plans.tables import load, work_folder
 
 
@@ -98,17 +98,14 @@ SORT_VISITS_MULTI_KEY_SQL = (
 def filter_select_sort_visits(spark: SparkSession, tables: str) -> DataFrame:
     """Phone visits' number, place and spend, sorted by place and visit number.
 
-    Runs the filter job: the sorted result is written to a new folder and its
-    first 20 rows are previewed; the full sorted result is returned.
+    The result is sorted once, written to a new folder and previewed, as the
+    filter job does; all its rows are returned.
     """
     visits = load(spark, tables, "visits")
-    args = dict(
-        columns=["visit_id", "place", "spend"],
-        basic="channel = 'phone'",
-        order_by=["place", "visit_id"],
-    )
-    filter_job(spark, visits, work_folder(spark, "filter_select_sort_visits"), **args).collect()
-    return filter_table(visits, **args)
+    phone = filter_table(visits, ["visit_id", "place", "spend"], basic="channel = 'phone'", order_by=["place", "visit_id"])
+    phone = save_as_csv(phone, work_folder(spark, "filter_select_sort_visits"))
+    preview(phone, PREVIEW_ROWS).collect()
+    return phone
 
 
 FILTER_SELECT_SORT_VISITS_SQL = (

@@ -31,7 +31,7 @@ from tablewright.functions.text import label
 from tablewright.operators.combine import union_tables
 from tablewright.operators.sequence import add_row_number
 from tablewright.sources.keyed_table import merge_by_key, pick_per_key
-from tablewright.sources.uploads import parse_visit_lines, per_file
+from tablewright.sources.uploads import parse_visit_lines
 
 BATCH = "batch_id"
 
@@ -202,20 +202,22 @@ def label_stream(
     """Give streamed rows gap-free labels in order of arrival.
 
     Micro-batches are labelled in the order they arrive; inside a batch rows
-    are numbered by `order`. Batch N starts after the rows of batches before
-    N, counted from what they wrote, and writes `folder/batch_id=N`.
+    are numbered by `order`. Batch N writes `folder/batch_id=N` and its number
+    of rows beside the checkpoint, and starts after the rows of batches before N.
     """
     spark = stream.sparkSession
     label(F.lit(1), prefix, digits)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        written = _read_or_none(spark, folder)
-        before = 0 if written is None else written.where(F.col(BATCH) < batch_id).count()
+        sizes = _read_or_none(spark, f"{checkpoint}-sizes")
+        before = 0 if sizes is None else sizes.where(F.col(BATCH) < batch_id).agg(F.sum("n")).first()[0] or 0
         batch = batch.persist()
         try:
             numbered = add_row_number(batch, list(order), "__n")
             labelled = numbered.withColumn(name, label(F.col("__n") + F.lit(before), prefix, digits))
             labelled.drop("__n").write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
+            size = spark.createDataFrame([(batch.count(),)], "n long")
+            size.write.mode("overwrite").parquet(f"{checkpoint}-sizes/{BATCH}={batch_id}")
         finally:
             batch.unpersist()
 
@@ -239,10 +241,9 @@ def typed_upload_stream(
             low, high = ids.agg(F.min("upload_id"), F.max("upload_id")).first()
             if low is None:
                 return
-            # The id range reaches the parquet scan, so row groups of other
-            # files are skipped; the ids themselves are broadcast when few.
+            # The id range reaches the parquet scan, so row groups of other files are skipped.
             in_range = lines.where(F.col("upload_id").between(low, high))
-            batch_lines = in_range.join(per_file(ids), "upload_id", "left_semi")
+            batch_lines = in_range.join(ids, "upload_id", "left_semi")
             parsed = parse_visit_lines(batch, batch_lines).persist()
             try:
                 parsed.where(F.col("status") == "ok").drop("raw").write.mode("overwrite").parquet(

@@ -330,9 +330,6 @@ def test_bad_label_arguments_are_rejected(people):
 def test_row_numbers_equal_the_global_window_with_many_buckets(spark, monkeypatch):
     from pyspark.sql import Window
 
-    import tablewright.operators.sequence as seq
-
-    monkeypatch.setattr(seq, "MIN_ROWS_PER_BUCKET", 50)
     # A hot key (k = 7 on a third of the rows), NULL keys and ties.
     df = spark.range(0, 3000).select(
         F.when(F.col("id") % 3 == 0, F.lit(7))
@@ -351,9 +348,6 @@ def test_row_numbers_equal_the_global_window_with_many_buckets(spark, monkeypatc
 
 
 def test_numbering_plan_has_no_single_partition_exchange(spark, monkeypatch):
-    import tablewright.operators.sequence as seq
-
-    monkeypatch.setattr(seq, "MIN_ROWS_PER_BUCKET", 50)
     out = add_row_number(spark.range(0, 2000), ["id"], "n")
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
@@ -415,7 +409,7 @@ def test_profile_counts_nulls_empties_and_distinct_values(people, spark):
     assert got["city"] == (8, 2, 0, 2, 4, 4)
     assert got["age"] == (8, 1, 0, 5, 1, 3)
     empty = profile_columns(people.limit(0), ["ID"]).collect()
-    assert empty == []
+    assert [tuple(r) for r in empty] == [("ID", 0, 0, 0, 0, None, None)]
 
 
 def test_dedupe_with_audit_returns_kept_dropped_and_counts(people):
@@ -459,26 +453,9 @@ def test_audit_by_row_id_matches_the_general_audit(spark):
     assert kept == [1, 3, 4, 6, 7]
 
 
-@pytest.mark.parametrize("keys,order", [(None, None), (["name", "city"], ["ID"]), (["ID"], None)])
-def test_screening_does_not_change_results(people, keys, order):
-    for fn in (dedupe_audit, dropped_duplicates, deduplicate):
-        assert rows(fn(people, keys, order, screen=True)) == rows(fn(people, keys, order, screen=False))
-
-
-def test_screening_shuffles_only_hashes_when_rows_are_unique(spark, small_tables):
-    visits = spark.read.parquet(f"{small_tables}/visits.parquet").dropDuplicates()
-    out = dropped_duplicates(visits)
-    assert out.count() == 0
-    out.collect()
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(__key_hash" in plan
-
-
 def test_numbering_spreads_a_hot_group_of_identical_copies(spark, monkeypatch):
-    import tablewright.operators.sequence as seq
     from tablewright.operators import bags
 
-    monkeypatch.setattr(seq, "MIN_ROWS_PER_BUCKET", 50)
     monkeypatch.setattr(bags, "CHUNK_ROWS", 100)
     # A third of the rows are one identical row; the rest are distinct.
     df = spark.range(0, 3000).select(
@@ -506,19 +483,31 @@ def test_one_column_null_rows_need_the_lossless_options(spark, scratch):
     assert rows(read_csv(spark, lossless, **LOSSLESS_READ)) == rows(df)
 
 
-def test_screening_falls_back_when_many_hashes_are_shared(people, monkeypatch):
-    import tablewright.operators.dedupe as dedupe_module
+def test_row_ids_of_nulls_and_repeats_are_tagged_alike(people):
+    docs = people.select(F.monotonically_increasing_id().alias("doc_id"), F.col("name").alias("text"))
+    got = rows(dedupe_audit(docs, ["text"], ["doc_id"], row_id="doc_id"))
+    assert got == rows(dedupe_audit(docs, ["text"], ["doc_id"]))
+
+
+def test_numbers_over_more_than_a_thousand_partitions(spark):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "1100")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(0, 20000, numPartitions=4).select((F.col("id") * 7919 % 20011).alias("k"))
+        got = sorted(tuple(r) for r in add_row_number(df, ["k"], "n").collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [n for _, n in got] == list(range(1, 20001))
+
 
-    docs = people.select(F.col("ID").alias("doc_id"), F.col("name").alias("text"))
-    expected = {
-        fn: rows(fn(people, ["name"], ["ID"], screen=True))
-        for fn in (dedupe_audit, dropped_duplicates, deduplicate)
-    }
-    by_id = rows(dedupe_audit(docs.where("doc_id IS NOT NULL"), ["text"], ["doc_id"], row_id="doc_id"))
-    monkeypatch.setattr(dedupe_module, "SCREEN_LIMIT", 0)
-    for fn, want in expected.items():
-        assert rows(fn(people, ["name"], ["ID"], screen=True)) == want
-    assert rows(dedupe_audit(docs.where("doc_id IS NOT NULL"), ["text"], ["doc_id"], row_id="doc_id")) == by_id
+def test_names_are_found_whatever_their_case(spark):
+    people = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    missing = missing_by_id(people, people.where("id = 1"))
+    assert missing.columns == ["id", "name"] and [tuple(r) for r in missing.collect()] == [(2, "b")]
+    left, right = spark.createDataFrame([(1,)], "x int"), spark.createDataFrame([("b",)], "y string")
+    assert sorted(r[0] for r in union_tables(left, right, ["X"], ["Y"]).collect()) == ["1", "b"]
 
 
 def test_approximate_profile_is_close_to_the_exact_one(spark, small_tables):

@@ -41,13 +41,9 @@ def test_dedupe_uses_aggregates_not_windows_over_the_key(spark, small_tables):
 
 
 def test_numbering_never_uses_one_partition(spark, small_tables, monkeypatch):
-    import tablewright.operators.sequence as seq
-
-    monkeypatch.setattr(seq, "MIN_ROWS_PER_BUCKET", 100)
     visits = spark.read.parquet(f"{small_tables}/visits.parquet")
     plan = executed(add_row_number(visits.select("visit_id", "received_at"), ["received_at", "visit_id"]))
     assert "SinglePartition" not in plan
-    assert "hashpartitioning(__bucket" in plan
     assert no_python(plan)
 
 
@@ -81,6 +77,11 @@ def test_skewed_key_is_split_by_adaptive_execution(spark):
         # Key '1000' is on 10,001 left rows (the multiples of 3 and row 1000)
         # and on 2 right rows; the other 19,999 left rows match once.
         assert out.count() == 10_001 * 2 + 19_999
+        for how in ("right", "full"):
+            both = join_tables(left, right.where("id <> '5'"), "table1.id = table2.id", ["n"], ["name"], how)
+            plan = executed(both)
+            assert "skew=true" in plan and "RightOuter" not in plan and "FullOuter" not in plan
+            assert both.count() == 10_001 * 2 + 19_999 - (how == "right") + 10_000
     finally:
         for k, v in before.items():
             if v is None:

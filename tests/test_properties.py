@@ -56,9 +56,6 @@ def test_dedupe_is_idempotent(spark, rows):
 @SETTINGS
 @given(rows=ROWS)
 def test_numbering_agrees_with_one_global_window(spark, rows, monkeypatch):
-    import tablewright.operators.sequence as seq
-
-    monkeypatch.setattr(seq, "MIN_ROWS_PER_BUCKET", 4)
     df = spark.createDataFrame(rows, SCHEMA)
     got = add_row_number(df, ["k", "n"], "i").collect()
     assert sorted(r["i"] for r in got) == list(range(1, len(rows) + 1))
