@@ -20,7 +20,11 @@ from tablewright.llm.tables import saved
 from tablewright.plans.tables import work_folder
 from tablewright.streaming.jobs import table_stream
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; many small stores should not reserve space for logs ahead.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -41,7 +45,10 @@ def add_documents(
     folder again when more files have arrived.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(name, spark.conf.get(name))
+    for name, value in STATE_SETTINGS.items():
+        session.conf.set(name, value)
     marks = _located(
         table_stream(session, path, files),
         col(id_col).alias("id"),
