@@ -171,16 +171,15 @@ STREAM_SEQUENCE_LABELS_VISITS_SQL = (
 
 
 def stream_upload_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Visit files typed as their uploads arrive; good rows and quarantine together."""
+    """Visit files typed as their registrations and lines arrive; good rows and quarantine together."""
     base = work_folder(spark, "stream_upload_quarantine")
-    lines = load(spark, tables, "upload_lines")
     _twice(lambda: jobs.typed_upload_stream(
-        jobs.table_stream(spark, _path(tables, "uploads")), lines,
-        f"{base}/good", f"{base}/quarantine", f"{base}/checkpoint",
+        jobs.table_stream(spark, _path(tables, "uploads")), jobs.table_stream(spark, _path(tables, "upload_lines")),
+        f"{base}/good", f"{base}/quarantine", f"{base}/state", f"{base}/checkpoint",
     ))
     columns = ["upload_id", "line_no", "status", "visit_id", "id", "place", "spend", "currency",
                "visited_at", "channel"]
-    shape = parse_visit_lines(load(spark, tables, "uploads"), lines)
+    shape = parse_visit_lines(load(spark, tables, "uploads"), load(spark, tables, "upload_lines"))
     good = _read_batches(spark, f"{base}/good", columns, shape)
     bad = _read_batches(spark, f"{base}/quarantine", columns, shape)
     return good.unionByName(bad)

@@ -225,36 +225,45 @@ def label_stream(
 
 
 def typed_upload_stream(
-    uploads: DataFrame, lines: DataFrame, good: str, quarantine: str, checkpoint: str
+    uploads: DataFrame, lines: DataFrame, good: str, quarantine: str, state: str, checkpoint: str
 ) -> None:
-    """Type the visit files of newly registered uploads as they arrive.
-
-    `uploads` is a stream of upload registrations; `lines` is the table of
-    file lines. Each micro-batch judges its files on their own (header check
-    included), writes good rows to `good/batch_id=N` and bad lines, with their
-    raw text, to `quarantine/batch_id=N`.
+    """Type the lines of visit files as registrations and lines arrive, in any order.
+
+    `uploads` is a stream of upload registrations, `lines` a stream of file
+    lines. A file can be judged once its registration and its header have both
+    arrived; until then its lines wait under `state/waiting`. Registrations and
+    headers are kept under `state/files`. Micro-batch N writes good rows to
+    `good/batch_id=N` and bad lines, with their raw text, to
+    `quarantine/batch_id=N`, each line once; a replay writes the same folders
+    again. Rows without an upload id belong to no file and are left out.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            ids = batch.select("upload_id")
-            low, high = ids.agg(F.min("upload_id"), F.max("upload_id")).first()
-            if low is None:
-                return
-            # The id range reaches the parquet scan, so row groups of other files are skipped.
-            in_range = lines.where(F.col("upload_id").between(low, high))
-            batch_lines = in_range.join(ids, "upload_id", "left_semi")
-            parsed = parse_visit_lines(batch, batch_lines).persist()
-            try:
-                parsed.where(F.col("status") == "ok").drop("raw").write.mode("overwrite").parquet(
-                    f"{good}/{BATCH}={batch_id}"
-                )
-                parsed.where(F.col("status") == "bad").write.mode("overwrite").parquet(
-                    f"{quarantine}/{BATCH}={batch_id}"
-                )
-            finally:
-                parsed.unpersist()
-        finally:
-            batch.unpersist()
+    spark = uploads.sparkSession
+    arriving = uploads.select("upload_id", "kind", F.lit(True).alias("registration")).unionByName(
+        lines.select("upload_id", "line_no", "line", F.lit(False).alias("registration")), allowMissingColumns=True
+    )
+    line_columns = ["upload_id", "line_no", "line"]
 
-    for_each_batch(uploads, handle, checkpoint)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("upload_id").isNotNull()).persist()
+        about_file = F.col("registration") | (F.col("line_no") == 1)
+        batch.where(about_file).write.mode("overwrite").parquet(f"{state}/files/{BATCH}={batch_id}")
+        files = spark.read.schema(batch.schema).parquet(f"{state}/files")
+        registered = files.where("registration").select("upload_id", "kind")
+        headers = files.where("not registration").select(line_columns)
+
+        data = batch.where("not registration and line_no > 1").select(line_columns)
+        if batch_id:
+            data = data.unionByName(spark.read.schema(data.schema).parquet(f"{state}/waiting/{BATCH}={batch_id - 1}"))
+        known = registered.join(headers, "upload_id", "left_semi")
+        waiting = data.join(known, "upload_id", "left_anti")
+        waiting.write.mode("overwrite").parquet(f"{state}/waiting/{BATCH}={batch_id}")
+
+        parsed = parse_visit_lines(registered, headers.unionByName(data)).persist()
+        for status, folder in (("ok", good), ("bad", quarantine)):
+            rows = parsed.where(F.col("status") == status)
+            rows = rows.drop("raw") if status == "ok" else rows
+            rows.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
+        parsed.unpersist()
+        batch.unpersist()
+
+    for_each_batch(arriving, handle, checkpoint)

@@ -16,6 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewright.sources.keyed_table import read_keyed
+from tablewright.sources.uploads import parse_visit_lines
 from tablewright.streaming import jobs
 
 
@@ -93,3 +94,28 @@ def test_stream_labels_are_gap_free(spark, arriving, scratch):
     labels = [r["label"] for r in spark.read.parquet(out).collect()]
     n = visits.count()
     assert sorted(labels) == [f"VS{i:010d}" for i in range(1, n + 1)]
+
+
+def test_upload_lines_wait_for_their_registration_and_header(spark, odd_tables, scratch):
+    """Registrations come before, between and after the lines of their files,
+    and headers after data lines; the job stops after each arrival."""
+    uploads = spark.read.parquet(f"{odd_tables}/uploads.parquet").where("upload_id is not null")
+    lines = spark.read.parquet(f"{odd_tables}/upload_lines.parquet")
+    early = F.col("upload_id") % 2 == 0
+    first = F.col("line_no") % 3 == 0
+    arrivals = [("uploads", uploads.where(early)), ("lines", lines.where(first)), ("lines", lines.where(~first))]
+    arrivals.append(("uploads", uploads.where(~early)))
+    folders = {name: os.path.join(scratch, name) for name in ("uploads", "lines", "good", "bad", "state", "checkpoint")}
+    for name, table in (("uploads", uploads), ("lines", lines)):
+        table.limit(0).write.parquet(folders[name])
+    for name, rows in arrivals:
+        rows.write.mode("append").parquet(folders[name])
+        jobs.typed_upload_stream(
+            jobs.table_stream(spark, folders["uploads"]), jobs.table_stream(spark, folders["lines"]),
+            folders["good"], folders["bad"], folders["state"], folders["checkpoint"],
+        )
+    want = parse_visit_lines(uploads, lines)
+    good, bad = (spark.read.parquet(folders[name]).drop("batch_id") for name in ("good", "bad"))
+    assert want.count() > 0
+    assert bag(good) == bag(want.where("status = 'ok'").drop("raw"))
+    assert bag(bad) == bag(want.where("status = 'bad'"))
