@@ -18,8 +18,8 @@ from tablewright.operators.dedupe import (
     missing_by_id,
 )
 from tablewright.operators.filtering import filter_table, preview, project
-from tablewright.operators.matching import shared_identity
-from tablewright.operators.profile import profile_columns
+from tablewright.operators.matching import linked_records, shared_identity
+from tablewright.operators.profile import conflicting_values, key_candidates, profile_columns, shared_values
 from tablewright.operators.sequence import add_row_number, add_sequence
 from tablewright.sources.csv import read_csv, write_csv
 
@@ -28,6 +28,7 @@ __all__ = [
     "add_sequence",
     "approx_dedupe_summary",
     "approx_distinct",
+    "conflicting_values",
     "dedupe_audit",
     "dedupe_summary",
     "dedupe_with_audit",
@@ -35,12 +36,15 @@ __all__ = [
     "dropped_duplicates",
     "filter_table",
     "join_tables",
+    "key_candidates",
+    "linked_records",
     "missing_by_id",
     "preview",
     "profile_columns",
     "project",
     "read_csv",
     "shared_identity",
+    "shared_values",
     "union_tables",
     "write_csv",
 ]

@@ -1,12 +1,15 @@
-"""Scalar text functions, all built from Spark's own expressions.
+"""Scalar text functions, built from Spark's own expressions.
 
-They stay inside whole-stage code generation: no Python runs per row.
+They stay inside whole-stage code generation: no Python runs per row. Only
+`composed` works on Arrow batches, as Spark has no function for Unicode forms.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A plain decimal number as people type it: optional surrounding spaces, an
 # optional minus, digits, and optionally a dot followed by digits.
@@ -70,3 +73,25 @@ def loose_text(text: Column) -> Column:
     Grouping and joining on it stay inside Spark's JVM.
     """
     return F.collate(F.regexp_replace(F.trim(text), " +", " "), "UNICODE_CI")
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Text in Unicode form NFC, in which an accent and its letter are one character."""
+    return text.str.normalize("NFC")
+
+
+def short_key(value: Column) -> Column:
+    """A stand-in for text in grouping: long text as its SHA-256, so that free
+    text isn't shuffled. Digests are longer than any text kept as it is."""
+    return F.when(F.octet_length(value) > 32, F.sha2(value, 256)).otherwise(value)
+
+
+def trimmed(text: Column) -> Column:
+    """Text without surrounding spaces; NULL if nothing is left."""
+    return F.nullif(F.trim(text), F.lit(""))
+
+
+def without_leading_zeros(text: Column) -> Column:
+    """Trimmed text from its first character that isn't `0`; NULL if nothing is left."""
+    return F.nullif(F.regexp_replace(F.trim(text), r"\A0+", ""), F.lit(""))

@@ -6,7 +6,8 @@ example a loosely compared name and e-mail) and returns the rows of every
 group that holds more than one distinct id, with the group's id count. The
 groups are found by an aggregate (partially on the map side) and the rows by
 a join back on the keys, so no group is ever collected into one row, and no
-pairs are formed.
+pairs are formed. `linked_records` goes further: it follows shared keys through
+any number of records.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col, fresh_name
+from tablewright.operators.components import components
+from tablewright.plans.tables import saved
 
 
 def shared_identity(
@@ -38,3 +41,29 @@ def shared_identity(
         .where(F.col(count_name) > 1)
     )
     return keyed.join(groups, names).select(*[col(c) for c in df.columns], col(count_name))
+
+
+def linked_records(df: DataFrame, record: str, keys: Sequence[str], group: str = "person") -> DataFrame:
+    """Group records that share a key, directly or through other records.
+
+    `record` names a record, by text, and may repeat over rows; a row without it
+    still links the keys it holds. NULL keys link nothing. Returns one row per
+    record: `record`, `group` (the smallest record of its group) and `records`
+    (the size of that group).
+    """
+    # Records sort before keys, so a group with any record is named by its smallest one.
+    nodes = F.array_compact(
+        F.array(F.concat(F.lit("a"), col(record)), *[F.concat(F.lit(f"b{i}:"), col(k)) for i, k in enumerate(keys)])
+    )
+    held = df.select(nodes.alias("nodes")).where(F.size("nodes") > 1)
+    links = held.select(F.col("nodes")[0].alias("a"), F.explode("nodes").alias("b"))
+    found = components(links)
+    records = df.select(col(record).alias("record")).where("record IS NOT NULL").distinct()
+    named = records.join(found, F.concat(F.lit("a"), "record") == F.col("node"), "left").select(
+        "record", F.coalesce(F.substr("component", F.lit(2)), "record").alias("first")
+    )
+    named = saved(named, "linked-records")
+    sizes = named.groupBy(F.col("first").alias("smallest")).agg(F.count(F.lit(1)).alias("records"))
+    return named.join(sizes, F.col("first") == F.col("smallest")).select(
+        F.col("record").alias(record), F.col("first").alias(group), "records"
+    )

@@ -38,6 +38,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
+    """Write `df` to a new folder of the session's shared checkpoint folder and
+    continue from the written rows, so that a lost executor costs no recomputation
+    and later steps read only the columns they need."""
+    return replace_table(df, work_folder(df.sparkSession, job), compression)
+
+
+def replace_table(df: DataFrame, folder: str, compression: str = "snappy") -> DataFrame:
+    """Write `df` as Parquet to `folder`, in place of what it held, and return the written rows."""
+    df.write.mode("overwrite").option("compression", compression).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of `job`, under the session's checkpoint folder.
 
