@@ -16,9 +16,8 @@ from tablewright.llm.decontamination import build_index, search_index
 from tablewright.llm.mixing import mix_documents, shared_targets, sized_documents
 from tablewright.llm.ngram_join import near_duplicate_groups
 from tablewright.llm.sharding import assign_shards
-from tablewright.llm.tables import saved
 from tablewright.llm.toxicity import score_toxicity
-from tablewright.plans.tables import load
+from tablewright.plans.tables import load, saved
 
 TOXIC_FROM = 0.7
 

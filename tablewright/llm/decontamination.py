@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from tablewright.functions.names import col
-from tablewright.llm.tables import saved
 from tablewright.llm.words import WORD_BYTES, text_blocks, word_hashes
-from tablewright.plans.tables import load
+from tablewright.plans.tables import load, saved
 
 #: Words of documents whose positions are held in one row of the index.
 BLOCK_WORDS = 1 << 21

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
-from tablewright.llm.tables import saved
-from tablewright.plans.tables import work_folder
+from tablewright.plans.tables import saved, work_folder
 from tablewright.streaming.jobs import table_stream
 
 #: State on disk; many small stores should not reserve space for logs ahead.

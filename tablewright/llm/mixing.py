@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
-from tablewright.llm.tables import saved
-from tablewright.plans.tables import load
+from tablewright.plans.tables import load, saved
 
 NEWTON_STEPS = 40
 CLOSE = 1e-6

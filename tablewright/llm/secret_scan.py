@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
-from tablewright.llm.tables import saved
 from tablewright.llm.words import runs, text_blocks
-from tablewright.plans.tables import load
+from tablewright.plans.tables import load, saved
 
 #: In the order in which findings at one start are listed.
 KINDS = ("assign", "access", "hex", "owned")

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
 from tablewright.llm.running import running_total
-from tablewright.llm.tables import saved
-from tablewright.plans.tables import load
+from tablewright.plans.tables import load, saved
 
 #: A group of copies is cut into pieces of at most this part of a shard.
 PIECES_PER_SHARD = 8

@@ -9,7 +9,9 @@ relation to the document's length, gives the probability of the label.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -18,8 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
-from tablewright.llm.tables import saved
-from tablewright.plans.tables import load
+from tablewright.plans.tables import load, saved
 
 #: Insults in English, German, French and Spanish.
 TERMS = """
@@ -71,7 +72,13 @@ def find_terms(finder: ahocorasick.Automaton, text: str) -> list[int]:
         if folded[first - 1 : first].isalnum() or folded[last + 1 : last + 2].isalnum():
             continue
         (found if number >= 0 else excepted).append((first, last, number))
-    return [n for first, last, n in found if not any(a <= first and last <= b for a, b, _ in excepted)]
+    if not excepted:
+        return [n for *_, n in found]
+    excepted.sort()
+    starts = [first for first, *_ in excepted]
+    # How far the exceptions reach that have begun by then; a term that ends within it is in one of them.
+    reach = [-1, *accumulate((last for _, last, _ in excepted), max)]
+    return [n for first, last, n in found if last > reach[bisect_right(starts, first)]]
 
 
 def _scan(terms: list[str], exceptions: tuple[str, ...]):

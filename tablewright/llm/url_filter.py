@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
-from tablewright.llm.tables import saved
-from tablewright.plans.tables import load
+from tablewright.plans.tables import load, saved
 
 #: Suffixes of two labels under which domains are registered.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.jp", "co.nz", "com.br", "co.in", "co.za")
