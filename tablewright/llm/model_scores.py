@@ -25,8 +25,6 @@ from tablewright.plans.tables import load
 WORD_CELLS, PAIR_CELLS = 1 << 16, 1 << 19
 #: Words of evidence for which the word model counts in the pair model.
 BACKOFF = 20.0
-#: At most about this many labelled documents teach the target model; their ids are sent to all tasks.
-TARGET_DOCUMENTS = 50_000
 SMOOTHING = 0.5
 
 
@@ -133,14 +131,8 @@ def score_by_models(
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score all `documents` against those labelled as good and not toxic.
-
-    Of the latter about TARGET_DOCUMENTS are used, picked by a hash of the id;
-    the background model learns from all documents.
-    """
+    """Score all `documents` against those labelled as good and not toxic."""
     good = load(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("good")).distinct()
-    share = TARGET_DOCUMENTS / max(TARGET_DOCUMENTS, good.count())
-    good = good.where(F.pmod(F.xxhash64("good"), F.lit(1_000_000)) < share * 1_000_000)
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
-    docs = docs.join(F.broadcast(good), F.col("doc_id") == F.col("good"), "left")
+    docs = docs.join(good, F.col("doc_id") == F.col("good"), "left")
     return score_by_models(docs, F.col("good").isNotNull())
