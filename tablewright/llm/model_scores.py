@@ -1,131 +1,203 @@
 """Score documents by the difference of two language models' losses.
 
 One model learns from target documents, the other from all documents. Both
-count the same hashed vocabulary of words and word pairs over every document of
-their corpus, are brought to the same size, and are smoothed alike, so that
-their losses per word can be compared. A document that the target model finds
-easier than the background model, a negative difference, resembles the target.
+count every word and word pair of their corpus, are brought to the same size,
+and are smoothed alike, so that their losses per word can be compared. A
+document that the target model finds easier than the background model, a
+negative difference, resembles the target.
+
+The vocabulary grows with the corpus, so no task holds all of it. Documents are
+cut into blocks. Each block sends its distinct words and pairs, as 64-bit hashes,
+to the ranges of hashes they fall into; each range adds up its counts over all
+blocks and returns to every block the counts of what that block sent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
 from tablewright.llm.words import NON_SPACE_BYTES, mix, text_blocks, word_hashes
-from tablewright.plans.tables import load
+from tablewright.plans.tables import load, saved
 
-#: Cells of the shared vocabulary, for words and for word pairs.
-WORD_CELLS, PAIR_CELLS = 1 << 16, 1 << 19
+#: Bytes of text in a block; there are about as many ranges of hashes as blocks.
+BLOCK_TEXT = 4 << 20
 #: Words of evidence for which the word model counts in the pair model.
 BACKOFF = 20.0
 SMOOTHING = 0.5
 
 
-def _cells(block, cells: tuple[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per word: its cell, the cell of its pair with the word before, whether there is one, and its text."""
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with all first bytes first, then all second bytes and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _distinct(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.concatenate((np.ones(len(ordered[:1]), dtype=bool), ordered[1:] != ordered[:-1])))
+
+
+def _terms(block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per word: its hash, the hash of its pair with the word before, whether there is one, and its text.
+
+    Hashes of words are even, those of pairs are odd.
+    """
     hashes, splits = word_hashes(block, NON_SPACE_BYTES)
     pairs = np.zeros(len(hashes), dtype=np.uint64)
     pairs[1:] = mix(hashes[:-1] * np.uint64(3) + hashes[1:])
     led = np.ones(len(hashes), dtype=bool)
     led[splits[:-1][np.diff(splits) > 0]] = False
     text = np.repeat(np.arange(len(splits) - 1), np.diff(splits))
-    return (hashes % np.uint64(cells[0])).astype(np.int64), (pairs % np.uint64(cells[1])).astype(np.int64), led, text
+    return hashes & ~np.uint64(1), pairs | np.uint64(1), led, text
+
+
+def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 33
+    for batch in batches:
+        for block in text_blocks(batch.column(1), BLOCK_TEXT):
+            part = batch.slice(block.first, block.last - block.first)
+            numbers = pa.array(np.full(part.num_rows, number))
+            sizes = pa.array(np.diff(block.bounds))
+            yield pa.RecordBatch.from_arrays([*part.columns, numbers, sizes], ["id", "text", "target", "block", "size"])
+            number += 1
+
 
+def _count(ranges: int):
+    """Distinct words and pairs of each block with their counts, one row per range of hashes."""
 
-def _count(cells: tuple[int, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, sum(cells)), dtype=np.int64)
         for batch in batches:
-            chosen = np.array(batch.column(1).to_pylist(), dtype=bool)
-            for block in text_blocks(batch.column(0)):
-                words, pairs, led, text = _cells(block, cells)
-                wanted = chosen[block.first : block.last][text]
-                for row, part in enumerate((wanted, slice(None))):
-                    counts[row, : cells[0]] += np.bincount(words[part], minlength=cells[0])
-                    counts[row, cells[0] :] += np.bincount(pairs[part][led[part]], minlength=cells[1])
-        used = np.flatnonzero(counts[1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), pa.array(counts[0, used]), pa.array(counts[1, used])], ["cell", "target", "background"]
-        )
+            numbers = batch.column(2).to_numpy()
+            edges = [*_distinct(numbers), len(numbers)]
+            for first, last in zip(edges, edges[1:]):
+                chosen = batch.column(1).slice(first, last - first).to_numpy(zero_copy_only=False)
+                for block in text_blocks(batch.column(0).slice(first, last - first), BLOCK_TEXT):
+                    words, pairs, led, text = _terms(block)
+                    wanted = chosen[block.first : block.last][text]
+                    every = np.sort(np.concatenate((words, pairs[led])))
+                    starts = _distinct(every)
+                    terms, background = every[starts], np.diff(starts, append=len(every))
+                    every = np.sort(np.concatenate((words[wanted], pairs[led & wanted])))
+                    starts = _distinct(every)
+                    target = np.zeros(len(terms), dtype=np.int64)
+                    target[np.searchsorted(terms, every[starts])] = np.diff(starts, append=len(every))
+                    places = ((terms >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+                    cuts = _distinct(places)
+                    parts = list(zip(cuts, [*cuts[1:], len(terms)]))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(places[cuts].astype(np.int64)),
+                            pa.array(np.full(len(cuts), numbers[first])),
+                            pa.array([_pack(np.diff(terms[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                            pa.array([_pack(target[a:b]) for a, b in parts], pa.binary()),
+                            pa.array([_pack(background[a:b]) for a, b in parts], pa.binary()),
+                        ],
+                        ["range", "block", "terms", "target", "background"],
+                    )
 
     return run
 
 
-class Model(NamedTuple):
-    """Probabilities of words, and counts of words and pairs brought to the size of the target corpus."""
-
-    word: np.ndarray
-    words: np.ndarray
-    pairs: np.ndarray
-
+def _add_up(table: pa.Table) -> pa.Table:
+    """Counts over all blocks of one range's words and pairs, for each block those that it sent, in order.
 
-def _model(counts: np.ndarray, cells: tuple[int, int], size: float) -> Model:
-    words = counts[: cells[0]] * (size / max(1, counts[: cells[0]].sum()))
-    pairs = counts[cells[0] :] * (size / max(1, counts[: cells[0]].sum()))
-    word = (words + SMOOTHING) / (words.sum() + SMOOTHING * cells[0])
-    return Model(*(x.astype(np.float32) for x in (word, words, pairs)))
+    The first row also has the range's number of distinct words and their counts.
+    """
+    table = table.sort_by("block")
+    sent = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in table["terms"].to_pylist()]
+    terms, place = np.unique(np.concatenate(sent), return_inverse=True)
+    totals = []
+    for name in ("target", "background"):
+        counts = np.concatenate([_unpack(x, np.int64) for x in table[name].to_pylist()])
+        totals.append(np.bincount(place, counts, len(terms)).astype(np.int64))
+    ends = np.cumsum([0, *map(len, sent)])
+    blocks = table["block"].to_numpy()
+    starts = _distinct(blocks)
+    asked = []
+    for first, last in zip(starts, [*starts[1:], len(blocks)]):
+        own = place[ends[first] : ends[last]]
+        asked.append(own if last - first == 1 else np.unique(own))
+    words = terms & np.uint64(1) == 0
+    sums = [int(words.sum()), *(int(t[words].sum()) for t in totals)]
+    return pa.table(
+        {
+            "block": blocks[starts],
+            "range": pa.array(np.full(len(starts), table["range"][0].as_py())),
+            **{n: pa.array([_pack(t[own]) for own in asked], pa.binary()) for n, t in zip(("target", "background"), totals)},
+            **{n: pa.array([s] + [0] * (len(starts) - 1), pa.int64()) for n, s in zip(("words", "target_words", "all_words"), sums)},
+        }
+    )
 
 
-def _losses(model: Model, words: np.ndarray, pairs: np.ndarray, led: np.ndarray) -> np.ndarray:
-    chance = model.word[words]
-    before = np.roll(words, 1)
-    paired = (model.pairs[pairs] + BACKOFF * chance) / (np.maximum(model.words[before], model.pairs[pairs]) + BACKOFF)
+def _losses(counts: np.ndarray, scale: float, size: float, vocabulary: int, words, pairs, led) -> np.ndarray:
+    """Loss of each word, given the places of words and pairs in `counts`, which are brought to `size` words by `scale`."""
+    seen = counts[words] * scale
+    chance = (seen + SMOOTHING) / (size + SMOOTHING * vocabulary)
+    paired = (counts[pairs] * scale + BACKOFF * chance) / (np.roll(seen, 1) + BACKOFF)
     return -np.log(np.where(led, paired, chance))
 
 
-def _score(sent, cells: tuple[int, int]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            count = np.zeros(batch.num_rows, dtype=np.int64)
-            losses = np.zeros((2, batch.num_rows))
-            for block in text_blocks(batch.column(1)):
-                words, pairs, led, text = _cells(block, cells)
-                rows = slice(block.first, block.last)
-                count[rows] = np.bincount(text, minlength=block.last - block.first)
-                for i, model in enumerate(sent.value):
-                    losses[i, rows] = np.bincount(text, _losses(model, words, pairs, led), minlength=block.last - block.first)
-            target, background = losses / np.maximum(count, 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(count), pa.array(target), pa.array(background), pa.array(target - background)],
-                ["id", "n_words", "target_loss", "background_loss", "score"],
-            )
+def _score(vocabulary: int, target_words: int, all_words: int):
+    def run(texts: pa.Table, counted: pa.Table) -> pa.Table:
+        counted = counted.sort_by("range")
+        column = texts["text"].combine_chunks()
+        column = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
+        count = np.zeros(len(column), dtype=np.int64)
+        losses = np.zeros((2, len(column)))
+        (block,) = text_blocks(column, 1 << 62)
+        words, pairs, led, text = _terms(block)
+        if len(words):
+            pairs[~led] = words[~led]
+            _, place = np.unique(np.concatenate((words, pairs)), return_inverse=True)
+            count = np.bincount(text, minlength=len(column))
+            for i, (name, size) in enumerate((("target", target_words), ("background", all_words))):
+                counts = np.concatenate([_unpack(x, np.int64) for x in counted[name].to_pylist()])
+                lost = _losses(counts, target_words / max(1, size), target_words, vocabulary, *np.split(place, 2), led)
+                losses[i] = np.bincount(text, lost, len(column))
+        target, background = losses / np.maximum(count, 1)
+        return pa.table(
+            {"id": texts["id"], "n_words": count, "target_loss": target, "background_loss": background, "score": target - background}
+        )
 
     return run
 
 
-def score_by_models(
-    docs: DataFrame,
-    is_target: str | Column,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    cells: tuple[int, int] = (WORD_CELLS, PAIR_CELLS),
-) -> DataFrame:
+def score_by_models(docs: DataFrame, is_target: str | Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cross-entropy difference of every document.
 
     Rows where `is_target` is true teach the target model, all rows the
     background model; null counts as false. Returns the id column, `n_words`,
     the losses per word `target_loss` and `background_loss` in nats, and
     `score`, their difference. Texts without words, also missing ones, have
-    losses of 0. Each task sends at most one count per cell of the vocabulary.
+    losses of 0.
     """
-    spark = docs.sparkSession
     chosen = F.coalesce(F.expr(is_target) if isinstance(is_target, str) else is_target, F.lit(False))
-    counted = docs.select(col(text_col), chosen).mapInArrow(_count(cells), "cell int, target long, background long")
-    counted = counted.groupBy("cell").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toPandas()
-    counts = np.zeros((2, sum(cells)))
-    counts[:, counted["cell"].to_numpy(int)] = counted[["target", "background"]].to_numpy(float).T
-    size = counts[0, : cells[0]].sum()
-    models = spark.sparkContext.broadcast([_model(c, cells, size) for c in counts])
-    kind = docs.select(id_col).schema[0].dataType.simpleString()
-    scored = docs.select(col(id_col), col(text_col)).mapInArrow(
-        _score(models, cells), f"id {kind}, n_words long, target_loss double, background_loss double, score double"
+    kind = docs.select(col(id_col)).schema[0].dataType.simpleString()
+    rows = docs.select(col(id_col).alias("id"), col(text_col).alias("text"), chosen.alias("target"))
+    rows = rows.mapInArrow(_number_blocks, f"id {kind}, text string, target boolean, block long, size long")
+    rows = saved(rows, "score-texts", "zstd")
+    ranges = (rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_TEXT + 1
+    sent = rows.select("text", "target", "block").mapInArrow(
+        _count(ranges), "range long, block long, terms binary, target binary, background binary"
+    )
+    counted = sent.groupBy("range").applyInArrow(
+        _add_up, "block long, range long, target binary, background binary, words long, target_words long, all_words long"
+    )
+    counted = saved(counted, "score-counts", "zstd")
+    sums = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "target_words", "all_words")]).first()
+    texts = rows.select("id", "text", "block").groupBy("block")
+    scored = texts.cogroup(counted.select("block", "range", "target", "background").groupBy("block")).applyInArrow(
+        _score(*sums), f"id {kind}, n_words long, target_loss double, background_loss double, score double"
     )
     return scored.withColumnRenamed("id", id_col)
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm.model_scores import quality_scores
+from tablewright.llm.model_scores import quality_scores, score_by_models
 
 
 def test_every_good_document_teaches_the_target_model(spark, scratch):
@@ -14,3 +17,26 @@ def test_every_good_document_teaches_the_target_model(spark, scratch):
     ids.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).write.parquet(f"{scratch}/labels.parquet")
     least, most = quality_scores(spark, scratch).agg(F.min("score"), F.max("score")).first()
     assert (least, most) == pytest.approx((0, 0), abs=1e-9)
+
+
+def test_losses_come_from_exact_counts_of_a_large_vocabulary(spark):
+    texts = [" ".join(f"w{(i * 100 + j) * 7919 % 150_000}" for j in range(100)) + " the end" * (i % 5) for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    split = [t.split() for t in texts]
+    models = []
+    for corpus in (split[:900], split):
+        models.append((Counter(w for t in corpus for w in t), Counter(p for t in corpus for p in zip(t, t[1:]))))
+    size, vocabulary = models[0][0].total(), len(models[1][0])
+
+    def loss(words, model):
+        scale = size / model[0].total()
+        chance = [(model[0][w] * scale + 0.5) / (size + 0.5 * vocabulary) for w in words]
+        pairs = zip(words, words[1:], chance[1:])
+        paired = [(model[1][a, b] * scale + 20 * c) / (model[0][a] * scale + 20) for a, b, c in pairs]
+        return -sum(map(math.log, [chance[0], *paired])) / len(words)
+
+    rows = score_by_models(docs, "doc_id < 900").collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        wanted = [loss(split[row.doc_id], m) for m in models]
+        assert (row.n_words, row.target_loss, row.background_loss) == pytest.approx((len(split[row.doc_id]), *wanted))
