@@ -50,7 +50,10 @@ class UploadRead:
         good = spark.read.parquet(self.good_path).select(
             "upload_id", "line_no", F.lit("ok").alias("status"), *fields
         )
-        bad = spark.read.parquet(self.quarantine_path).select(
+        bad = spark.read.parquet(self.quarantine_path)
+        if "text_line_no" in bad.columns:
+            bad = bad.where(F.col("text_line_no") == F.col("line_no"))
+        bad = bad.select(
             "upload_id", "line_no", F.lit("bad").alias("status"),
             *[F.lit(None).cast(types[f]).alias(f) for f in fields],
         )
@@ -68,12 +71,14 @@ def typed_upload_job(
     """Write good rows, quarantined lines and skipped files, each replacing its folder.
 
     The parsed lines are persisted for the job so that the good and bad rows
-    come from one parse.
+    come from one parse. Where bad records can span lines, the quarantine has
+    every line of them, numbered by `text_line_no`.
     """
+    bad_columns = [*QUARANTINE_COLUMNS, *(c for c in parsed.columns if c == "text_line_no")]
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed.where(F.col("status") == "ok").select(*good_columns).write.mode("overwrite").parquet(good_path)
-        parsed.where(F.col("status") == "bad").select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
+        parsed.where(F.col("status") == "bad").select(*bad_columns).write.mode("overwrite").parquet(
             quarantine_path
         )
         skipped.write.mode("overwrite").parquet(skipped_path)
@@ -285,10 +290,11 @@ def upload_quality(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     according to the file's kind; a file skipped for its header has 0 of
     both. Per-file counts come from aggregates, partially on the map side.
     """
+    contacts = parse_contact_records(uploads, lines).where(F.col("text_line_no") == F.col("line_no"))
     judged = (
         parse_visit_lines(uploads, lines)
         .select("upload_id", "status")
-        .unionByName(parse_contact_records(uploads, lines).select("upload_id", "status"))
+        .unionByName(contacts.select("upload_id", "status"))
         .groupBy("upload_id")
         .agg(
             F.count(F.when(F.col("status") == "ok", F.lit(1))).alias("ok_records"),

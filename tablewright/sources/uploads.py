@@ -198,10 +198,11 @@ def contact_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     A record starts at a line and, while it holds an odd number of double
     quotes, continues with the next line after a line feed; each line first
     loses one trailing carriage return. Returns upload_id, line_no (of the
-    record's first line), n_fields and text; empty records are skipped. Fields
-    are counted line by line, and only records with as many as the header are
-    put together: where a stray quote swallows the lines after it, text is the
-    record's first line.
+    record's first line), text_line_no, n_fields and text; empty records are
+    skipped. Fields are counted line by line, and only records with as many as
+    the header are put together. Others have one row for each of their lines,
+    numbered by text_line_no, so that a stray quote that swallows the lines
+    after it makes no value larger than a line.
     """
     data = _readable_lines(uploads, lines, "contacts").select(
         "upload_id", "line_no", strip_one_cr(F.col("line")).alias("text")
@@ -211,28 +212,24 @@ def contact_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     begun = F.when(F.col("__open"), F.concat(F.lit('"'), F.col("text"))).otherwise(F.col("text"))
     data = data.withColumn("__commas", F.size(split_outside_quotes(begun)) - 1)
     sizes = data.groupBy("upload_id", "__record").agg(
-        F.min(F.struct("line_no", "text")).alias("first"), (F.sum("__commas") + 1).alias("n_fields"), F.count("*").alias("n_lines")
+        F.min("line_no").alias("__first"), (F.sum("__commas") + 1).alias("n_fields"), F.count("*").alias("__lines")
     )
-    whole = (F.col("n_fields") == len(CONTACT_HEADER)) & (F.col("n_lines") > 1)
-    parts = data.join(sizes.where(whole).select("upload_id", "__record"), ["upload_id", "__record"], "left_semi")
-    joined = parts.groupBy("upload_id", "__record").agg(
+    parts = data.join(sizes, ["upload_id", "__record"]).where((F.col("text") != "") | (F.col("__lines") > 1))
+    whole = F.col("n_fields") == len(CONTACT_HEADER)
+    text_line = F.when(whole, F.col("__first")).otherwise(F.col("line_no")).alias("text_line_no")
+    return parts.groupBy("upload_id", F.col("__first").alias("first_line_no"), text_line, "n_fields").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda p: p["text"]), "\n"
-        ).alias("joined")
-    )
-    return (
-        sizes.join(joined, ["upload_id", "__record"], "left")
-        .select("upload_id", "first.line_no", "n_fields", "n_lines", F.coalesce("joined", "first.text").alias("text"))
-        .where((F.col("text") != "") | (F.col("n_lines") > 1))
-        .drop("n_lines")
-    )
+        ).alias("text")
+    ).withColumnRenamed("first_line_no", "line_no")
 
 
 def parse_contact_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Split contact records into the nine header fields, as text.
 
-    Returns upload_id, line_no, status, the nine fields and the raw record, of
-    a bad one its first line.
+    Returns upload_id, line_no, status, the nine fields, text_line_no and the
+    raw text. A good record is one row; a bad one has a row for each of its
+    lines, with the record's line_no, the line's text_line_no and its text.
     A record is split at commas outside quotes; a quoted field loses its
     outer quotes and each doubled quote inside becomes one. It is 'ok' with
     exactly nine fields. Empty text is NULL, nothing is trimmed, and a bad
@@ -240,13 +237,16 @@ def parse_contact_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """
     records = contact_records(uploads, lines)
     fields = F.transform(split_outside_quotes(F.col("text")), lambda f: unquote(f, doubled_quotes=True))
-    parsed = records.select("upload_id", "line_no", "n_fields", F.col("text").alias("raw"), fields.alias("f"))
+    parsed = records.select(
+        "upload_id", "line_no", "text_line_no", "n_fields", F.col("text").alias("raw"), fields.alias("f")
+    )
     good = F.col("n_fields") == len(CONTACT_HEADER)
     return parsed.select(
         "upload_id",
         "line_no",
         F.when(good, F.lit("ok")).otherwise(F.lit("bad")).alias("status"),
         *[F.when(good, _empty_as_null(F.get(F.col("f"), i))).alias(n) for i, n in enumerate(CONTACT_HEADER)],
+        "text_line_no",
         "raw",
     )
 

@@ -19,7 +19,7 @@ from helpers import duck
 from tablewright.plans import uploads as plans
 from tablewright.sources import keyed_table
 from tablewright.sources.keyed_table import merge_by_key, read_keyed
-from tablewright.sources.uploads import CONTACT_HEADER, VISIT_HEADER, parse_with_default_reader
+from tablewright.sources.uploads import CONTACT_HEADER, VISIT_HEADER, parse_contact_records, parse_with_default_reader
 
 
 def strip_cr(s):
@@ -154,6 +154,20 @@ def test_contact_records(spark, request, which):
     assert got == expected_contacts(tables)
 
 
+def test_quarantine_keeps_every_line_of_a_bad_record(spark, scratch):
+    # Made up for the test: the quote in line 3 is never closed.
+    text = [",".join(CONTACT_HEADER), "1,a,b,2,c,d,e,f,g", '2,"a,b', "3,a,b,2,c,d,e,f,g", "", "4,a"]
+    lines = spark.createDataFrame([(1, n, t) for n, t in enumerate(text, 1)], "upload_id long, line_no long, line string")
+    uploads = spark.createDataFrame([(1, "contacts")], "upload_id long, kind string")
+    parsed = parse_contact_records(uploads, lines)
+    paths = [f"{scratch}/{name}" for name in ("good", "bad", "skipped")]
+    written = plans.typed_upload_job(parsed, uploads.limit(0), *paths, ["upload_id", "line_no", *CONTACT_HEADER])
+    bad = spark.read.parquet(written.quarantine_path).select("line_no", "text_line_no", "raw").collect()
+    assert sorted(map(tuple, bad)) == [(3, n, text[n - 1]) for n in (3, 4, 5, 6)]
+    judged = written.judged(spark, CONTACT_HEADER, dict.fromkeys(CONTACT_HEADER, "string"))
+    assert sorted((r.line_no, r.status) for r in judged.collect()) == [(2, "ok"), (3, "bad")]
+
+
 def test_clean_table_is_distinct_ok_rows(spark, odd_tables):
     want = {r[3:] for r in expected_visits(odd_tables) if r[2] == "ok"}
     got = [_norm(r) for r in plans.upload_visits_clean_table(spark, odd_tables).collect()]
