@@ -10,8 +10,9 @@ source solves a convex dual problem of one unknown. Newton steps for all sources
 run together, each step one aggregate over the counts of documents by source
 and size, with bisection where a step would leave the bracket.
 
-Rates become whole copies by a draw that depends on the document alone. What a
-source then misses or has too much is made up with its largest documents that fit.
+Rates become whole copies by a draw that depends on the document alone. What a source
+then misses or has too much is made up by one copy more or less of as many of
+its documents as that takes.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
+from tablewright.llm.running import running_total
 from tablewright.plans.tables import load, saved
 
 NEWTON_STEPS = 40
 CLOSE = 1e-6
-REPAIRS = 24
 NEAR_TARGET = 5e-4
 
 
@@ -149,24 +150,14 @@ def mix_documents(sized: DataFrame, targets: DataFrame, most: int = 3) -> DataFr
     sums = drawn.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("short"))
     short = saved(sums.withColumnRenamed("source", "s"), "mix-short")
     changes = None
-    for _ in range(REPAIRS):
+    while True:
         rows = drawn if changes is None else _changed(drawn, changes)
-        wanted = F.abs("short") > F.col("target") * NEAR_TARGET
-        fits = (F.col("size") > 0) & (F.col("size") <= F.abs("short") * 1.5)
-        room = F.when(F.col("short") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
-        best = F.max(F.struct("size", "draw", "row")).alias("best")
-        picks = (
-            rows.join(short, F.col("source").eqNullSafe(F.col("s")))
-            .where(wanted & fits & room)
-            .groupBy("s", "short")
-            .agg(best)
-            .select("s", F.col("best.row").alias("changed"), F.signum("short").cast("long").alias("change"), "best.size")
-        )
-        picks = saved(picks, "mix-repairs")
+        picks = _closing_changes(rows, short, most)
         if picks.isEmpty():
             break
-        changes = picks.select("changed", "change") if changes is None else changes.unionByName(picks.select("changed", "change"))
-        made = picks.select(F.col("s").alias("p"), (F.col("change") * F.col("size")).alias("made"))
+        changed = picks.select("changed", "change")
+        changes = changed if changes is None else changes.unionByName(changed)
+        made = picks.groupBy(F.col("s").alias("p")).agg(F.sum(F.col("change") * F.col("size")).alias("made"))
         short = saved(
             short.join(made, F.col("s").eqNullSafe(F.col("p")), "left").select(
                 "s", (F.col("short") - F.coalesce("made", F.lit(0))).alias("short")
@@ -176,6 +167,43 @@ def mix_documents(sized: DataFrame, targets: DataFrame, most: int = 3) -> DataFr
     return drawn if changes is None else _changed(drawn, changes)
 
 
+def _closing_changes(rows: DataFrame, short: DataFrame, most: int) -> DataFrame:
+    """Documents that get one copy more or less so that each source comes closer to its target.
+
+    Documents are taken in an order given by a hash until the gap is closed.
+    Those that are small beside the target come first; larger ones take part
+    only where all smaller ones together don't close the gap. Every call that
+    returns rows makes their sources' gaps smaller.
+    """
+    gap, near = F.abs("short"), F.col("target") * NEAR_TARGET
+    room = F.when(F.col("short") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
+    fitting = saved(
+        rows.join(F.broadcast(short), F.col("source").eqNullSafe(F.col("s")))
+        .where((gap > near) & (F.col("size") > 0) & (F.col("size") <= gap * 1.5) & room)
+        .select(
+            "s",
+            F.xxhash64("s").alias("source_key"),
+            F.col("row").alias("changed"),
+            F.signum("short").cast("long").alias("change"),
+            "size",
+            gap.alias("gap"),
+            F.greatest(F.lit(0), F.ceil(F.log2(F.col("size") / F.greatest(near, F.lit(1.0))))).cast("int").alias("magnitude"),
+            F.xxhash64("draw").alias("place"),
+        ),
+        "mix-fitting",
+    )
+    smaller = Window.partitionBy("key").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    levels = fitting.groupBy(F.col("source_key").alias("key"), F.col("magnitude").alias("level"), F.col("gap").alias("open")).agg(
+        F.sum("size").alias("held")
+    )
+    needed = levels.withColumn("held", F.coalesce(F.sum("held").over(smaller), F.lit(0))).where(F.col("held") < F.col("open"))
+    same = (F.col("source_key") == F.col("key")) & (F.col("magnitude") == F.col("level"))
+    taking = saved(fitting.join(F.broadcast(needed.select("key", "level")), same, "left_semi"), "mix-taking")
+    queued = running_total(taking, "size", "place", "changed", ["source_key"])
+    closer = F.col("size") < (F.col("gap") - F.col("before")) * 2
+    return saved(queued.where(closer).select("s", "changed", "change", "size"), "mix-repairs")
+
+
 def _changed(drawn: DataFrame, changes: DataFrame) -> DataFrame:
     total = changes.groupBy("changed").agg(F.sum("change").alias("change"))
     rows = drawn.join(total, F.col("row") == F.col("changed"), "left")
