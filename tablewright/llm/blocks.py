@@ -18,14 +18,14 @@ from tablewright.llm.words import text_blocks
 BLOCK_TEXT = 32 << 20
 
 
-def numbered_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut batches of ids and texts into blocks, numbered without repeats over all tasks.
+def numbered_blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_TEXT) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut batches of ids and texts into blocks of about `limit` bytes, numbered without repeats over all tasks.
 
     A task that runs again over the same rows gives the same numbers.
     """
     number = TaskContext.get().partitionId() << 33
     for batch in batches:
-        for block in text_blocks(batch.column(1), BLOCK_TEXT):
+        for block in text_blocks(batch.column(1), limit):
             yield number, batch.slice(block.first, block.last - block.first)
             number += 1
 
@@ -38,8 +38,21 @@ def number_values(values: Iterable[str], known: dict[str, int]) -> list[int]:
 def ragged_take(sizes: np.ndarray, picks: np.ndarray) -> np.ndarray:
     """Where the values of the picked groups stand, if groups of `sizes` values lie one after another."""
     taken = sizes[picks]
-    starts = (np.cumsum(sizes) - sizes)[picks]
-    return np.repeat(starts - (np.cumsum(taken) - taken), taken) + np.arange(taken.sum())
+    total = int(taken.sum())
+    kind = np.int32 if max(total, int(sizes.sum())) < 1 << 31 else np.int64
+    starts = (np.cumsum(sizes) - sizes)[picks] - (np.cumsum(taken) - taken)
+    places = np.repeat(starts.astype(kind), taken)
+    places += np.arange(total, dtype=kind)
+    return places
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all first bytes first, then all second bytes and so on, which compresses well."""
+    return np.ascontiguousarray(numbers, dtype=np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(4, -1).T).view(np.int32).ravel()
 
 
 def one_list(values) -> pa.ListArray:

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
-from tablewright.llm.blocks import number_values, numbered_blocks, one_list, ragged_take
+from tablewright.llm.blocks import number_values, numbered_blocks, one_list, pack, ragged_take, unpack
 from tablewright.plans.tables import load
 
 #: How texts are split into words before their bytes are merged.
@@ -141,21 +141,22 @@ def _number_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         sizes = np.array([len(p) for p in of_part], dtype=np.int64)
         numbers = np.array([n for p in of_part for n in p], dtype=np.int32)
         counts = pa.array([int(sizes[c].sum()) for c in chosen], pa.int32())
-        places = pa.array(numbers[ragged_take(sizes, np.concatenate(chosen))])
-        lists = [one_list(x) for x in (rows.column(0), counts, places)]
-        yield pa.RecordBatch.from_arrays([pa.array([number]), *lists], ["block", "ids", "counts", "places"])
+        places = pa.array([pack(numbers[ragged_take(sizes, np.concatenate(chosen))])], pa.binary())
+        columns = [pa.array([number]), one_list(rows.column(0)), one_list(counts), places]
+        yield pa.RecordBatch.from_arrays(columns, ["block", "ids", "counts", "places"])
 
 
 def _join_tokens(top: int):
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
-        ids, counts, places = (texts.column(c).combine_chunks().flatten() for c in ("ids", "counts", "places"))
+        # Both are one block's: a single row of texts, and the tokens of its words.
+        ids, counts, places = (texts.column(c).combine_chunks() for c in ("ids", "counts", "places"))
         merged = words.sort_by("number")["tokens"].to_pylist()
         sizes = np.array([len(t) for t in merged], dtype=np.int64)
-        places = places.to_numpy()
+        places = unpack(places[0].as_py())
         tokens = token_ids("".join(merged), top)[ragged_take(sizes, places)]
         # A text's tokens end where those of its last word do.
-        ends = np.concatenate(([0], np.cumsum(sizes[places])))[np.concatenate(([0], np.cumsum(counts.to_numpy())))]
-        return pa.table({"id": ids, "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens))})
+        ends = np.concatenate(([0], np.cumsum(sizes[places])))[np.concatenate(([0], np.cumsum(counts.flatten().to_numpy())))]
+        return pa.table({"id": ids.flatten(), "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens))})
 
     return run
 
@@ -175,7 +176,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     holders = words.groupBy("word").agg(F.collect_list(F.struct("block", "number")).alias("holders"))
     merged = holders.select("holders", merge_pairs(F.col("word"), ranks).alias("tokens"))
     merged = merged.select(F.explode("holders").alias("h"), "tokens").select("h.block", "h.number", "tokens")
-    texts = rows.mapInArrow(_number_texts, f"block long, ids array<{kind}>, counts array<int>, places array<int>")
+    texts = rows.mapInArrow(_number_texts, f"block long, ids array<{kind}>, counts array<int>, places binary")
     joined = texts.groupBy("block").cogroup(merged.groupBy("block")).applyInArrow(
         _join_tokens(_highest(ranks)), f"id {kind}, tokens array<int>"
     )
