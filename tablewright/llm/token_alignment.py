@@ -28,6 +28,9 @@ from tablewright.plans.tables import load, saved
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
+#: Bytes of text that are aligned together, and distinct parts that are encoded at once.
+BLOCK_TEXT = 8 << 20
+PARTS_AT_ONCE = 1 << 14
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -94,7 +97,10 @@ class _Aligner:
 
     def align(self, parts: list[str]):
         """Per part whether both tokenizers give its bytes, its counts and its groups as text; then links."""
-        a = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
+        a: list[list[int]] = []
+        for first in range(0, len(parts), PARTS_AT_ONCE):
+            some = self.a.encode_batch_fast(parts[first : first + PARTS_AT_ONCE], add_special_tokens=False)
+            a += [encoded.ids for encoded in some]
         b = self.b.encode([p[1:] for p in parts], num_threads=1)
         right = []
         for i, part in enumerate(parts):
@@ -128,7 +134,7 @@ class _Aligner:
 def _align_blocks(byte_level: str, model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _Aligner(byte_level, model)
-        for number, rows in numbered_blocks(batches):
+        for number, rows in numbered_blocks(batches, BLOCK_TEXT):
             known: dict[str, int] = {}
             texts = rows.column(1).to_pylist()
             chosen = [np.array(number_values(aligner.split(" " + t), known) if t else [], np.int64) for t in texts]
