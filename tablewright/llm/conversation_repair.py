@@ -139,9 +139,9 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, str
 def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, kinds in _segments(batches):
         ways = [ways_from(kinds, q) for q in STATES]
-        columns = {c: table.column(c).slice(0, 1).to_pylist() for c in ("conversation", "part", "segment")}
-        columns |= {"costs": [[c for c, _ in ways]], "orders": [[o for _, o in ways]]}
-        yield pa.RecordBatch.from_pydict(columns)
+        known = [table.column(c).slice(0, 1).combine_chunks() for c in ("conversation", "part", "segment")]
+        sums = [pa.array([[w[i] for w in ways]], pa.list_(pa.list_(pa.int64()))) for i in (0, 1)]
+        yield pa.RecordBatch.from_arrays([*known, *sums], ["conversation", "part", "segment", "costs", "orders"])
 
 
 def _repair(states: dict[int, tuple[int, int | None]]):
