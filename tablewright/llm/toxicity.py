@@ -1,14 +1,16 @@
-"""Toxicity of documents by a weighted lexicon.
+"""Toxicity of documents by a weighted lexicon learnt from labelled ones.
 
 Texts are lower-cased, look-alike letters of other scripts and digits that
-stand for letters are folded, and one Aho-Corasick automaton finds all terms in
-one pass. Terms count as whole words, and not inside an exception phrase. Each
-term weighs as much as labelled documents say; the sum, in itself and in
-relation to the document's length, gives the probability of the label.
+stand for letters are folded. Terms are beginnings of words that labelled toxic
+documents hold far more often than others, in whatever language. One Aho-Corasick
+automaton finds all terms in one pass; those inside an exception phrase don't
+count. Each term weighs as much as the labelled documents say; the sum, in itself
+and in relation to the document's length, gives the probability of the label.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
@@ -22,16 +24,6 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import col
 from tablewright.plans.tables import load, saved
 
-#: Insults in English, German, French and Spanish.
-TERMS = """
-    idiot idiots idiotic moron morons moronic imbecile stupid dumb dumbass dimwit halfwit retard retarded loser losers
-    pathetic worthless useless disgusting revolting vile scum scumbag trash garbage filth filthy pig clown clowns fool
-    fools liar liars coward cowards creep creeps freak freaks jerk jerks bastard bastards bitch bitches asshole assholes
-    crap shit shitty bullshit fuck fucking fucker damn whore slut vermin parasite subhuman degenerate
-    arschloch blödmann depp dummkopf hurensohn scheiße scheisse schwachkopf trottel vollidiot wichser widerlich wertlos
-    abschaum connard connasse crétin débile enculé imbécile merde ordure salaud salope abruti pathétique
-    idiota imbécil estúpido estúpida gilipollas cabrón mierda basura escoria patético asqueroso inútil pendejo puta
-""".split()
 #: Phrases in which a term is no insult.
 EXCEPTIONS = (
     "idiot proof, idiot-proof, class clown, clown fish, guinea pig, pig iron, trash can, trash bin, garbage collection, "
@@ -42,8 +34,15 @@ EXCEPTIONS = (
 LOOK_ALIKES = dict(zip("асеорхуіјѕԁһԛԝкмтвнαεικνορτυχ", "aceopxyijsdhqwkmtbhaeiknoptux", strict=True))
 SUBSTITUTES = dict(zip("0134578@", "oieastba", strict=True))
 
-#: At most about this many labelled documents are used to set the weights.
+#: At most about this many labelled documents are used to set the weights, and to choose terms.
 FITTED_DOCUMENTS = 50_000
+TERM_DOCUMENTS = 10_000
+#: Letters of a term, the toxic documents that must hold it, and how much likelier they hold it than others.
+TERM_LETTERS = range(4, 11)
+TOXIC_HOLDERS = 4
+LEAST_ODDS = 2.5
+MOST_TERMS = 5_000
+_WORD = re.compile(r"[^\W_]+")
 FOLD = str.maketrans(LOOK_ALIKES | SUBSTITUTES)
 
 
@@ -64,12 +63,14 @@ def term_finder(terms: list[str], exceptions: tuple[str, ...]) -> ahocorasick.Au
 
 
 def find_terms(finder: ahocorasick.Automaton, text: str) -> list[int]:
-    """The number of each term occurrence in `text`, outside exception phrases."""
+    """The number of each term that begins a word of `text`, outside exception phrases."""
+    if not len(finder):
+        return []
     folded = fold(text)
     found, excepted = [], []
     for last, (number, length) in finder.iter(folded):
         first = last - length + 1
-        if folded[first - 1 : first].isalnum() or folded[last + 1 : last + 2].isalnum():
+        if folded[first - 1 : first].isalnum() or number < 0 and folded[last + 1 : last + 2].isalnum():
             continue
         (found if number >= 0 else excepted).append((first, last, number))
     if not excepted:
@@ -98,6 +99,37 @@ def _scan(terms: list[str], exceptions: tuple[str, ...]):
     return run
 
 
+def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct beginnings of each text's words, with the text's label."""
+    for batch in batches:
+        for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            words = set(_WORD.findall(fold(text)))
+            found = {w[:n] for w in words for n in TERM_LETTERS if n <= len(w)}
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([label] * len(found), pa.int32())], ["term", "label"])
+
+
+def learn_terms(texts: DataFrame, known: DataFrame) -> list[str]:
+    """Beginnings of words that mark toxic documents, likeliest first.
+
+    `texts` has `id` and `text`, `known` has `label_id` and `label`, at most about
+    TERM_DOCUMENTS rows. Copies of a text count once. A beginning is left out if
+    a shorter one marks toxic documents at least as well.
+    """
+    same = F.col("id") == F.col("label_id")
+    sample = texts.join(F.broadcast(known), same).where("text <> ''").groupBy("text").agg(F.max("label").alias("label"))
+    sample = saved(sample, "toxic-sample")
+    toxic, documents = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
+    held = sample.mapInArrow(_beginnings, "term string, label int").groupBy("term").agg(
+        F.sum("label").alias("toxic"), F.count("*").alias("all")
+    )
+    share = (F.col("toxic") + 0.5) / (toxic + 1)
+    odds = F.log(share) - F.log((F.col("all") - F.col("toxic") + 0.5) / (documents - toxic + 1))
+    found = held.where(F.col("toxic") >= TOXIC_HOLDERS).withColumn("odds", odds).where(F.col("odds") >= LEAST_ODDS)
+    best = found.orderBy(F.desc("odds"), F.length("term"), "term").limit(MOST_TERMS).collect()
+    odds_of = {r["term"]: r["odds"] for r in best}
+    return [t for t, value in odds_of.items() if not any(odds_of.get(t[:n], -1) >= value for n in range(1, len(t)))]
+
+
 def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression with a small ridge penalty, by Newton steps."""
     x = np.column_stack((np.ones(len(features)), features))
@@ -115,7 +147,7 @@ def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    terms: list[str] = TERMS,
+    terms: list[str] | None = None,
     exceptions: tuple[str, ...] = tuple(EXCEPTIONS),
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -125,21 +157,24 @@ def score_toxicity(
 
     `labels` has the id column and `label_col` (0 or 1) for the documents to
     learn from; of repeated ids the highest label counts, and at most about
-    FITTED_DOCUMENTS are used, picked by a hash of the id. Missing and empty
+    FITTED_DOCUMENTS are used, picked by a hash of the id. `terms`, beginnings of
+    words, are learnt from them as well unless given. Missing and empty
     texts have no terms and get the score of such documents. Without labels of
     both kinds each term weighs 1. Returns the id column, `score` and `n_terms`,
     one row per row of `docs`; other columns play no part.
     """
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     texts = docs.select(col(id_col).alias("id"), col(text_col).alias("text"))
-    scanned = saved(texts.mapInArrow(_scan(list(terms), tuple(exceptions)), f"id {kind}, terms array<int>, words long"), "toxic-terms")
-
     known = labels.where(col(label_col).isNotNull()).groupBy(col(id_col).alias("label_id")).agg(
         F.max(col(label_col)).cast("int").alias("label")
     )
     known = saved(known, "toxic-labels")
-    share = FITTED_DOCUMENTS / max(FITTED_DOCUMENTS, known.count())
-    known = known.where(F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) < share * 1_000_000)
+    labelled = max(1, known.count())
+    draw = F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) / 1_000_000
+    if terms is None:
+        terms = learn_terms(texts, known.where(draw < TERM_DOCUMENTS / labelled))
+    known = known.where(draw < FITTED_DOCUMENTS / labelled)
+    scanned = saved(texts.mapInArrow(_scan(list(terms), tuple(exceptions)), f"id {kind}, terms array<int>, words long"), "toxic-terms")
     learnt = saved(scanned.join(known, F.col("id") == F.col("label_id")).select("terms", "words", "label"), "toxic-learnt")
     totals = learnt.agg(F.count("*"), F.sum("label")).first()
     positive, negative = totals[1] or 0, totals[0] - (totals[1] or 0)
