@@ -10,10 +10,10 @@ from __future__ import annotations
 import warnings
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import as_names, col, expand_star, to_column
+from tablewright.functions.names import as_names, col, expand_star, fresh_name, require_groupable, to_column
 
 
 def project(
@@ -97,3 +97,34 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
     if n < 0:
         raise ValueError("a preview size cannot be negative")
     return df.limit(n)
+
+
+def preview_per_group(df: DataFrame, group: str | Sequence[str], n: int = 20) -> DataFrame:
+    """`n` rows of every group, or all of a smaller one, each row with the same chance.
+
+    The choice follows from the rows' values alone, so it is the same on every run
+    however the table is stored. NULL forms a group like any value.
+
+    Each row draws a number and the smallest draws stay. Equal rows cannot be told
+    apart, so their number is counted and the smallest of that many draws are made
+    directly. Tasks drop what is beyond the first `n` before rows are shuffled by group.
+    """
+    if n < 1:
+        raise ValueError("a preview per group needs at least one row")
+    groups = as_names(group)
+    require_groupable(df, df.columns)
+    count, draw, place = (fresh_name(df, name) for name in ("count", "draw", "place"))
+    values = [c for name in df.columns for c in (col(name).isNull(), col(name))]
+
+    def next_draw(drawn: Column, number: Column) -> Column:
+        # Given the smallest draws so far, the next smallest of those left follows from one uniform number.
+        uniform = F.shiftrightunsigned(F.xxhash64(number, *values), 11) / F.lit(float(1 << 53))
+        before = F.coalesce(F.try_element_at(drawn, F.lit(-1)), F.lit(0.0))
+        rest = (1 - before) * F.pow(1 - uniform, 1 / (col(count) - number + 1))
+        return F.concat(drawn, F.array(1 - rest))
+
+    copies = df.groupBy(*map(col, df.columns)).agg(F.count(F.lit(1)).alias(count))
+    numbers = F.sequence(F.lit(1).cast("long"), F.least(col(count), F.lit(n)))
+    drawn = copies.select(*map(col, df.columns), F.explode(F.aggregate(numbers, F.array().cast("array<double>"), next_draw)).alias(draw))
+    first = Window.partitionBy(*map(col, groups)).orderBy(col(draw), F.xxhash64(*values))
+    return drawn.withColumn(place, F.row_number().over(first)).where(col(place) <= n).select(*map(col, df.columns))

@@ -67,3 +67,26 @@ def linked_records(df: DataFrame, record: str, keys: Sequence[str], group: str =
     return named.join(sizes, F.col("first") == F.col("smallest")).select(
         F.col("record").alias(record), F.col("first").alias(group), "records"
     )
+
+
+def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of texts that are equal or differ by one character inserted, removed or replaced.
+
+    Both tables have one text column. Returns the distinct pairs as `left` and
+    `right`, with `edits`, 0 or 1. Empty and missing texts match nothing.
+
+    Two such texts share a spelling once at most one character is taken out of
+    each, so candidates are found by an equality join on those spellings; all
+    pairs are never compared.
+    """
+
+    def spellings(df: DataFrame, name: str) -> DataFrame:
+        texts = df.select(col(df.columns[0]).alias(name)).where(F.col(name) != "").distinct()
+        places = F.sequence(F.lit(1), F.length(name))
+        shorter = F.transform(places, lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
+        every = F.array_distinct(F.concat(F.array(name), shorter))
+        return texts.select(name, F.explode(every).alias("spelling")).select(name, F.xxhash64("spelling").alias(f"{name}_key"))
+
+    candidates = spellings(left, "left").join(spellings(right, "right"), F.col("left_key") == F.col("right_key"))
+    pairs = candidates.select("left", "right").distinct()
+    return pairs.withColumn("edits", F.levenshtein("left", "right", 1)).where("edits >= 0")

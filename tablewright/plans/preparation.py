@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import composed, trimmed, without_leading_zeros
 from tablewright.operators.matching import linked_records
-from tablewright.plans.tables import load, replace_table, work_folder
+from tablewright.plans.tables import load, replace_table, saved, work_folder
 
 OLDEST_AGE = 120
 #: Whole years, also written like 41.0; the group holds the digits that count.
@@ -144,7 +144,7 @@ def visit_master_table(spark: SparkSession, tables: str) -> DataFrame:
     return replace_table(prepared, work_folder(spark, "visits"))
 
 
-_CORRECTED_VISITS_SQL = """
+CORRECTED_VISITS_SQL = """
 WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY received_at DESC, id DESC NULLS LAST, place DESC NULLS LAST,
         spend DESC NULLS LAST, currency DESC NULLS LAST, channel DESC NULLS LAST, visited_at DESC NULLS LAST) AS rank
@@ -159,7 +159,7 @@ WITH ranked AS (
 )
 """
 
-VISIT_MASTER_TABLE_SQL = _CORRECTED_VISITS_SQL + """
+VISIT_MASTER_TABLE_SQL = CORRECTED_VISITS_SQL + """
 SELECT visit_id, visited_at, contact_number,
     coalesce(contact_number IN (SELECT ltrim(trim(id, ' '), '0') FROM contacts WHERE id IS NOT NULL), false) AS known_contact,
     place_code, place_name, city, category, spend, currency, channel
@@ -179,7 +179,7 @@ def monthly_spend_by_category(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-MONTHLY_SPEND_BY_CATEGORY_SQL = _CORRECTED_VISITS_SQL + """
+MONTHLY_SPEND_BY_CATEGORY_SQL = CORRECTED_VISITS_SQL + """
 SELECT CAST(date_trunc('month', visited_at) AS DATE) AS month, category, currency, count(*) AS visits,
     count(DISTINCT contact_number) AS visitors, count(*) - count(spend) AS unreadable,
     CAST(sum(spend) AS DECIMAL(28,2)) AS total_spend
@@ -221,3 +221,83 @@ WITH RECURSIVE people AS (
 SELECT record, min(other) AS person, count(*) FILTER (WHERE other NOT LIKE 'N%') AS records
 FROM reached WHERE record NOT LIKE 'N%' GROUP BY record
 """
+
+
+def person_master_table(spark: SparkSession, tables: str) -> DataFrame:
+    """One record per person with the best value of each column, written to a folder.
+
+    Of a person's contact and lead records, the value that most distinct rows hold
+    is taken for each column by itself, the smallest of equally frequent ones.
+    """
+    contacts, leads = load(spark, tables, "contacts").distinct(), load(spark, tables, "leads").distinct()
+    as_contacts = leads.select(
+        F.col("name").alias("full_name"), F.col("town").alias("city"), F.col("email_address").alias("email"),
+        F.col("phone_number").alias("phone"), F.concat(F.lit("L"), "lead_ref").alias("notes"),
+        *[F.lit(None).cast("string").alias(c) for c in ("id", "age", "country", "signup_date")],
+    )
+    # The record's name travels in the free-text column, which standardising leaves as it is.
+    rows = contacts.withColumn("notes", F.concat(F.lit("C"), "id")).unionByName(as_contacts)
+    best = ["full_name", "city", "email", "phone"]
+    rows = standardise_contacts(rows).where("notes is not null").select(F.col("notes").alias("of_record"), *best)
+    people = saved(people_across_contacts_and_leads(spark, tables), "people")
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in best])).alias("v")
+    held = rows.join(people, F.col("of_record") == F.col("record")).select("person", each).where("v.value is not null")
+    votes = held.groupBy("person", "v.name", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    chosen = votes.groupBy("person", "name").agg(F.min(F.struct(-F.col("n"), "value")).getField("value").alias("value"))
+    values = chosen.groupBy(F.col("person").alias("of_person")).agg(
+        *[F.max(F.when(F.col("name") == c, F.col("value"))).alias(c) for c in best]
+    )
+    persons = people.select("person", "records").distinct()
+    table = persons.join(values, F.col("person") == F.col("of_person"), "left").select("person", "records", *best)
+    return replace_table(table, work_folder(spark, "persons"))
+
+
+def person_spend_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits and money spent per person and currency, over all numbers the person is registered under."""
+    people = people_across_contacts_and_leads(spark, tables).where("record like 'C%'")
+    number = without_leading_zeros(F.substr("record", F.lit(2)))
+    owners = people.select(number.alias("number"), "person").where("number is not null").groupBy("number").agg(F.min("person").alias("person"))
+    visits = corrected_visits(load(spark, tables, "visits"), load(spark, tables, "places"))
+    return visits.join(owners, F.col("contact_number") == F.col("number")).groupBy("person", "currency").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.min("visited_at").alias("first_visit"),
+        F.max("visited_at").alias("last_visit"),
+        F.sum("spend").cast("decimal(28,2)").alias("total_spend"),
+    )
+
+
+_PEOPLE_SQL = PEOPLE_ACROSS_CONTACTS_AND_LEADS_SQL.strip().rpartition("SELECT record, min(other)")
+_PEOPLE_SQL = f"{_PEOPLE_SQL[0].rstrip()}, people_found AS (SELECT record, min(other){_PEOPLE_SQL[2]})"
+
+PERSON_MASTER_TABLE_SQL = _PEOPLE_SQL + """
+, source_rows AS (
+    SELECT DISTINCT * FROM (SELECT 'C' || id AS record, * FROM contacts WHERE id IS NOT NULL)
+), lead_rows AS (
+    SELECT DISTINCT * FROM (SELECT 'L' || lead_ref AS record, * FROM leads)
+), held AS (
+    SELECT record, unnest([{'name': 'full_name', 'value': full_name}, {'name': 'city', 'value': city},
+        {'name': 'email', 'value': email}, {'name': 'phone', 'value': phone}], recursive := true) FROM source_rows
+    UNION ALL SELECT record, unnest([{'name': 'full_name', 'value': name}, {'name': 'city', 'value': town},
+        {'name': 'email', 'value': email_address}, {'name': 'phone', 'value': phone_number}], recursive := true) FROM lead_rows
+), votes AS (
+    SELECT person, name, nullif(CASE name WHEN 'email' THEN lower(trim(value, ' '))
+        WHEN 'phone' THEN regexp_replace(value, '[^0-9]', '', 'g')
+        ELSE regexp_replace(trim(nfc_normalize(value), ' '), ' +', ' ', 'g') END, '') AS value, count(*) AS n
+    FROM held JOIN people_found USING (record) GROUP BY ALL
+), best AS (
+    SELECT person, name, arg_min(value, (-n, value)) AS value FROM votes WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT p.person, records, max(value) FILTER (name = 'full_name') AS full_name, max(value) FILTER (name = 'city') AS city,
+    max(value) FILTER (name = 'email') AS email, max(value) FILTER (name = 'phone') AS phone
+FROM (SELECT DISTINCT person, records FROM people_found) p LEFT JOIN best b ON p.person = b.person GROUP BY ALL
+"""
+
+PERSON_SPEND_REPORT_SQL = _PEOPLE_SQL + CORRECTED_VISITS_SQL.replace("WITH ", ", ", 1) + """
+, owners AS (
+    SELECT ltrim(trim(record[2:], ' '), '0') AS number, min(person) AS person FROM people_found
+    WHERE record LIKE 'C%' GROUP BY ALL HAVING number <> ''
+)
+SELECT person, currency, count(*) AS visits, min(visited_at) AS first_visit, max(visited_at) AS last_visit,
+    CAST(sum(spend) AS DECIMAL(28,2)) AS total_spend
+FROM corrected JOIN owners ON contact_number = number GROUP BY ALL
+"""

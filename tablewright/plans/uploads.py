@@ -15,9 +15,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import short_key, strip_one_cr
 from tablewright.operators.dedupe import deduplicate
 from tablewright.operators.sequence import add_row_number
-from tablewright.plans.tables import load, work_folder
+from tablewright.plans.tables import cut_lineage, load, work_folder
 from tablewright.sources.keyed_table import merge_by_key, read_keyed
 from tablewright.sources.uploads import (
     CONTACT_HEADER,
@@ -318,3 +319,43 @@ def upload_quality(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 def upload_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per uploaded file: header check, physical lines, good and bad records."""
     return upload_quality(*_uploads(spark, tables))
+
+
+def repeated_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pairs of uploads of one kind that hold the same lines, the later one first.
+
+    Headers, empty lines and a final carriage return don't count, nor do repeats
+    within a file. Lines are first grouped by the set of uploads that hold them, so
+    files sent again as a whole give one group and not a pair for each line.
+    """
+    text = strip_one_cr(F.col("line"))
+    kinds = uploads.select(F.col("upload_id").alias("of"), "kind", F.struct("uploaded_at", "upload_id").alias("sent"))
+    held = lines.where("line_no > 1").select("upload_id", short_key(text).alias("line")).where("line <> ''").distinct()
+    held = held.join(kinds, F.col("upload_id") == F.col("of")).select("kind", "line", "sent")
+    holders = held.groupBy("kind", "line").agg(F.array_sort(F.collect_set("sent")).alias("held_by"))
+    sets = cut_lineage(holders.groupBy("held_by").agg(F.count(F.lit(1)).alias("n")))
+    sizes = sets.select(F.explode("held_by").alias("u"), "n").groupBy("u.upload_id").agg(F.sum("n").alias("lines"))
+    pairs = sets.where("size(held_by) > 1").select(F.explode("held_by").alias("later"), "held_by", "n")
+    pairs = pairs.select("later", F.explode("held_by").alias("earlier"), "n").where("earlier < later")
+    shared = pairs.groupBy("later.upload_id", F.col("earlier.upload_id").alias("earlier_upload_id")).agg(F.sum("n").alias("shared_lines"))
+    earlier = sizes.select(F.col("upload_id").alias("earlier_upload_id"), F.col("lines").alias("earlier_lines"))
+    return shared.join(sizes, "upload_id").join(earlier, "earlier_upload_id").select(
+        "upload_id", "earlier_upload_id", "lines", "earlier_lines", "shared_lines"
+    )
+
+
+def upload_overlaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Uploads that repeat lines of earlier ones, before the same records are loaded twice."""
+    return repeated_lines(*_uploads(spark, tables))
+
+
+UPLOAD_OVERLAPS_SQL = """
+WITH held AS (
+    SELECT DISTINCT upload_id, kind, uploaded_at, regexp_replace(line, '\r$', '') AS line
+    FROM uploads JOIN upload_lines USING (upload_id) WHERE line_no > 1 AND regexp_replace(line, '\r$', '') <> ''
+), sizes AS (SELECT upload_id, count(*) AS lines FROM held GROUP BY ALL)
+SELECT a.upload_id, b.upload_id AS earlier_upload_id, any_value(s.lines) AS lines, any_value(e.lines) AS earlier_lines,
+    count(*) AS shared_lines
+FROM held a JOIN held b ON a.kind = b.kind AND a.line = b.line AND (b.uploaded_at, b.upload_id) < (a.uploaded_at, a.upload_id)
+JOIN sizes s ON s.upload_id = a.upload_id JOIN sizes e ON e.upload_id = b.upload_id GROUP BY a.upload_id, b.upload_id
+"""

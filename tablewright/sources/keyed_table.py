@@ -1,15 +1,10 @@
-"""A parquet table kept one row per key and updated in place.
+"""A table with one row per key that new rows are merged into.
 
-The table is cut into hash buckets of the key. A merge reads only the buckets
-its updates touch, picks one row per key among the stored and the new rows,
-and writes those buckets as new files beside the old ones. Then one small file,
-the new version of the table's manifest, says which files hold each bucket. A
-merge that stops before that leaves the table as it was, and merging the same
-rows again changes nothing. The number of buckets is kept in the manifest and
-doubles as the table grows, so that a bucket stays small enough for one task.
-
-Files of earlier versions stay in place for readers that still use them. One
-merge may run at a time.
+A merge is a union of the stored and the new rows and one aggregate per key,
+written to a new folder beside the old one. The table is the newest folder that
+was finished, so a merge that stops halfway leaves it as it was, and merging the
+same rows again changes nothing. Earlier folders stay for readers that still use
+them. One merge may run at a time.
 """
 
 from __future__ import annotations
@@ -21,9 +16,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
 
-BUCKET = "bucket"
-ROWS_PER_BUCKET = 2_000_000
-
 
 def pick_per_key(rows: DataFrame, key: str, order: Sequence[str], keep: str = "largest") -> DataFrame:
     """One row per `key`: the largest (or smallest) by `order`, then by the
@@ -41,68 +33,27 @@ def pick_per_key(rows: DataFrame, key: str, order: Sequence[str], keep: str = "l
     )
 
 
-def _parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _last_merge(spark: SparkSession, path: str) -> int:
+    """The number of the last finished merge, 0 before the first."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.parquet(f"{path}/finished").agg(F.max("merge")).first()[0] or 0
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
+            return 0
         raise
 
 
-def _manifest(spark: SparkSession, path: str) -> tuple[int, int, dict[int, tuple[str, int]]]:
-    """The newest version, its number of buckets, and per bucket its folder and rows."""
-    versions = _parquet_or_none(spark, f"{path}/manifest")
-    newest = None if versions is None else versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return 0, 0, {}
-    rows = versions.where(F.col("version") == newest).collect()
-    return newest, rows[0]["buckets"], {r[BUCKET]: (r["folder"], r["n_rows"]) for r in rows if r["folder"]}
-
-
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at `path`, or None if nothing was ever merged into it."""
-    held = _manifest(spark, path)[2]
-    return spark.read.parquet(*[f"{path}/{folder}" for folder, _ in held.values()]) if held else None
+    last = _last_merge(spark, path)
+    return spark.read.parquet(f"{path}/rows-{last}") if last else None
 
 
 def merge_by_key(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    key: str,
-    order: Sequence[str],
-    keep: str = "largest",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    spark: SparkSession, updates: DataFrame, path: str, key: str, order: Sequence[str], keep: str = "largest"
 ) -> None:
-    """Merge `updates` into the keyed table at `path`, keeping one row per key.
-
-    The updates are evaluated once, into a folder of the table.
-    """
-    version, buckets, held = _manifest(spark, path)
-    staged = f"{path}/updates/version={version + 1}"
-    updates.write.mode("overwrite").parquet(staged)
-    updates = spark.read.schema(updates.schema).parquet(staged)
-    rows = updates.count() + sum(n for _, n in held.values())
-    wanted = max(1, buckets)
-    while wanted * rows_per_bucket < rows:
-        wanted *= 2
-    bucket = F.pmod(F.xxhash64(col(key)), F.lit(wanted)).cast("int")
-    touched = set(held)
-    if wanted == buckets:
-        touched &= {r[0] for r in updates.select(bucket).distinct().collect()}
-    merged = updates
-    if touched:
-        stored = spark.read.parquet(*[f"{path}/{held[b][0]}" for b in sorted(touched)])
-        merged = stored.unionByName(updates)
-    merged = pick_per_key(merged, key, order, keep).withColumn(BUCKET, bucket)
-    # One writer per bucket: without this shuffle every task would write a
-    # small file into every bucket it holds rows of.
-    folder = f"data/version={version + 1}"
-    merged.repartition(wanted, col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{path}/{folder}")
-    written = _parquet_or_none(spark, f"{path}/{folder}")
-    counts = [] if written is None else written.groupBy(BUCKET).count().collect()
-    now = {b: v for b, v in held.items() if b not in touched} | {b: (f"{folder}/{BUCKET}={b}", n) for b, n in counts}
-    listed = [(wanted, b, f, n) for b, (f, n) in sorted(now.items())] or [(wanted, 0, None, 0)]
-    manifest = spark.createDataFrame(listed, f"buckets int, {BUCKET} int, folder string, n_rows long").coalesce(1)
-    manifest.write.mode("overwrite").parquet(f"{path}/manifest/version={version + 1}")
+    """Merge `updates` into the table at `path`, keeping one row per key."""
+    number, stored = _last_merge(spark, path) + 1, read_keyed(spark, path)
+    rows = updates if stored is None else stored.unionByName(updates)
+    pick_per_key(rows, key, order, keep).write.mode("overwrite").parquet(f"{path}/rows-{number}")
+    spark.createDataFrame([(number,)], "merge int").coalesce(1).write.mode("append").parquet(f"{path}/finished")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright import add_row_number, dedupe_audit, deduplicate, dropped_duplicates, filter_table, join_tables
-from tablewright.plans import joins, selection
+from tablewright.plans import joins
 
 
 def executed(df) -> str:
@@ -20,7 +20,8 @@ def no_python(plan: str) -> bool:
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_tables):
-    df = selection.filter_select_sort_visits(spark, small_tables)
+    visits = spark.read.parquet(f"{small_tables}/visits.parquet")
+    df = filter_table(visits, ["visit_id", "place", "spend"], basic="channel = 'phone'", order_by=["place", "visit_id"])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(channel), EqualTo(channel,phone)]" in plan
     assert "ReadSchema: struct<visit_id:bigint,place:string,spend:string,channel:string>" in plan
