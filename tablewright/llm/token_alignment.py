@@ -13,37 +13,45 @@ are read once and no task needs all pairs.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
+from tablewright.llm.byte_pairs import WORD_PATTERN
 from tablewright.llm.blocks import number_values, numbered_blocks, one_list, ragged_take
 from tablewright.plans.tables import load, saved
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
-#: Bytes of text that are aligned together, and distinct parts that are encoded at once.
-BLOCK_TEXT = 8 << 20
-PARTS_AT_ONCE = 1 << 14
+#: Bytes of text that are aligned together.
+BLOCK_TEXT = 4 << 20
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def byte_level_pieces(vocabulary: dict[str, int]) -> list[bytes]:
-    """The bytes of each id of a byte-level vocabulary, which spells bytes as visible characters."""
+def byte_level_ranks(file: str) -> dict[bytes, int]:
+    """Bytes and ids of the tokens in a byte-level tokenizer's JSON file, which spells bytes as visible characters.
+
+    Ids must follow the order of merges, as then they serve as ranks.
+    """
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(0x100) if b not in visible]
     byte_of = {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-    pieces = [b""] * (max(vocabulary.values()) + 1)
-    for token, number in vocabulary.items():
-        spelled = all(c in byte_of for c in token)
-        pieces[number] = bytes(byte_of[c] for c in token) if spelled else token.encode()
-    return pieces
+    content = json.loads(file)
+    ids, merges = content["model"]["vocab"], content["model"]["merges"]
+    merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer's ids do not follow the order of its merges")
+    special = {t["content"] for t in content.get("added_tokens", [])}
+    return {bytes(byte_of[c] for c in token): number for token, number in ids.items() if token not in special}
 
 
 def sentence_pieces(model) -> list[bytes]:
@@ -83,24 +91,19 @@ def group_links(group_a, ids_a, group_b, ids_b) -> tuple[np.ndarray, np.ndarray,
 class _Aligner:
     """Aligns the distinct parts of a block. Built once in each task."""
 
-    def __init__(self, byte_level: str, model: bytes):
-        import sentencepiece
-        import tokenizers
-
-        self.a = tokenizers.Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
+    def __init__(self, ranks: dict[bytes, int], model: bytes):
+        self.a = tiktoken.Encoding("a", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.pieces_a, self.pieces_b = byte_level_pieces(self.a.get_vocab()), sentence_pieces(self.b)
+        self.pieces_a, self.pieces_b = [b""] * (max(ranks.values()) + 1), sentence_pieces(self.b)
+        for piece, number in ranks.items():
+            self.pieces_a[number] = piece
         # No token reaches over a single space between words, unless B's vocabulary has such a piece.
         inside = any(re.search(rb"[^ ] ", p) for p in self.pieces_b)
         self.split = (lambda text: [text]) if inside else re.compile(r"(?<=\S)(?= \S)").split
 
     def align(self, parts: list[str]):
         """Per part whether both tokenizers give its bytes, its counts and its groups as text; then links."""
-        a: list[list[int]] = []
-        for first in range(0, len(parts), PARTS_AT_ONCE):
-            some = self.a.encode_batch_fast(parts[first : first + PARTS_AT_ONCE], add_special_tokens=False)
-            a += [encoded.ids for encoded in some]
+        a = [self.a.encode_ordinary(p) for p in parts]
         b = self.b.encode([p[1:] for p in parts], num_threads=1)
         right = []
         for i, part in enumerate(parts):
@@ -131,9 +134,9 @@ class _Aligner:
         return np.array(right, dtype=bool), np.column_stack((n_a, n_b, n_groups, n_links)), texts, link_part, pairs, times
 
 
-def _align_blocks(byte_level: str, model: bytes):
+def _align_blocks(ranks: dict[bytes, int], model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _Aligner(byte_level, model)
+        aligner = _Aligner(ranks, model)
         for number, rows in numbered_blocks(batches, BLOCK_TEXT):
             known: dict[str, int] = {}
             texts = rows.column(1).to_pylist()
@@ -206,7 +209,7 @@ def align_tokenizers(
     lists = ", ".join(f"{c} array<long>" for c in _COUNTS)
     blocks = saved(
         rows.mapInArrow(
-            _align_blocks(byte_level, model),
+            _align_blocks(byte_level_ranks(byte_level), model),
             f"block long, ids array<{kind}>, {lists}, groups_sha256 array<string>, linked array<int>, "
             "numbers array<int>, times array<long>, pairs array<long>, holders array<long>",
         ),

@@ -14,7 +14,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tablewright.llm.token_alignment import (
-    BYTE_LEVEL_FILE, PIECE_FILE, align_tokenizers, byte_level_pieces, sentence_pieces, token_groups,
+    BYTE_LEVEL_FILE, PIECE_FILE, align_tokenizers, byte_level_ranks, sentence_pieces, token_groups,
 )
 
 #: Made up for the test.
@@ -51,7 +51,7 @@ def test_alignment_equals_a_walk_along_the_tokens(spark, files):
     a = tokenizers.Tokenizer.from_str(files[0])
     a.encode_special_tokens = True
     b = sentencepiece.SentencePieceProcessor(model_proto=files[1])
-    pieces_a, pieces_b = byte_level_pieces(a.get_vocab()), sentence_pieces(b)
+    pieces_a, pieces_b = {i: piece for piece, i in byte_level_ranks(files[0]).items()}, sentence_pieces(b)
     aligned, holders = [], Counter()
     for text in TEXTS:
         ids_a, ids_b = (a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)) if text else ([], [])
