@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
-from tablewright.llm.words import NON_SPACE_BYTES, mix, text_blocks, word_hashes
+from tablewright.llm.words import NON_SPACE_BYTES, mix, text_blocks, whole_groups, word_hashes
 from tablewright.plans.tables import load, saved
 
 #: Bytes of text in a block; there are about as many ranges of hashes as blocks.
@@ -108,6 +108,14 @@ def _count(ranges: int):
     return run
 
 
+def _add_up_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in whole_groups(batches, "range", 1):
+        ranges = table.column("range").to_numpy()
+        edges = [*_distinct(ranges), len(ranges)]
+        for first, last in zip(edges, edges[1:]):
+            yield from _add_up(table.slice(first, last - first)).to_batches()
+
+
 def _add_up(table: pa.Table) -> pa.Table:
     """Counts over all blocks of one range's words and pairs, for each block those that it sent, in order.
 
@@ -190,8 +198,8 @@ def score_by_models(docs: DataFrame, is_target: str | Column, id_col: str = "doc
     sent = rows.select("text", "target", "block").mapInArrow(
         _count(ranges), "range long, block long, terms binary, target binary, background binary"
     )
-    counted = sent.groupBy("range").applyInArrow(
-        _add_up, "block long, range long, target binary, background binary, words long, target_words long, all_words long"
+    counted = sent.repartition("range").sortWithinPartitions("range").mapInArrow(
+        _add_up_ranges, "block long, range long, target binary, background binary, words long, target_words long, all_words long"
     )
     counted = saved(counted, "score-counts", "zstd")
     sums = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "target_words", "all_words")]).first()
