@@ -28,6 +28,12 @@ def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a number for each row. `docs` is a saved table, so that every scan gives the same numbers."""
+    row = fresh_name(docs, "document_row")
+    return docs.withColumn(row, F.monotonically_increasing_id()), row
+
+
 def _without(keyed: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
     return keyed.join(saved(rejected.select(key).distinct(), "rejected"), key, "left_anti")
 
@@ -43,10 +49,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles one stays."""
-    keyed, key = _keyed(docs)
-    groups = near_duplicate_groups(keyed, size=5, percent=80, id_col=key)
-    kept = _without(keyed, key, groups.where(F.col(key) != F.col("component_id")))
-    return kept.dropDuplicates([key]).select(*map(col, docs.columns))
+    numbered, row = _numbered(docs)
+    groups = near_duplicate_groups(numbered, size=5, percent=80, id_col=row)
+    return _without(numbered, row, groups.where(F.col(row) != F.col("component_id"))).select(*map(col, docs.columns))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,12 +63,12 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents are left out or repeated until their sources have their weights."""
-    keyed, key = _keyed(docs)
-    sized = sized_documents(keyed, id_col=key)
-    copies = mix_documents(sized, shared_targets(sized)).groupBy(F.col("id").alias(key)).agg(F.max("copies").alias("n"))
-    each = F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int")))
-    mixed = keyed.join(saved(copies.where("n > 0"), "mix-copies"), key)
-    return mixed.select(*map(col, docs.columns), each.alias(key)).drop(key)
+    numbered, row = _numbered(docs)
+    sized = sized_documents(docs)
+    copies = mix_documents(sized, shared_targets(sized)).where("copies > 0").select(F.col("row").alias(row), "copies")
+    each = F.explode(F.array_repeat(F.lit(1), F.col(f"{row}_copies").cast("int")))
+    mixed = numbered.join(saved(copies.withColumnRenamed("copies", f"{row}_copies"), "mix-copies"), row)
+    return mixed.select(*map(col, docs.columns), each.alias(row)).drop(row)
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
