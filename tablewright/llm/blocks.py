@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from tablewright.llm.words import text_blocks
 
 #: Bytes of text in a block; a longer text is a block by itself.
-BLOCK_TEXT = 32 << 20
+BLOCK_TEXT = 16 << 20
 
 
 def numbered_blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_TEXT) -> Iterator[tuple[int, pa.RecordBatch]]:
