@@ -259,9 +259,11 @@ def repair_conversations(
     texts = rows.select("row", "role", "text")
     faults = order.select(F.col("row").alias("of_row"), "turn", "initial", "fault")
     names = rows.groupBy("conversation").agg(F.first("conv").alias("conv"))
+    # Inserted turns have no row of their own; different keys without a match spread them over tasks.
+    source = F.coalesce("edited", -1 - F.col("place"))
     return (
-        edits.join(texts, F.col("edited") == F.col("row"), "left")
-        .join(faults, F.col("edited") == F.col("of_row"), "left")
+        edits.join(texts, source == F.col("row"), "left")
+        .join(faults, source == F.col("of_row"), "left")
         .join(names, "conversation")
         .select(
             "conversation", "conv", "place", "step", "edit", "fault", "turn", "initial",
