@@ -7,7 +7,8 @@ document that the target model finds easier than the background model, a
 negative difference, resembles the target.
 
 The vocabulary grows with the corpus, so no task holds all of it. Documents are
-cut into blocks. Each block sends its distinct words and pairs, as 64-bit hashes,
+cut into blocks, each one row with its texts compressed, as they move more than
+once. Each block sends its distinct words and pairs, as 64-bit hashes,
 to the ranges of hashes they fall into; each range adds up its counts over all
 blocks and returns to every block the counts of what that block sent.
 """
@@ -18,16 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
-from tablewright.llm.words import NON_SPACE_BYTES, mix, text_blocks, whole_groups, word_hashes
+from tablewright.llm.blocks import numbered_blocks, one_list
+from tablewright.llm.words import NON_SPACE_BYTES, TextBlock, mix, text_blocks, whole_groups, word_hashes
 from tablewright.plans.tables import load, saved
 
-#: Bytes of text in a block; there are about as many ranges of hashes as blocks.
-BLOCK_TEXT = 4 << 20
+#: Bytes of text in a block; a longer text is a block by itself.
+BLOCK_TEXT = 8 << 20
+#: Bytes of text for each range of hashes; a range's counts from all blocks are added up at once.
+RANGE_TEXT = 16 << 20
 #: Words of evidence for which the word model counts in the pair model.
 BACKOFF = 20.0
 SMOOTHING = 0.5
@@ -61,15 +64,24 @@ def _terms(block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return hashes & ~np.uint64(1), pairs | np.uint64(1), led, text
 
 
-def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 33
-    for batch in batches:
-        for block in text_blocks(batch.column(1), BLOCK_TEXT):
-            part = batch.slice(block.first, block.last - block.first)
-            numbers = pa.array(np.full(part.num_rows, number))
-            sizes = pa.array(np.diff(block.bounds))
-            yield pa.RecordBatch.from_arrays([*part.columns, numbers, sizes], ["id", "text", "target", "block", "size"])
-            number += 1
+def _compress_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block: its ids, the ends of its texts, the texts, and the places of target documents."""
+    for number, rows in numbered_blocks(batches, BLOCK_TEXT):
+        (block,) = text_blocks(rows.column(1), 1 << 62)
+        columns = [
+            pa.array([number]),
+            one_list(rows.column(0)),
+            one_list(block.bounds[1:]),
+            pa.array([pa.compress(block.data, "zstd", asbytes=True)], pa.binary()),
+            one_list(np.flatnonzero(rows.column(2).to_numpy(zero_copy_only=False))),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["block", "ids", "ends", "texts", "targets"])
+
+
+def _open_block(ends: pa.ListScalar, texts: pa.BinaryScalar) -> TextBlock:
+    bounds = np.concatenate(([0], ends.values.to_numpy()))
+    data = pa.decompress(texts.as_buffer(), int(bounds[-1]), "zstd")
+    return TextBlock(0, len(bounds) - 1, np.frombuffer(data, dtype=np.uint8), bounds)
 
 
 def _count(ranges: int):
@@ -77,33 +89,32 @@ def _count(ranges: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = batch.column(2).to_numpy()
-            edges = [*_distinct(numbers), len(numbers)]
-            for first, last in zip(edges, edges[1:]):
-                chosen = batch.column(1).slice(first, last - first).to_numpy(zero_copy_only=False)
-                for block in text_blocks(batch.column(0).slice(first, last - first), BLOCK_TEXT):
-                    words, pairs, led, text = _terms(block)
-                    wanted = chosen[block.first : block.last][text]
-                    every = np.sort(np.concatenate((words, pairs[led])))
-                    starts = _distinct(every)
-                    terms, background = every[starts], np.diff(starts, append=len(every))
-                    every = np.sort(np.concatenate((words[wanted], pairs[led & wanted])))
-                    starts = _distinct(every)
-                    target = np.zeros(len(terms), dtype=np.int64)
-                    target[np.searchsorted(terms, every[starts])] = np.diff(starts, append=len(every))
-                    places = ((terms >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-                    cuts = _distinct(places)
-                    parts = list(zip(cuts, [*cuts[1:], len(terms)]))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(places[cuts].astype(np.int64)),
-                            pa.array(np.full(len(cuts), numbers[first])),
-                            pa.array([_pack(np.diff(terms[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
-                            pa.array([_pack(target[a:b]) for a, b in parts], pa.binary()),
-                            pa.array([_pack(background[a:b]) for a, b in parts], pa.binary()),
-                        ],
-                        ["range", "block", "terms", "target", "background"],
-                    )
+            for number, ends, texts, targets in zip(*batch.columns):
+                words, pairs, led, text = _terms(_open_block(ends, texts))
+                chosen = np.zeros(len(ends), dtype=bool)
+                if targets.is_valid:
+                    chosen[targets.values.to_numpy()] = True
+                wanted = chosen[text]
+                every = np.sort(np.concatenate((words, pairs[led])))
+                starts = _distinct(every)
+                terms, background = every[starts], np.diff(starts, append=len(every))
+                every = np.sort(np.concatenate((words[wanted], pairs[led & wanted])))
+                starts = _distinct(every)
+                target = np.zeros(len(terms), dtype=np.int64)
+                target[np.searchsorted(terms, every[starts])] = np.diff(starts, append=len(every))
+                places = ((terms >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+                cuts = _distinct(places)
+                parts = list(zip(cuts, [*cuts[1:], len(terms)]))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(places[cuts].astype(np.int64)),
+                        pa.array(np.full(len(cuts), number.as_py())),
+                        pa.array([_pack(np.diff(terms[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                        pa.array([_pack(target[a:b]) for a, b in parts], pa.binary()),
+                        pa.array([_pack(background[a:b]) for a, b in parts], pa.binary()),
+                    ],
+                    ["range", "block", "terms", "target", "background"],
+                )
 
     return run
 
@@ -158,44 +169,56 @@ def _losses(counts: np.ndarray, scale: float, size: float, vocabulary: int, word
 def _score(vocabulary: int, target_words: int, all_words: int):
     def run(texts: pa.Table, counted: pa.Table) -> pa.Table:
         counted = counted.sort_by("range")
-        column = texts["text"].combine_chunks()
-        column = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
-        count = np.zeros(len(column), dtype=np.int64)
-        losses = np.zeros((2, len(column)))
-        (block,) = text_blocks(column, 1 << 62)
-        words, pairs, led, text = _terms(block)
+        # The texts of a block are a single row.
+        ids, ends = texts["ids"][0].values, texts["ends"][0]
+        count = np.zeros(len(ids), dtype=np.int64)
+        losses = np.zeros((2, len(ids)))
+        words, pairs, led, text = _terms(_open_block(ends, texts["texts"][0]))
         if len(words):
             pairs[~led] = words[~led]
             _, place = np.unique(np.concatenate((words, pairs)), return_inverse=True)
-            count = np.bincount(text, minlength=len(column))
+            count = np.bincount(text, minlength=len(ids))
             for i, (name, size) in enumerate((("target", target_words), ("background", all_words))):
                 counts = np.concatenate([_unpack(x, np.int64) for x in counted[name].to_pylist()])
                 lost = _losses(counts, target_words / max(1, size), target_words, vocabulary, *np.split(place, 2), led)
-                losses[i] = np.bincount(text, lost, len(column))
+                losses[i] = np.bincount(text, lost, len(ids))
         target, background = losses / np.maximum(count, 1)
         return pa.table(
-            {"id": texts["id"], "n_words": count, "target_loss": target, "background_loss": background, "score": target - background}
+            {"id": ids, "n_words": count, "target_loss": target, "background_loss": background, "score": target - background}
         )
 
     return run
 
 
-def score_by_models(docs: DataFrame, is_target: str | Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_by_models(
+    docs: DataFrame, is_target: str | Column | DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Cross-entropy difference of every document.
 
     Rows where `is_target` is true teach the target model, all rows the
-    background model; null counts as false. Returns the id column, `n_words`,
-    the losses per word `target_loss` and `background_loss` in nats, and
-    `score`, their difference. Texts without words, also missing ones, have
-    losses of 0.
+    background model; null counts as false. `is_target` may also be a table
+    whose id column lists the target documents; its ids may repeat. Returns the
+    id column, `n_words`, the losses per word `target_loss` and
+    `background_loss` in nats, and `score`, their difference. Texts without
+    words, also missing ones, have losses of 0.
     """
-    chosen = F.coalesce(F.expr(is_target) if isinstance(is_target, str) else is_target, F.lit(False))
+    listed = isinstance(is_target, DataFrame)
+    chosen = F.lit(False) if listed else F.expr(is_target) if isinstance(is_target, str) else is_target
     kind = docs.select(col(id_col)).schema[0].dataType.simpleString()
-    rows = docs.select(col(id_col).alias("id"), col(text_col).alias("text"), chosen.alias("target"))
-    rows = rows.mapInArrow(_number_blocks, f"id {kind}, text string, target boolean, block long, size long")
-    rows = saved(rows, "score-texts", "zstd")
-    ranges = (rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_TEXT + 1
-    sent = rows.select("text", "target", "block").mapInArrow(
+    rows = docs.select(col(id_col).alias("id"), col(text_col).alias("text"), F.coalesce(chosen, F.lit(False)).alias("target"))
+    blocks = rows.mapInArrow(
+        _compress_blocks, f"block long, ids array<{kind}>, ends array<long>, texts binary, targets array<long>"
+    )
+    blocks = saved(blocks, "score-texts")
+    ranges = (blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0) // RANGE_TEXT + 1
+    taught = blocks
+    if listed:
+        # Only ids meet the list; texts then get their targets block by block.
+        places = blocks.select("block", F.posexplode("ids").alias("place", "id"))
+        places = places.join(is_target.select(col(id_col).alias("id")), "id", "left_semi")
+        places = places.groupBy("block").agg(F.collect_list(F.col("place").cast("long")).alias("targets"))
+        taught = blocks.drop("targets").join(saved(places, "score-targets"), "block", "left")
+    sent = taught.select("block", "ends", "texts", "targets").mapInArrow(
         _count(ranges), "range long, block long, terms binary, target binary, background binary"
     )
     counted = sent.repartition("range").sortWithinPartitions("range").mapInArrow(
@@ -203,7 +226,7 @@ def score_by_models(docs: DataFrame, is_target: str | Column, id_col: str = "doc
     )
     counted = saved(counted, "score-counts", "zstd")
     sums = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "target_words", "all_words")]).first()
-    texts = rows.select("id", "text", "block").groupBy("block")
+    texts = blocks.select("block", "ids", "ends", "texts").groupBy("block")
     scored = texts.cogroup(counted.select("block", "range", "target", "background").groupBy("block")).applyInArrow(
         _score(*sums), f"id {kind}, n_words long, target_loss double, background_loss double, score double"
     )
@@ -212,7 +235,5 @@ def score_by_models(docs: DataFrame, is_target: str | Column, id_col: str = "doc
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all `documents` against those labelled as good and not toxic."""
-    good = load(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("good")).distinct()
-    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
-    docs = docs.join(good, F.col("doc_id") == F.col("good"), "left")
-    return score_by_models(docs, F.col("good").isNotNull())
+    good = load(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    return score_by_models(load(spark, tables_dir, "documents"), good)

@@ -40,3 +40,12 @@ def test_losses_come_from_exact_counts_of_a_large_vocabulary(spark):
     for row in rows:
         wanted = [loss(split[row.doc_id], m) for m in models]
         assert (row.n_words, row.target_loss, row.background_loss) == pytest.approx((len(split[row.doc_id]), *wanted))
+
+
+def test_targets_can_be_listed_by_id(spark):
+    texts = ["", None, *[f"common word{i % 7} {'x y ' * (i % 3)}" for i in range(60)]]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "no id"), (5, "repeated id")], "doc_id long, text string")
+    listed = docs.where("doc_id % 3 = 2").select("doc_id").unionByName(docs.select("doc_id").where("doc_id is null"))
+    by_list = sorted(map(str, score_by_models(docs, listed.unionByName(listed)).collect()))
+    assert by_list == sorted(map(str, score_by_models(docs, "doc_id % 3 = 2").collect()))
+    assert len(by_list) == len(texts) + 2
