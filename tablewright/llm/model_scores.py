@@ -28,9 +28,9 @@ from tablewright.llm.words import NON_SPACE_BYTES, TextBlock, mix, text_blocks,
 from tablewright.plans.tables import load, saved
 
 #: Bytes of text in a block; a longer text is a block by itself.
-BLOCK_TEXT = 8 << 20
+BLOCK_TEXT = 4 << 20
 #: Bytes of text for each range of hashes; a range's counts from all blocks are added up at once.
-RANGE_TEXT = 16 << 20
+RANGE_TEXT = 8 << 20
 #: Words of evidence for which the word model counts in the pair model.
 BACKOFF = 20.0
 SMOOTHING = 0.5
