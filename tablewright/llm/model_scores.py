@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
-from tablewright.llm.blocks import numbered_blocks, one_list
+from tablewright.llm.blocks import numbered_blocks, one_list, pack, unpack
 from tablewright.llm.words import NON_SPACE_BYTES, TextBlock, mix, text_blocks, whole_groups, word_hashes
 from tablewright.plans.tables import load, saved
 
 #: Bytes of text in a block; a longer text is a block by itself.
 BLOCK_TEXT = 4 << 20
 #: Bytes of text for each range of hashes; a range's counts from all blocks are added up at once.
-RANGE_TEXT = 8 << 20
+RANGE_TEXT = 4 << 20
 #: Words of evidence for which the word model counts in the pair model.
 BACKOFF = 20.0
 SMOOTHING = 0.5
@@ -110,8 +110,8 @@ def _count(ranges: int):
                         pa.array(places[cuts].astype(np.int64)),
                         pa.array(np.full(len(cuts), number.as_py())),
                         pa.array([_pack(np.diff(terms[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
-                        pa.array([_pack(target[a:b]) for a, b in parts], pa.binary()),
-                        pa.array([_pack(background[a:b]) for a, b in parts], pa.binary()),
+                        pa.array([pack(target[a:b]) for a, b in parts], pa.binary()),
+                        pa.array([pack(background[a:b]) for a, b in parts], pa.binary()),
                     ],
                     ["range", "block", "terms", "target", "background"],
                 )
@@ -137,7 +137,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     terms, place = np.unique(np.concatenate(sent), return_inverse=True)
     totals = []
     for name in ("target", "background"):
-        counts = np.concatenate([_unpack(x, np.int64) for x in table[name].to_pylist()])
+        counts = np.concatenate([unpack(x) for x in table[name].to_pylist()])
         totals.append(np.bincount(place, counts, len(terms)).astype(np.int64))
     ends = np.cumsum([0, *map(len, sent)])
     blocks = table["block"].to_numpy()
