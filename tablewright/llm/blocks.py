@@ -16,6 +16,8 @@ from tablewright.llm.words import text_blocks
 
 #: Bytes of text in a block; a longer text is a block by itself.
 BLOCK_TEXT = 16 << 20
+#: Blocks in a file, and so the most that a task reads back at once.
+BLOCKS_PER_FILE = 2
 
 
 def numbered_blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_TEXT) -> Iterator[tuple[int, pa.RecordBatch]]:

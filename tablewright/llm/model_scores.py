@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
-from tablewright.llm.blocks import numbered_blocks, one_list, pack, unpack
+from tablewright.llm.blocks import BLOCKS_PER_FILE, numbered_blocks, one_list, pack, unpack
 from tablewright.llm.words import NON_SPACE_BYTES, TextBlock, mix, text_blocks, whole_groups, word_hashes
 from tablewright.plans.tables import load, saved
 
@@ -209,7 +209,7 @@ def score_by_models(
     blocks = rows.mapInArrow(
         _compress_blocks, f"block long, ids array<{kind}>, ends array<long>, texts binary, targets array<long>"
     )
-    blocks = saved(blocks, "score-texts")
+    blocks = saved(blocks, "score-texts", rows_per_file=BLOCKS_PER_FILE)
     ranges = (blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0) // RANGE_TEXT + 1
     taught = blocks
     if listed:

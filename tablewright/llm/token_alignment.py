@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
 from tablewright.llm.byte_pairs import WORD_PATTERN
-from tablewright.llm.blocks import number_values, numbered_blocks, one_list, ragged_take
+from tablewright.llm.blocks import BLOCKS_PER_FILE, number_values, numbered_blocks, one_list, ragged_take
 from tablewright.plans.tables import load, saved
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
@@ -215,6 +215,7 @@ def align_tokenizers(
         ),
         "aligned-tokens",
         "zstd",
+        BLOCKS_PER_FILE,
     )
     each = F.posexplode(F.arrays_zip("pairs", "holders")).alias("number", "p")
     held = blocks.select(F.col("block").alias("holder"), each).select("holder", "number", "p.pairs", "p.holders")

@@ -7,12 +7,15 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 import tokenizers
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tablewright.llm import token_alignment
+from tablewright.llm.blocks import BLOCKS_PER_FILE
 from tablewright.llm.token_alignment import (
     BYTE_LEVEL_FILE, PIECE_FILE, align_tokenizers, byte_level_ranks, sentence_pieces, token_groups,
 )
@@ -92,3 +95,11 @@ def test_groups_end_where_both_sides_end(a, b):
 
 def test_empty_table(spark, files):
     assert align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
+
+
+def test_a_file_holds_few_blocks(spark, files, monkeypatch):
+    monkeypatch.setattr(token_alignment, "BLOCK_TEXT", 10)
+    docs = spark.createDataFrame([(i, "ten letters") for i in range(9)], "doc_id long, text string").coalesce(1)
+    aligned = align_tokenizers(docs, *files)
+    blocks = [pq.read_metadata(f.removeprefix("file://")).num_rows for f in aligned.inputFiles() if "aligned-tokens" in f]
+    assert sum(blocks) == 9 and max(blocks) <= BLOCKS_PER_FILE
