@@ -77,16 +77,23 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Two such texts share a spelling once at most one character is taken out of
     each, so candidates are found by an equality join on those spellings; all
-    pairs are never compared.
+    pairs are never compared. Spellings and texts are moved as 64-bit hashes, and
+    the texts of candidates are then fetched and compared, so that hashes which
+    agree by chance do no harm.
     """
 
+    def texts(df: DataFrame, name: str) -> DataFrame:
+        return df.select(col(df.columns[0]).alias(name)).where(F.col(name) != "").distinct()
+
     def spellings(df: DataFrame, name: str) -> DataFrame:
-        texts = df.select(col(df.columns[0]).alias(name)).where(F.col(name) != "").distinct()
         places = F.sequence(F.lit(1), F.length(name))
         shorter = F.transform(places, lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
         every = F.array_distinct(F.concat(F.array(name), shorter))
-        return texts.select(name, F.explode(every).alias("spelling")).select(name, F.xxhash64("spelling").alias(f"{name}_key"))
+        keys = F.transform(every, lambda spelling: F.xxhash64(spelling))
+        return df.select(F.xxhash64(name).alias(f"{name}_id"), F.explode(keys).alias(f"{name}_key"))
 
+    left, right = texts(left, "left"), texts(right, "right")
     candidates = spellings(left, "left").join(spellings(right, "right"), F.col("left_key") == F.col("right_key"))
-    pairs = candidates.select("left", "right").distinct()
-    return pairs.withColumn("edits", F.levenshtein("left", "right", 1)).where("edits >= 0")
+    pairs = candidates.select("left_id", "right_id").distinct()
+    pairs = pairs.join(left, F.col("left_id") == F.xxhash64("left")).join(right, F.col("right_id") == F.xxhash64("right"))
+    return pairs.select("left", "right", F.levenshtein("left", "right", 1).alias("edits")).where("edits >= 0")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright import add_row_number, dedupe_audit, deduplicate, dropped_duplicates, filter_table, join_tables
+from tablewright.operators.matching import within_one_edit
 from tablewright.plans import joins
 
 
@@ -135,3 +138,10 @@ def test_sort_spreads_a_repeated_key_over_partitions(spark):
     assert max(r["count"] for r in sizes) < 2000
     ordered = [r["k"] for r in filter_table(df, order_by=["k"]).collect()]
     assert ordered == sorted(ordered)
+
+
+def test_near_equal_texts_are_matched_without_moving_them(spark):
+    words = spark.createDataFrame([("a",), ("ab",)], "w string")
+    plan = within_one_edit(words, words)._jdf.queryExecution().optimizedPlan().toString()
+    for side in ("left", "right"):
+        assert re.search(rf"Project \[xxhash64\({side}#\d+, 42\) AS {side}_id#\d+L, {side}_key#\d+L\]", plan)
