@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright import add_row_number, dedupe_audit, deduplicate, dropped_duplicates, filter_table, join_tables
 from tablewright.operators.matching import within_one_edit
+from tablewright.operators.profile import key_candidates
 from tablewright.plans import joins
 
 
@@ -145,3 +146,9 @@ def test_near_equal_texts_are_matched_without_moving_them(spark):
     plan = within_one_edit(words, words)._jdf.queryExecution().optimizedPlan().toString()
     for side in ("left", "right"):
         assert re.search(rf"Project \[xxhash64\({side}#\d+, 42\) AS {side}_id#\d+L, {side}_key#\d+L\]", plan)
+
+
+def test_key_candidates_are_counted_by_hashes_for_one_first_column_at_a_time(spark):
+    table = spark.createDataFrame([("a", "b", "c")], "x string, y string, z string")
+    plan = key_candidates(table)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Aggregate \[position#\d+, hash1#\d+L, hash2#\d+L, unknown#\d+\]", plan)) == 3
