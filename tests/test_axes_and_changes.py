@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators import profile
 from tablewright.operators.changes import compare_by_key
 from tablewright.operators.filtering import preview_per_group
 from tablewright.operators.matching import within_one_edit
@@ -113,6 +114,15 @@ def test_minimal_keys_equal_trying_every_set(spark):
         assert {tuple(r) for r in minimal_keys(df).collect()} == {(",".join(names[i] for i in k), len(k)) for k in keys}
 
 
+@pytest.mark.parametrize("equal_hashes", [False, True])
+def test_minimal_keys_of_rows_beyond_the_first(spark, monkeypatch, equal_hashes):
+    monkeypatch.setattr(profile, "FIRST_ROWS", 2)
+    if equal_hashes:
+        monkeypatch.setattr(profile, "_hashed", lambda values, seed: F.lit(seed))
+    df = spark.createDataFrame([(i // 2, i % 2, i % 3, None) for i in range(40)], "a long, b long, c long, d string")
+    assert bag(minimal_keys(df)) == Counter({("a,b", 2): 1, ("a,c", 2): 1})
+
+
 def test_profile_grows_without_its_earlier_rows(spark, scratch):
     folder = os.path.join(scratch, "summaries")
     rows = spark.range(60_000).select(
