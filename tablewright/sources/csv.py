@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablewright.plans.tables import saved
+
 # Writer options under which text survives a round trip: quotes are escaped
 # by doubling them, and leading and trailing white space is kept.
 FREE_TEXT_WRITE = {
@@ -57,11 +59,12 @@ def write_csv(
     """Replace the folder at `path` with CSV part files of `df`.
 
     With `single_file=True` the folder holds exactly one part file. The rows
-    are shuffled into one partition first, so everything upstream still runs
-    in parallel and only the final write is a single task.
+    are first saved as Parquet under the session's checkpoint folder, so everything
+    upstream still runs in parallel, and the single task that writes the file
+    reads compressed columns, which are far smaller than shuffled rows.
     """
     if single_file:
-        df = df.repartition(1)
+        df = saved(df, "single-file-rows", compression="zstd").coalesce(1)
     writer = df.write.mode("overwrite").option("header", header)
     for key, value in options.items():
         writer = writer.option(key, value)

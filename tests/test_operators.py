@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import collections
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from tablewright import (
     union_tables,
     write_csv,
 )
+from tablewright.plans.tables import checkpoint_base
 
 PEOPLE = """ID,name,city,age
 1,Ada,Oslo,36
@@ -386,6 +388,17 @@ def test_single_file_write_has_one_part(spark, scratch, people):
     assert read_csv(spark, out).count() == 8
 
 
+def test_single_file_is_written_from_compressed_columns(spark, scratch):
+    def saved_bytes():
+        folder = pathlib.Path(checkpoint_base(spark).removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.glob("tablewright/single-file-rows-*/*.parquet"))
+
+    before, out = saved_bytes(), pathlib.Path(scratch, "single")
+    write_csv(spark.range(200_000).selectExpr("id", "concat('place-', id % 50) as place"), str(out), single_file=True)
+    (part,) = out.glob("part-*")
+    assert 0 < saved_bytes() - before < part.stat().st_size / 2
+
+
 def test_lossless_options_keep_text_exactly(spark, scratch):
     from tablewright.sources.csv import LOSSLESS_READ, LOSSLESS_WRITE
 
