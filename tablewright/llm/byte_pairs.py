@@ -2,37 +2,37 @@
 
 A text is first split into words by the tokenizer's pattern, and each word is
 encoded by itself: starting from its bytes, the adjacent pair with the lowest
-rank is merged until no pair has a rank. That fold is written with Spark's
-higher-order functions and runs once for each distinct word of all texts. The
-tokens then return to the blocks of texts that hold the word, where the texts,
-by now a list of word numbers, are put together.
-
-While a word is merged, each of its tokens is one character, and a lower rank is
-a higher character. The best pair is then the largest of the pairs' merged
-characters, and merging all its occurrences is one text replacement. Ranks made
-by merging in order of rank, as those of published tokenizers, give the same
-tokens whether equal pairs are merged together or one at a time.
+rank is merged until no pair has a rank. Words repeat, so a task merges each
+distinct word of a block of texts once, and all of a block's words side by side:
+every step merges the best pair of each word that still has one. Texts stay in
+the task that reads them.
+
+A step merges all occurrences of a word's best pair. Ranks made by merging in order
+of rank, as those of published tokenizers, give the same tokens whether equal pairs
+are merged together or one at a time.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
 import re
-import zlib
-from collections.abc import Iterator
+from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
-from tablewright.llm.blocks import number_values, numbered_blocks, one_list, pack, ragged_take, unpack
+from tablewright.llm.blocks import ragged_take
+from tablewright.llm.words import text_blocks
 from tablewright.plans.tables import load
 
 #: How texts are split into words before their bytes are merged.
@@ -41,9 +41,10 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: No word reaches over a space that stands before a visible character.
 _PARTS = re.compile(r"(?= \S)")
-_MAPS = 1 << 14
-_FIRST_CHARACTER = 0x100
-_DONE = "\x01"
+#: Texts without these have a visible character after every space.
+_OTHER_SPACES = re.compile(r" \s| \Z|\0")
+_BLOCK_TEXT = 8 << 20
+_NO_RANK = np.iinfo(np.int32).max
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,113 +53,97 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _character(number: int) -> str:
-    """A character for each number; those kept for UTF-16 pairs are left out."""
-    return chr(number if number < 0xD800 else number + 0x800)
+class PairRanks(NamedTuple):
+    """The tokens of single bytes, and all pairs of tokens that can be merged.
 
+    A pair is `left * size + right`; `pairs` is sorted and `merged` has each pair's token.
+    """
 
-def _highest(ranks: dict[bytes, int]) -> int:
-    return _FIRST_CHARACTER + max(ranks.values())
-
+    single: np.ndarray
+    size: int
+    pairs: np.ndarray
+    merged: np.ndarray
 
-def _rank_map(ranks: dict[bytes, int]) -> Column:
-    """All pairs of tokens that can be merged, as a constant array of small maps.
 
-    Spark looks a key up in a map by comparing it with every key, so pairs are
-    dealt out to maps by their CRC-32. The value is the merged token and the pair.
-    """
-    top = _highest(ranks)
-    maps: list[dict[str, str]] = [{} for _ in range(_MAPS)]
+def pair_ranks(ranks: dict[bytes, int]) -> PairRanks:
+    size = max(ranks.values()) + 1
+    merged: dict[int, int] = {}
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
             if left is not None and right is not None:
-                pair = _character(top - left) + _character(top - right)
-                maps[zlib.crc32(pair.encode()) % _MAPS][pair] = _character(top - rank) + pair
-    return F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), "array<map<string,string>>")
-
-
-def merge_pairs(word: Column, ranks: dict[bytes, int]) -> Column:
-    """The tokens of a binary `word`, one character each; `token_ids` gives their ids."""
-    rank_map, top = _rank_map(ranks), _highest(ranks)
-
-    def merged_pair(left: Column, right: Column) -> Column:
-        pair = F.concat(left, right)
-        return F.try_element_at(F.get(rank_map, (F.crc32(pair.cast("binary")) % _MAPS).cast("int")), pair)
-
-    def merge_best(tokens: Column, best: Column) -> Column:
-        merged = F.replace(tokens, F.substring(best, 2, 2), F.substring(best, 1, 1))
-        return F.coalesce(merged, F.concat(tokens, F.lit(_DONE)))
-
-    def step(tokens: Column, _: Column) -> Column:
-        first = F.split(F.substring(tokens, F.lit(1), F.length(tokens) - 1), "")
-        second = F.split(F.substring(tokens, F.lit(2), F.length(tokens)), "")
-        best = F.array_max(F.zip_with(first, second, merged_pair))
-        done = (F.length(tokens) < 2) | F.endswith(tokens, F.lit(_DONE))
-        # The inner fold over one value computes the best pair once.
-        return F.when(done, tokens).otherwise(F.aggregate(F.array(best), tokens, merge_best))
-
-    every_byte = "".join(map(chr, range(256)))
-    start = "".join(_character(top - ranks[bytes([b])]) for b in range(256))
-    tokens = F.translate(F.decode(word, "ISO-8859-1"), every_byte, start)
-    steps = F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(word)))
-    return F.rtrim(F.aggregate(steps, tokens, step), F.lit(_DONE))
-
-
-def token_ids(characters: str, top: int) -> np.ndarray:
-    codes = np.frombuffer(characters.encode("utf-32-le"), dtype=np.uint32).astype(np.int32)
-    return top - np.where(codes < 0xD800, codes, codes - 0x800)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, list[np.ndarray], dict[str, int]]]:
-    """Number, rows and distinct parts of each block of texts, and which parts each text consists of."""
-    for number, rows in numbered_blocks(batches):
-        parts: dict[str, int] = {}
-        texts = rows.column(1).to_pylist()
-        chosen = [np.array(number_values(_PARTS.split(t), parts) if t else [], np.int64) for t in texts]
-        yield number, rows, chosen, parts
-
-
-def _words(parts: dict[str, int]) -> tuple[dict[str, int], list[list[int]]]:
-    """The distinct words of all parts, numbered, and each part's words."""
-    find_words = regex.compile(WORD_PATTERN).findall
-    words: dict[str, int] = {}
-    return words, [number_values(find_words(p), words) for p in parts]
-
-
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, _, _, parts in _blocks(batches):
-        words, _ = _words(parts)
-        numbers, found = np.arange(len(words), dtype=np.int32), [w.encode() for w in words]
-        columns = [pa.array(np.full(len(words), number)), pa.array(numbers), pa.array(found, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["block", "number", "word"])
-
-
-def _number_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block: its ids, and each text as numbers of the block's words."""
-    for number, rows, chosen, parts in _blocks(batches):
-        _, of_part = _words(parts)
-        sizes = np.array([len(p) for p in of_part], dtype=np.int64)
-        numbers = np.array([n for p in of_part for n in p], dtype=np.int32)
-        counts = pa.array([int(sizes[c].sum()) for c in chosen], pa.int32())
-        places = pa.array([pack(numbers[ragged_take(sizes, np.concatenate(chosen))])], pa.binary())
-        columns = [pa.array([number]), one_list(rows.column(0)), one_list(counts), places]
-        yield pa.RecordBatch.from_arrays(columns, ["block", "ids", "counts", "places"])
-
-
-def _join_tokens(top: int):
-    def run(texts: pa.Table, words: pa.Table) -> pa.Table:
-        # Both are one block's: a single row of texts, and the tokens of its words.
-        ids, counts, places = (texts.column(c).combine_chunks() for c in ("ids", "counts", "places"))
-        merged = words.sort_by("number")["tokens"].to_pylist()
-        sizes = np.array([len(t) for t in merged], dtype=np.int64)
-        places = unpack(places[0].as_py())
-        tokens = token_ids("".join(merged), top)[ragged_take(sizes, places)]
-        # A text's tokens end where those of its last word do.
-        ends = np.concatenate(([0], np.cumsum(sizes[places])))[np.concatenate(([0], np.cumsum(counts.flatten().to_numpy())))]
-        return pa.table({"id": ids.flatten(), "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens))})
-
-    return run
+                merged[left * size + right] = rank
+    pairs = np.array(sorted(merged), dtype=np.int64)
+    single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+    return PairRanks(single, size, pairs, np.array([merged[p] for p in pairs.tolist()], dtype=np.int32))
+
+
+def _ranks_at(places: np.ndarray, tokens: np.ndarray, word: np.ndarray, known: PairRanks) -> np.ndarray:
+    """The rank of the pair that begins at each place; a word's last token begins none."""
+    found = np.full(len(places), _NO_RANK, dtype=np.int32)
+    inside = np.flatnonzero(places + 1 < len(tokens))
+    inside = inside[word[places[inside]] == word[places[inside] + 1]]
+    if len(inside) and len(known.pairs):
+        pairs = tokens[places[inside]].astype(np.int64) * known.size + tokens[places[inside] + 1]
+        at = np.minimum(np.searchsorted(known.pairs, pairs), len(known.pairs) - 1)
+        found[inside] = np.where(known.pairs[at] == pairs, known.merged[at], _NO_RANK)
+    return found
+
+
+def merge_pairs(words: list[bytes], known: PairRanks) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all words, one word after another, and how many each word has."""
+    tokens = known.single[np.frombuffer(b"".join(words), dtype=np.uint8)]
+    word = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
+    rank = _ranks_at(np.arange(len(tokens)), tokens, word, known)
+    ended = [(word[:0], tokens[:0])]
+    while len(tokens):
+        begins = np.concatenate(([0], np.flatnonzero(word[1:] != word[:-1]) + 1))
+        best = np.repeat(np.minimum.reduceat(rank, begins), np.diff(begins, append=len(word)))
+        more = best != _NO_RANK
+        ended.append((word[~more], tokens[~more]))
+        tokens, word, rank, best = tokens[more], word[more], rank[more], best[more]
+        merges = np.flatnonzero(rank == best)
+        # Where equal pairs overlap, as in "aaa", every other one is merged, from the left.
+        order = np.arange(len(merges))
+        apart = np.diff(merges, prepend=-2) != 1
+        merges = merges[(order - np.maximum.accumulate(np.where(apart, order, 0))) % 2 == 0]
+        tokens[merges] = rank[merges]
+        left = np.ones(len(tokens), dtype=bool)
+        left[merges + 1] = False
+        tokens, word, rank = tokens[left], word[left], rank[left]
+        merges -= np.arange(len(merges))
+        changed = np.concatenate((merges, merges[merges > 0] - 1))
+        rank[changed] = _ranks_at(changed, tokens, word, known)
+    word, tokens = (np.concatenate(column) for column in zip(*ended))
+    return tokens[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+
+def _parts(text: str) -> list[str]:
+    """A text cut before each space that a visible character follows."""
+    return _PARTS.split(text) if _OTHER_SPACES.search(text) else text.replace(" ", "\0 ").split("\0")
+
+
+def _numbered(groups: Iterable[list[str]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct values, all groups' values as their numbers, and where each group's begin and end."""
+    # Looking up a new value gives it the next number.
+    known: dict[str, int] = defaultdict(count().__next__)
+    numbers, ends = array("i"), [0]
+    for group in groups:
+        numbers.extend(map(known.__getitem__, group))
+        ends.append(len(numbers))
+    return list(known), np.array(numbers, dtype=np.int32), np.array(ends)
+
+
+def _encode(texts: list[str | None], known: PairRanks) -> pa.ListArray:
+    """The tokens of each text. Distinct parts are split into words once, distinct words merged once."""
+    parts, of_texts, text_ends = _numbered(_parts(t) if t else [] for t in texts)
+    words, of_parts, part_ends = _numbered(map(regex.compile(WORD_PATTERN).findall, parts))
+    tokens, sizes = merge_pairs([w.encode() for w in words], known)
+    for members, ends in ((of_parts, part_ends), (of_texts, text_ends)):
+        tokens, sizes = tokens[ragged_take(sizes, members)], sizes[members]
+        sizes = np.diff(np.concatenate(([0], np.cumsum(sizes)))[ends])
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens))
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -167,20 +152,20 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     `ranks` must have a rank for every single byte. Texts are plain text: what looks
     like a special token is encoded like anything else. Missing and empty texts
     have no tokens. There is one row per row of `docs`, repeated ones and those
-    without an id included; other columns play no part. `docs` is read twice and
-    should be a saved table.
+    without an id included; other columns play no part.
     """
-    kind = docs.select(col(id_col)).schema[0].dataType.simpleString()
+    known = pair_ranks(ranks)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(1), _BLOCK_TEXT):
+                rows = batch.slice(block.first, block.last - block.first)
+                tokens = _encode(rows.column(1).to_pylist(), known)
+                yield pa.RecordBatch.from_arrays([rows.column(0), tokens], ["id", "tokens"])
+
     rows = docs.select(col(id_col).alias("id"), col(text_col).alias("text"))
-    words = rows.mapInArrow(_distinct_words, "block long, number int, word binary")
-    holders = words.groupBy("word").agg(F.collect_list(F.struct("block", "number")).alias("holders"))
-    merged = holders.select("holders", merge_pairs(F.col("word"), ranks).alias("tokens"))
-    merged = merged.select(F.explode("holders").alias("h"), "tokens").select("h.block", "h.number", "tokens")
-    texts = rows.mapInArrow(_number_texts, f"block long, ids array<{kind}>, counts array<int>, places binary")
-    joined = texts.groupBy("block").cogroup(merged.groupBy("block")).applyInArrow(
-        _join_tokens(_highest(ranks)), f"id {kind}, tokens array<int>"
-    )
-    return joined.withColumnRenamed("id", id_col)
+    kind = rows.schema[0].dataType.simpleString()
+    return rows.mapInArrow(encode, f"id {kind}, tokens array<int>").withColumnRenamed("id", id_col)
 
 
 def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], tokens_col: str = "tokens", name: str = "decoded") -> DataFrame:

@@ -33,6 +33,11 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks):
         assert bytes(row["decoded"]) == text.encode()
 
 
+def test_texts_are_encoded_where_they_are_read(spark, ranks, small_tables):
+    encoded = encode_texts(spark.read.parquet(f"{small_tables}/documents.parquet"), ranks)
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table(spark, ranks):
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), ranks).count() == 0
 
