@@ -13,6 +13,10 @@ and size, with bisection where a step would leave the bracket.
 Rates become whole copies by a draw that depends on the document alone. What a source
 then misses or has too much is made up by one copy more or less of as many of
 its documents as that takes.
+
+So a rule for each source and a short list of exceptions say how often any document
+is taken. `balance_sources` finds both from the sizes alone, and `take_copies`
+applies them to whole documents, which stay where they are.
 """
 
 from __future__ import annotations
@@ -31,20 +35,23 @@ CLOSE = 1e-6
 NEAR_TARGET = 5e-4
 
 
-def sized_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Per row of `docs`: `id`, `source`, `size` in words between white space, a
-    draw in [0, 1) that follows from id and text, and a row number."""
+def mixing_columns(id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> list[Column]:
+    """What a document's copies follow from: `source`, `size` in words between white
+    space, a `draw` in [0, 1) that follows from id and text, and its number `row`.
+
+    The number is the same in every scan of a saved table."""
     text = F.coalesce(col(text_col), F.lit(""))
-    return saved(
-        docs.select(
-            col(id_col).alias("id"),
-            col(source_col).alias("source"),
-            F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
-            (F.shiftrightunsigned(F.xxhash64(col(id_col), text), 11) / F.lit(float(1 << 53))).alias("draw"),
-            F.monotonically_increasing_id().alias("row"),
-        ),
-        "mix-sizes",
-    )
+    return [
+        col(source_col).alias("source"),
+        F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
+        (F.shiftrightunsigned(F.xxhash64(col(id_col), text), 11) / F.lit(float(1 << 53))).alias("draw"),
+        F.monotonically_increasing_id().alias("row"),
+    ]
+
+
+def sized_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """Per row of `docs`: `id` and the `mixing_columns`."""
+    return saved(docs.select(col(id_col).alias("id"), *mixing_columns(id_col, text_col, source_col)), "mix-sizes")
 
 
 def shared_targets(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0) -> DataFrame:
@@ -135,28 +142,30 @@ def mix_documents(sized: DataFrame, targets: DataFrame, most: int = 3) -> DataFr
     in the balance and stay as they are, with one copy. The same rows give the
     same copies on every run.
     """
+    return take_copies(sized, *balance_sources(sized, targets, most), most)
+
+
+def balance_sources(sized: DataFrame, targets: DataFrame, most: int = 3) -> tuple[DataFrame, DataFrame]:
+    """The rule of each source and the exceptions to it, for `take_copies`.
+
+    The exceptions are the few documents, by `row`, that get a copy more or less
+    so that their source meets its target.
+    """
     tilts = balancing_tilts(sized, targets, most).select(F.col("source").alias("s"), "mean", "tilt")
-    goals = saved(targets, "mix-targets").withColumnRenamed("source", "goal_source")
-    x = F.col("size") / (F.col("size") + F.col("mean"))
-    drawn = (
-        sized.join(goals, F.col("source").eqNullSafe(F.col("goal_source")))
-        .drop("goal_source")
-        .join(tilts, F.col("source").eqNullSafe(F.col("s")), "left")
-        .withColumn("copies", F.when(F.col("size") == 0, 1).otherwise(F.floor(_rate(F.col("tilt"), x, most) + F.col("draw"))))
-        .withColumn("copies", F.least(F.col("copies"), F.lit(most)).cast("long"))
-        .drop("s", "mean", "tilt")
-    )
-    drawn = saved(drawn, "mix-drawn")
+    goals = saved(targets, "mix-targets").withColumnRenamed("source", "rule_source")
+    rules = goals.join(tilts, F.col("rule_source").eqNullSafe(F.col("s")), "left").drop("s")
+    rules = saved(rules, "mix-rules")
+    drawn = saved(_drawn(sized, rules, most), "mix-drawn")
     sums = drawn.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("short"))
     short = saved(sums.withColumnRenamed("source", "s"), "mix-short")
     changes = None
     while True:
-        rows = drawn if changes is None else _changed(drawn, changes)
+        rows = drawn if changes is None else _changed(drawn, _summed(changes))
         picks = _closing_changes(rows, short, most)
-        if picks.isEmpty():
-            break
         changed = picks.select("changed", "change")
         changes = changed if changes is None else changes.unionByName(changed)
+        if picks.isEmpty():
+            break
         made = picks.groupBy(F.col("s").alias("p")).agg(F.sum(F.col("change") * F.col("size")).alias("made"))
         short = saved(
             short.join(made, F.col("s").eqNullSafe(F.col("p")), "left").select(
@@ -164,7 +173,26 @@ def mix_documents(sized: DataFrame, targets: DataFrame, most: int = 3) -> DataFr
             ),
             "mix-short",
         )
-    return drawn if changes is None else _changed(drawn, changes)
+    return rules, saved(_summed(changes), "mix-changes")
+
+
+def take_copies(docs: DataFrame, rules: DataFrame, changes: DataFrame, most: int = 3) -> DataFrame:
+    """Add `source_size`, `target` and `copies` to documents that have the `mixing_columns`.
+
+    Both other tables are small beside the documents and go to every task, so
+    that wide documents need no shuffle.
+    """
+    return _changed(_drawn(docs, rules, most), changes)
+
+
+def _drawn(docs: DataFrame, rules: DataFrame, most: int) -> DataFrame:
+    x = F.col("size") / (F.col("size") + F.col("mean"))
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(_rate(F.col("tilt"), x, most) + F.col("draw")))
+    return (
+        docs.join(F.broadcast(rules), F.col("source").eqNullSafe(F.col("rule_source")))
+        .withColumn("copies", F.least(copies, F.lit(most)).cast("long"))
+        .drop("rule_source", "mean", "tilt")
+    )
 
 
 def _closing_changes(rows: DataFrame, short: DataFrame, most: int) -> DataFrame:
@@ -204,9 +232,12 @@ def _closing_changes(rows: DataFrame, short: DataFrame, most: int) -> DataFrame:
     return saved(queued.where(closer).select("s", "changed", "change", "size"), "mix-repairs")
 
 
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("changed").agg(F.sum("change").alias("change"))
+
+
 def _changed(drawn: DataFrame, changes: DataFrame) -> DataFrame:
-    total = changes.groupBy("changed").agg(F.sum("change").alias("change"))
-    rows = drawn.join(total, F.col("row") == F.col("changed"), "left")
+    rows = drawn.join(changes, F.col("row") == F.col("changed"), "left")
     return rows.withColumn("copies", F.col("copies") + F.coalesce("change", F.lit(0))).drop("changed", "change")
 
 

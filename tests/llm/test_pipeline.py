@@ -49,3 +49,16 @@ def test_mixing_repeated_rows_meets_the_targets(spark, small_tables):
     # Source a has a sixth of all words and may at most be taken three times.
     total = docs.agg(F.sum(F.size(F.split(F.trim("text"), " ")))).first()[0]
     assert {s: n / total for s, n in sizes.items()} == pytest.approx({"a": 1 / 2, "b": 1 / 3, "c": 1 / 6}, abs=0.02)
+
+
+def test_mixing_leaves_texts_in_place(spark, small_tables):
+    source = F.when(F.col("id") % 3 == 0, "a").otherwise("b")
+    rows = spark.range(50_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), source.alias("source"))
+    docs = saved(rows, "many-documents")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        plan = corpus_pipeline.mix_sources(spark, docs, small_tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
