Linked records: follow only keys that several records share (person_spend_report)

Symptom: Reporting spend per person read 16.3 million rows for tables of 2.65 million, most of them while linking contacts and leads.
Evidence: Every e-mail address and phone number was a node of the link graph, though few have more than one holder, and each round read all these links again. Records were then saved and read twice for group sizes that this report doesn't use.
Fix: One aggregate finds the keys with several holders, and only those holders are linked, to the smallest of them. Group sizes are joined so that Spark leaves them out where they aren't used.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1465 -> 627 s, shuffle 7.45 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 0.93 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 403 -> 377 MB; at 6 GB of input CPU 7554 -> 2571 s, shuffle 53.74 -> 17.38 GB, spill 0.17 -> 0.17 GB, read 28.13 -> 6.20 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 950 -> 950 MB; with hot keys, at 1 GB of input CPU 1258 -> 649 s, shuffle 7.39 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 0.92 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 438 -> 438 MB.

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import col, fresh_name
 from tablewright.operators.components import components
-from tablewright.plans.tables import saved
 
 
 def shared_identity(
@@ -52,20 +51,24 @@ def linked_records(df: DataFrame, record: str, keys: Sequence[str], group: str =
     (the size of that group).
     """
     # Records sort before keys, so a group with any record is named by its smallest one.
-    nodes = F.array_compact(
-        F.array(F.concat(F.lit("a"), col(record)), *[F.concat(F.lit(f"b{i}:"), col(k)) for i, k in enumerate(keys)])
+    held = df.select(
+        F.concat(F.lit("a"), col(record)).alias("record"),
+        F.array_compact(F.array(*[F.concat(F.lit(f"b{i}:"), col(k)) for i, k in enumerate(keys)])).alias("keys"),
     )
-    held = df.select(nodes.alias("nodes")).where(F.size("nodes") > 1)
-    links = held.select(F.col("nodes")[0].alias("a"), F.explode("nodes").alias("b"))
-    found = components(links)
+    # A row without a record stands for its first key.
+    holders = held.select(F.coalesce("record", F.col("keys")[0]).alias("holder"), F.explode("keys").alias("key"))
+    # Most keys have one holder and link nothing. The holders of others are linked to the smallest of them.
+    shared = holders.groupBy("key").agg(F.min("holder").alias("first"), F.max("holder").alias("last")).where("first < last")
+    found = components(holders.join(shared, "key").select(F.col("holder").alias("a"), F.col("first").alias("b")))
+    linked = found.where("node LIKE 'a%'")
+    sizes = linked.groupBy(F.col("component").alias("smallest")).agg(F.count(F.lit(1)).alias("size"))
+    # Each group has one size, so Spark leaves this join out where sizes aren't used.
+    linked = linked.join(sizes, F.col("component") == F.col("smallest"), "left").select("node", "component", "size")
     records = df.select(col(record).alias("record")).where("record IS NOT NULL").distinct()
-    named = records.join(found, F.concat(F.lit("a"), "record") == F.col("node"), "left").select(
-        "record", F.coalesce(F.substr("component", F.lit(2)), "record").alias("first")
-    )
-    named = saved(named, "linked-records")
-    sizes = named.groupBy(F.col("first").alias("smallest")).agg(F.count(F.lit(1)).alias("records"))
-    return named.join(sizes, F.col("first") == F.col("smallest")).select(
-        F.col("record").alias(record), F.col("first").alias(group), "records"
+    return records.join(linked, F.concat(F.lit("a"), "record") == F.col("node"), "left").select(
+        F.col("record").alias(record),
+        F.coalesce(F.substr("component", F.lit(2)), "record").alias(group),
+        F.coalesce("size", F.lit(1)).alias("records"),
     )
 
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tablewright.operators import matching
 from tablewright.operators.components import components
 from tablewright.operators.matching import linked_records
 from tablewright.operators.profile import conflicting_values, key_candidates, shared_values
@@ -54,6 +55,17 @@ def test_linked_records_follow_chains_and_rows_without_a_record(spark):
     assert rows(linked_records(table.limit(0), "name", ["mail"])) == []
 
 
+def test_linked_records_follow_only_keys_that_several_records_share(spark, monkeypatch):
+    followed = []
+    monkeypatch.setattr(matching, "components", lambda links: followed.extend(rows(links)) or components(links))
+    table = spark.createDataFrame(
+        [("a", "1", "x"), ("b", "2", "x"), ("b", "2", "x"), ("c", "3", "y"), ("d", None, None), (None, "4", None), (None, None, None)],
+        "name string, mail string, phone string",
+    )
+    assert rows(linked_records(table, "name", ["mail", "phone"])) == [("a", "a", 2), ("b", "a", 2), ("c", "c", 1), ("d", "d", 1)]
+    assert {(a, b) for a, b in followed if a != b} == {("ab", "aa")}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(0, 40)]
     star = [(100, i) for i in range(101, 140)]
