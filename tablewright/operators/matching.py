Person table: vote on values and sizes in one pass (person_master_table)

Symptom: After people were found, the table of best values saved them, read them twice and shuffled them again to list every person.
Evidence: The plan had a distinct over all persons, one aggregate for each column's winner, another to put the winners side by side, and a join back to the persons.
Fix: Each record brings its person and group size into the votes, and one aggregate then picks the winner of every column. Records without any value stay in as a row of NULLs. People are joined by their record's name, so the rows already grouped by it aren't shuffled again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1497 -> 719 s, shuffle 7.85 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 0.79 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 405 MB; at 6 GB of input CPU 8418 -> 2512 s, shuffle 56.06 -> 16.66 GB, spill 0.00 -> 0.00 GB, read 27.77 -> 5.38 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 604 -> 675 MB; with hot keys, at 1 GB of input CPU 1618 -> 677 s, shuffle 7.85 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 0.79 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 405 MB.

@@ -60,12 +60,12 @@ def linked_records(df: DataFrame, record: str, keys: Sequence[str], group: str =
     # Most keys have one holder and link nothing. The holders of others are linked to the smallest of them.
     shared = holders.groupBy("key").agg(F.min("holder").alias("first"), F.max("holder").alias("last")).where("first < last")
     found = components(holders.join(shared, "key").select(F.col("holder").alias("a"), F.col("first").alias("b")))
-    linked = found.where("node LIKE 'a%'")
+    linked = found.where("node LIKE 'a%'").select(F.substr("node", F.lit(2)).alias("linked"), "component")
     sizes = linked.groupBy(F.col("component").alias("smallest")).agg(F.count(F.lit(1)).alias("size"))
     # Each group has one size, so Spark leaves this join out where sizes aren't used.
-    linked = linked.join(sizes, F.col("component") == F.col("smallest"), "left").select("node", "component", "size")
+    linked = linked.join(sizes, F.col("component") == F.col("smallest"), "left").select("linked", "component", "size")
     records = df.select(col(record).alias("record")).where("record IS NOT NULL").distinct()
-    return records.join(linked, F.concat(F.lit("a"), "record") == F.col("node"), "left").select(
+    return records.join(linked, F.col("record") == F.col("linked"), "left").select(
         F.col("record").alias(record),
         F.coalesce(F.substr("component", F.lit(2)), "record").alias(group),
         F.coalesce("size", F.lit(1)).alias("records"),

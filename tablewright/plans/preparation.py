@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import composed, trimmed, without_leading_zeros
 from tablewright.operators.matching import linked_records
-from tablewright.plans.tables import load, replace_table, saved, work_folder
+from tablewright.plans.tables import load, replace_table, work_folder
 
 OLDEST_AGE = 120
 #: Whole years, also written like 41.0; the group holds the digits that count.
@@ -239,16 +239,18 @@ def person_master_table(spark: SparkSession, tables: str) -> DataFrame:
     rows = contacts.withColumn("notes", F.concat(F.lit("C"), "id")).unionByName(as_contacts)
     best = ["full_name", "city", "email", "phone"]
     rows = standardise_contacts(rows).where("notes is not null").select(F.col("notes").alias("of_record"), *best)
-    people = saved(people_across_contacts_and_leads(spark, tables), "people")
-    each = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in best])).alias("v")
-    held = rows.join(people, F.col("of_record") == F.col("record")).select("person", each).where("v.value is not null")
-    votes = held.groupBy("person", "v.name", "v.value").agg(F.count(F.lit(1)).alias("n"))
-    chosen = votes.groupBy("person", "name").agg(F.min(F.struct(-F.col("n"), "value")).getField("value").alias("value"))
-    values = chosen.groupBy(F.col("person").alias("of_person")).agg(
-        *[F.max(F.when(F.col("name") == c, F.col("value"))).alias(c) for c in best]
-    )
-    persons = people.select("person", "records").distinct()
-    table = persons.join(values, F.col("person") == F.col("of_person"), "left").select("person", "records", *best)
+    people = people_across_contacts_and_leads(spark, tables)
+    values = F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).alias("value")) for i, c in enumerate(best)])
+    # Every record has a row, and one without values gives a row of NULLs, so no person is lost.
+    each = F.explode_outer(F.filter(values, lambda v: v["value"].isNotNull())).alias("v")
+    held = rows.join(people, F.col("of_record") == F.col("record")).select("person", "records", each)
+    votes = held.groupBy("person", "records", "v.position", "v.value").agg(F.count(F.lit(1)).alias("n"))
+
+    def most_held(position: int) -> Column:
+        vote = F.when(F.col("position") == position, F.struct(-F.col("n"), "value"))
+        return F.min(vote).getField("value").alias(best[position])
+
+    table = votes.groupBy("person", "records").agg(*[most_held(i) for i in range(len(best))])
     return replace_table(table, work_folder(spark, "persons"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from tablewright.operators import matching
 from tablewright.operators.components import components
 from tablewright.operators.matching import linked_records
 from tablewright.operators.profile import conflicting_values, key_candidates, shared_values
-from tablewright.plans.preparation import read_age, read_amount, read_date
+from tablewright.plans.preparation import person_master_table, read_age, read_amount, read_date
+from tablewright.plans.tables import checkpoint_base
 
 
 def rows(frame):
@@ -66,6 +68,20 @@ def test_linked_records_follow_only_keys_that_several_records_share(spark, monke
     assert {(a, b) for a, b in followed if a != b} == {("ab", "aa")}
 
 
+def test_best_records_of_persons_are_made_from_people_as_they_are_found(spark, scratch):
+    # Made-up people: a person known under two numbers and a lead, and a number without any values.
+    contacts = [("1", "Ann  Lee", "Rome", "a@x", "12"), ("1", "Ann  Lee", "Rome", "a@x", "12"), ("2", "An Lee", None, "a@x", None), ("3", None, "", None, " "), (None, "Bo", "Bonn", None, "12")]
+    columns = [F.lit(None).cast("string").alias(c) for c in ("age", "country", "signup_date", "notes")]
+    spark.createDataFrame(contacts, "id string, full_name string, city string, email string, phone string").select("*", *columns).write.parquet(f"{scratch}/contacts.parquet")
+    leads = [("7", "An Lee", "Oslo", None, "a@y", "1-2", "web", "2024")]
+    names = ("lead_ref", "name", "town", "age_years", "email_address", "phone_number", "source", "created")
+    spark.createDataFrame(leads, ", ".join(f"{c} string" for c in names)).write.parquet(f"{scratch}/leads.parquet")
+    written = f"{checkpoint_base(spark).removeprefix('file:')}/tablewright"
+    before = set(os.listdir(written)) if os.path.isdir(written) else set()
+    assert rows(person_master_table(spark, scratch)) == [("C1", 3, "An Lee", "Oslo", "a@x", "12"), ("C3", 1, None, None, None, None)]
+    assert {folder.split("-")[0] for folder in set(os.listdir(written)) - before} == {"links", "persons"}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(0, 40)]
     star = [(100, i) for i in range(101, 140)]
