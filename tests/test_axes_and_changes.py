@@ -123,6 +123,35 @@ def test_minimal_keys_of_rows_beyond_the_first(spark, monkeypatch, equal_hashes)
     assert bag(minimal_keys(df)) == Counter({("a,b", 2): 1, ("a,c", 2): 1})
 
 
+def test_minimal_keys_of_a_small_table_need_no_grouping(spark, monkeypatch):
+    monkeypatch.setattr(profile, "_hashed", None)
+    df = spark.createDataFrame([(1, "x", None), (2, "x", ""), (2, "x", ""), (2, "y", None)], "a long, b string, c string")
+    assert bag(minimal_keys(df)) == Counter({("a,b", 2): 1, ("a,c", 2): 1, ("b,c", 2): 1})
+
+
+def test_minimal_keys_look_at_few_sharing_rows_instead_of_grouping_larger_sets(spark, monkeypatch):
+    grouped, hashed = [], profile._hashed
+    monkeypatch.setattr(profile, "FIRST_ROWS", 1)
+    monkeypatch.setattr(profile, "_hashed", lambda values, seed: grouped.append([str(v) for v in values]) or hashed(values, seed))
+    df = spark.createDataFrame([(max(i, 1), i % 2, i % 3) for i in range(30)], "a long, b long, c long")
+    assert bag(minimal_keys(df)) == Counter({("a,b", 2): 1, ("a,c", 2): 1})
+    assert [g for g in grouped if "Column<'c0'>" in g] == [["Column<'c0'>"]]
+
+
+def test_minimal_keys_of_many_columns_beyond_the_first_rows(spark, monkeypatch):
+    monkeypatch.setattr(profile, "FIRST_ROWS", 10)
+    rng = random.Random(5)
+    names = "abcdef"
+    rows = {tuple(rng.choice([None, "", *"uvwxyz"[: i + 1]]) for i in range(6)) for _ in range(60)}
+    keys = []
+    for width in range(7):
+        for chosen in itertools.combinations(range(6), width):
+            if len({tuple(r[i] for i in chosen) for r in rows}) == len(rows) and not any(set(k) <= set(chosen) for k in keys):
+                keys.append(chosen)
+    df = spark.createDataFrame([*rows, *list(rows)[:5]], ", ".join(f"{n} string" for n in names))
+    assert bag(minimal_keys(df)) == Counter({(",".join(names[i] for i in k), len(k)): 1 for k in keys})
+
+
 def test_profile_grows_without_its_earlier_rows(spark, scratch):
     folder = os.path.join(scratch, "summaries")
     rows = spark.range(60_000).select(
